@@ -17,6 +17,7 @@ from formline.columns import (
     AWAY_FORM, CALENDAR_PREDICTORS, HOME_FORM, MATCH_KEY, MEASURES, OVERALL_FORM,
     PREDICTORS, measure_source,
 )
+from formline.operators.ranking import top_k
 from formline.plans import matches as mt
 
 TRAIN_SEASONS = ("2021-2022", "2022-2023", "2023-2024")
@@ -158,8 +159,7 @@ def earliest(fixtures: DataFrame, k: int = 10) -> DataFrame:
     A top-k sort (TakeOrderedAndProject); only the k rows are ranked.
     """
     order = [F.col("KickoffUtc").asc_nulls_last(), F.col("Home"), F.col("Away")]
-    top = mt.with_kickoff(fixtures).orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return top_k(mt.with_kickoff(fixtures), order, k)
 
 
 def next_fixtures(spark: SparkSession, data_dir: str, k: int = 10, test=TEST_SEASON) -> DataFrame:

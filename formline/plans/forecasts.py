@@ -9,6 +9,7 @@ from formline.functions import dates
 from formline.functions import probabilities as pr
 from formline.functions.text import strip_space
 from formline.operators import metrics, thresholds
+from formline.operators.ranking import top_k
 from formline.plans import matches as mt
 from formline.sources.tables import read_table
 
@@ -191,8 +192,7 @@ def min_confidence(spark: SparkSession, data_dir: str, pct: float = 0.0) -> Data
 
 
 def _ranked(df: DataFrame, order, k: int) -> DataFrame:
-    top = df.orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return top_k(df, order, k)
 
 
 def prediction_board(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, pct: float = 0.0,
