@@ -221,3 +221,162 @@ def prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     c = f.groupBy("pred_label").agg(F.count("*").alias("count"))
     return c.withColumn("rank", F.row_number().over(Window.orderBy(F.col("count").desc(), F.col("pred_label"))).cast("int")) \
             .select("rank", "pred_label", "count")
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# Each constant states in plain SQL what the job of the same name returns,
+# over the stored tables registered as views under their own names.
+
+FORECASTS_CTE_SQL = """fc AS (
+  SELECT DISTINCT * FROM forecasts
+  WHERE p_home_loss IS NOT NULL AND p_draw IS NOT NULL AND p_home_win IS NOT NULL
+), latest AS (
+  SELECT * FROM fc WHERE run_at = (SELECT max(run_at) FROM fc)
+)"""
+
+FORECAST_OUTCOMES_SQL = f"""WITH {mt.MATCHES_CTE_SQL}, {FORECASTS_CTE_SQL},
+played AS (SELECT Season, Home, Away, CAST(sign(HomeGoals - AwayGoals) + 1 AS INTEGER) AS target
+           FROM matches WHERE HomeGoals IS NOT NULL AND AwayGoals IS NOT NULL)
+SELECT f.run_at, f.Season, f.Home, f.Away, f.pred_class, f.p_home_loss, f.p_draw, f.p_home_win, p.target
+FROM fc f JOIN played p ON f.Season = p.Season
+  AND regexp_replace(f.Home, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g') = p.Home
+  AND regexp_replace(f.Away, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g') = p.Away"""
+
+_OUTCOMES_CTE = ("WITH " + mt.MATCHES_CTE_SQL + ", " + FORECASTS_CTE_SQL + """,
+played AS (SELECT Season, Home, Away, CAST(sign(HomeGoals - AwayGoals) + 1 AS INTEGER) AS target
+           FROM matches WHERE HomeGoals IS NOT NULL AND AwayGoals IS NOT NULL),
+outcomes AS (
+  SELECT f.run_at, f.Season, f.Home, f.Away, f.pred_class, f.p_home_loss, f.p_draw, f.p_home_win, p.target
+  FROM fc f JOIN played p ON f.Season = p.Season
+    AND regexp_replace(f.Home, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g') = p.Home
+    AND regexp_replace(f.Away, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g') = p.Away
+)""")
+
+_PER_CLASS = """
+cls AS (
+  SELECT {g} cls, sum(support) AS support, sum(predicted) AS predicted, sum(tp) AS tp FROM (
+    SELECT {g} target AS cls, 1 AS support, 0 AS predicted, CAST(target = pred_class AS INTEGER) AS tp FROM outcomes
+    UNION ALL
+    SELECT {g} pred_class AS cls, 0, 1, 0 FROM outcomes
+  ) GROUP BY {g} cls
+), prf AS (
+  SELECT *, coalesce(tp / nullif(predicted, 0), 0.0) AS precision, coalesce(tp / nullif(support, 0), 0.0) AS recall
+  FROM cls
+)"""
+
+ACCURACY_SQL = _OUTCOMES_CTE + """
+SELECT count(*) AS n, avg(CAST(pred_class = target AS DOUBLE)) AS accuracy FROM outcomes"""
+
+MACRO_PRECISION_SQL = _OUTCOMES_CTE + "," + _PER_CLASS.format(g="") + """
+SELECT avg(precision) AS macro_precision FROM prf"""
+
+CLASS_REPORT_SQL = _OUTCOMES_CTE + "," + _PER_CLASS.format(g="") + """,
+f AS (SELECT *, coalesce(2 * precision * recall / nullif(precision + recall, 0), 0.0) AS f1 FROM prf)
+SELECT CAST(cls AS VARCHAR) AS label, precision, recall, f1, CAST(support AS BIGINT) AS support FROM f
+UNION ALL
+SELECT 'macro avg', avg(precision), avg(recall), avg(f1), CAST(sum(support) AS BIGINT) FROM f HAVING count(*) > 0
+UNION ALL
+SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+       sum(f1 * support) / sum(support), CAST(sum(support) AS BIGINT) FROM f HAVING count(*) > 0"""
+
+FORECAST_ACCURACY_BY_RUN_SQL = _OUTCOMES_CTE + "," + _PER_CLASS.format(g="run_at,") + """
+SELECT a.run_at, a.n, a.accuracy, m.macro_precision FROM
+  (SELECT run_at, count(*) AS n, avg(CAST(pred_class = target AS DOUBLE)) AS accuracy FROM outcomes GROUP BY run_at) a
+  JOIN (SELECT run_at, avg(precision) AS macro_precision FROM prf GROUP BY run_at) m ON a.run_at = m.run_at"""
+
+_ARGMAX = ("CASE WHEN p_home_loss >= p_draw AND p_home_loss >= p_home_win THEN 0 "
+           "WHEN p_draw >= p_home_win THEN 1 ELSE 2 END")
+
+THRESHOLD_DECISION_SQL = f"""WITH {FORECASTS_CTE_SQL}
+SELECT run_at, Home, Away, {_ARGMAX} AS decided FROM fc"""
+
+CONFIDENCE_SQL = f"""WITH {FORECASTS_CTE_SQL}
+SELECT run_at, Home, Away, greatest(p_home_loss, p_draw, p_home_win) AS Confidence,
+       round_even(100.0 * greatest(p_home_loss, p_draw, p_home_win) * 10, 0) / 10 AS ConfidencePct,
+       round_even((greatest(p_home_loss, p_draw, p_home_win) - least(p_home_loss, p_draw, p_home_win)) * 1000, 0) / 1000
+         AS PredictionCertainty
+FROM fc"""
+
+CONFIDENCE_BANDS_SQL = f"""WITH {FORECASTS_CTE_SQL},
+c AS (SELECT run_at, Home, Away, round_even(100.0 * greatest(p_home_loss, p_draw, p_home_win) * 10, 0) / 10 AS pct FROM fc)
+SELECT run_at, Home, Away, pct AS ConfidencePct,
+  CASE WHEN pct >= 70 THEN 'Very High (≥70%)' WHEN pct >= 60 THEN 'High (60-70%)'
+       WHEN pct >= 50 THEN 'Medium-High (50-60%)' WHEN pct >= 40 THEN 'Medium (40-50%)' ELSE 'Low (<40%)' END
+    AS ConfidenceCategory,
+  CASE WHEN pct >= 60 THEN 'Low Risk' WHEN pct >= 40 THEN 'Medium Risk' ELSE 'High Risk' END AS RiskLevel,
+  CASE WHEN pct >= 65 THEN 'Easy' WHEN pct >= 45 THEN 'Moderate' ELSE 'Difficult' END AS PredictionDifficulty
+FROM c"""
+
+MATCH_IMPORTANCE_SQL = f"""WITH {FORECASTS_CTE_SQL},
+s AS (SELECT run_at, Home, Away, greatest(p_home_loss, p_draw, p_home_win) - least(p_home_loss, p_draw, p_home_win) AS spread FROM fc)
+SELECT run_at, Home, Away, spread,
+  CASE WHEN spread >= 0.4 THEN 'High Stakes' WHEN spread >= 0.2 THEN 'Medium Stakes' ELSE 'Low Stakes' END AS MatchImportance
+FROM s"""
+
+MODEL_EXPECTATION_SQL = f"""WITH {FORECASTS_CTE_SQL}
+SELECT run_at, Home, Away,
+  CASE WHEN p_home_win > 0.45 THEN 'Home Favorite' WHEN p_home_loss > 0.45 THEN 'Away Favorite' ELSE 'Tight Match' END
+    AS ModelExpectation
+FROM fc"""
+
+_PICK = """CASE WHEN p_home_win >= p_draw AND p_home_win >= p_home_loss THEN 'Home'
+                WHEN p_draw >= p_home_loss THEN 'Draw' ELSE 'Away' END"""
+_PICK_P = """CASE WHEN p_home_win >= p_draw AND p_home_win >= p_home_loss THEN p_home_win
+                  WHEN p_draw >= p_home_loss THEN p_draw ELSE p_home_loss END"""
+
+PICK_OUTCOME_SQL = f"""WITH {FORECASTS_CTE_SQL}
+SELECT run_at, Home, Away, {_PICK} AS Pick, {_PICK_P} AS PickProb,
+       floor(100.0 * ({_PICK_P}) * 10 + 0.5) / 10 AS PickPct,
+       CAST(floor(100.0 * ({_PICK_P}) + 0.5) AS INTEGER) AS PickWhole
+FROM fc"""
+
+
+def _sql_dec(p: str, side: str) -> str:
+    q = f"least(greatest({p}, 1e-6), 1 - 1e-6)"
+    return f"floor((1.0 / {q}) * 100 + 0.5) / 100 AS Dec{side}"
+
+
+def _sql_us(p: str, side: str) -> str:
+    q = f"least(greatest({p}, 1e-6), 1 - 1e-6)"
+    return (f"CAST(floor(CASE WHEN {q} >= 0.5 THEN -100.0 * {q} / (1 - {q}) ELSE 100.0 * (1 - {q}) / {q} END + 0.5)"
+            f" AS BIGINT) AS Us{side}")
+
+
+def _sql_odds_columns() -> str:
+    sides = (("p_home_win", "Home"), ("p_draw", "Draw"), ("p_home_loss", "Away"))
+    return ", ".join([_sql_dec(p, s) for p, s in sides] + [_sql_us(p, s) for p, s in sides])
+
+
+IMPLIED_ODDS_SQL = f"""WITH {FORECASTS_CTE_SQL}
+SELECT run_at, Home, Away, {_sql_odds_columns()}
+FROM fc"""
+
+_FUTURE_CTE = """fut AS (
+  SELECT *, CAST(try_strptime(Date, '%Y-%m-%dT%H:%M:%SZ') AS TIMESTAMP) AS Kickoff FROM latest
+  WHERE try_strptime(Date, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL
+    AND trim(Home) <> '' AND trim(Away) <> ''
+    AND CAST(try_strptime(Date, '%Y-%m-%dT%H:%M:%SZ') AS TIMESTAMP) >= TIMESTAMP '2026-01-10 06:00:00'
+)"""
+
+FUTURE_PREDICTIONS_SQL = f"""WITH {FORECASTS_CTE_SQL}, {_FUTURE_CTE}
+SELECT Home, Away, Kickoff, pred_class, p_home_loss, p_draw, p_home_win FROM fut"""
+
+MIN_CONFIDENCE_SQL = f"""WITH {FORECASTS_CTE_SQL}
+SELECT Home, Away, Date, p_home_loss, p_draw, p_home_win FROM latest
+WHERE greatest(p_home_loss, p_draw, p_home_win) >= 0.0"""
+
+PREDICTION_BOARD_SQL = f"""WITH {FORECASTS_CTE_SQL}, {_FUTURE_CTE}
+SELECT CAST(row_number() OVER (ORDER BY Kickoff, Home, Away) AS INTEGER) AS rank, Home, Away, Kickoff,
+       {_PICK} AS Pick, {_PICK_P} AS PickProb, floor(100.0 * ({_PICK_P}) * 10 + 0.5) / 10 AS PickPct,
+       p_home_win, p_draw, p_home_loss
+FROM fut ORDER BY Kickoff, Home, Away LIMIT 10"""
+
+ODDS_BOARD_SQL = f"""WITH {FORECASTS_CTE_SQL}, {_FUTURE_CTE}
+SELECT CAST(row_number() OVER (ORDER BY Kickoff, Home, Away) AS INTEGER) AS rank, Home, Away, Kickoff,
+       {_sql_odds_columns()}
+FROM fut ORDER BY Kickoff, Home, Away LIMIT 10"""
+
+PREDICTION_COUNTS_SQL = """WITH f AS (SELECT DISTINCT * FROM forecasts),
+l AS (SELECT * FROM f WHERE run_at = (SELECT max(run_at) FROM f))
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, pred_label) AS INTEGER) AS rank, pred_label, count(*) AS count
+FROM l GROUP BY pred_label"""

@@ -227,3 +227,99 @@ def pending_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report urls of completed fixtures that the processed record does not yet hold."""
     p = pending(matches(spark, data_dir), read_table(spark, data_dir, "done_reports"))
     return p.select("MatchReport", "Season", *MATCH_KEY)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# Each constant states in plain SQL what the job of the same name returns,
+# over the stored tables registered as views under their own names.
+
+def _sql_double(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
+
+
+_SQL_DAY = ("CASE WHEN regexp_full_match(Date, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?"
+            "(Z|[+-][0-9]{2}:[0-9]{2})?)?') THEN CAST(try_strptime(substr(Date, 1, 10), '%Y-%m-%d') AS DATE) END")
+_SQL_STRIP = "regexp_replace({c}, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')"
+
+MATCHES_CTE_SQL = f"""matches AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY Date, Home, Away ORDER BY file_name DESC, line_no DESC) AS rn
+    FROM (
+      SELECT Season, Week, {_SQL_DAY} AS Date, Time,
+             {_SQL_STRIP.format(c='Home')} AS Home, {_SQL_STRIP.format(c='Away')} AS Away, Venue,
+             CAST(CASE WHEN isnan(HomeGoals) THEN NULL ELSE HomeGoals END AS INTEGER) AS HomeGoals,
+             CAST(CASE WHEN isnan(AwayGoals) THEN NULL ELSE AwayGoals END AS INTEGER) AS AwayGoals,
+             {', '.join(_sql_double(c) for c in ['HomexG', 'AwayxG'])}, MatchReport,
+             {', '.join(_sql_double(c) for c in STAT_COLUMNS)},
+             Score, file_name, line_no
+      FROM match_rows
+    ) WHERE Date IS NOT NULL AND Home <> '' AND Away <> ''
+  ) WHERE rn = 1
+)"""
+
+BUILD_MATCHES_TABLE_SQL = f"WITH {MATCHES_CTE_SQL} SELECT {', '.join(MATCH_COLUMNS)} FROM matches"
+
+_SQL_NORM = ("regexp_replace(replace(replace(replace(coalesce({c}, ''), '–', '-'), '—', '-'), chr(160), ' '), "
+             "'^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g') AS {c}")
+NORMALIZE_TEXT_SQL = ("SELECT file_name, line_no, "
+                      + ", ".join(_SQL_NORM.format(c=c) for c in ("Home", "Away", "Venue", "Score"))
+                      + " FROM match_rows")
+
+SPLIT_SCORES_SQL = """
+SELECT file_name, line_no, Score,
+  CASE WHEN regexp_full_match(Score, '\\s*[0-9]+\\s*[-–]\\s*[0-9]+\\s*')
+       THEN TRY_CAST(regexp_extract(Score, '([0-9]+)\\s*[-–]\\s*([0-9]+)', 1) AS INTEGER) END AS ScoreHome,
+  CASE WHEN regexp_full_match(Score, '\\s*[0-9]+\\s*[-–]\\s*[0-9]+\\s*')
+       THEN TRY_CAST(regexp_extract(Score, '([0-9]+)\\s*[-–]\\s*([0-9]+)', 2) AS INTEGER) END AS ScoreAway
+FROM match_rows"""
+
+_SQL_HOUR = ("CASE WHEN regexp_full_match(Time, '[0-9]{1,2}:[0-9]{2}') "
+             "AND TRY_CAST(split_part(Time, ':', 1) AS INTEGER) <= 23 AND TRY_CAST(split_part(Time, ':', 2) AS INTEGER) <= 59 "
+             "THEN TRY_CAST(split_part(Time, ':', 1) AS INTEGER) ELSE -1 END")
+_SQL_MINUTES = ("CASE WHEN regexp_full_match(Time, '[0-9]{1,2}:[0-9]{2}') "
+                "AND TRY_CAST(split_part(Time, ':', 1) AS INTEGER) <= 23 AND TRY_CAST(split_part(Time, ':', 2) AS INTEGER) <= 59 "
+                "THEN 60 * TRY_CAST(split_part(Time, ':', 1) AS INTEGER) + TRY_CAST(split_part(Time, ':', 2) AS INTEGER) ELSE -1 END")
+
+TIME_FEATURES_SQL = f"""WITH {MATCHES_CTE_SQL}
+SELECT Date, Home, Away, Time, {_SQL_HOUR} AS Hour, {_SQL_MINUTES} AS MinutesSinceMidnight,
+       CAST(isodow(Date) - 1 AS INTEGER) AS DayCode
+FROM matches"""
+
+SEASON_LABELS_SQL = f"""WITH {MATCHES_CTE_SQL}
+SELECT Date, Home, Away, Season,
+       format('{{}}-{{}}', year(Date) + CAST(month(Date) >= 8 AS INTEGER) - 1, year(Date) + CAST(month(Date) >= 8 AS INTEGER)) AS DerivedSeason,
+       Season = format('{{}}-{{}}', year(Date) + CAST(month(Date) >= 8 AS INTEGER) - 1, year(Date) + CAST(month(Date) >= 8 AS INTEGER)) AS agrees
+FROM matches"""
+
+RECENT_SEASONS_SQL = f"""WITH {MATCHES_CTE_SQL}
+SELECT {', '.join(MATCH_COLUMNS)} FROM matches
+WHERE TRY_CAST(regexp_extract(Season, '^\\s*[0-9]{{4}}-([0-9]{{4}})\\s*$', 1) AS INTEGER) BETWEEN 2022 AND 2026"""
+
+OUTCOME_LABEL_SQL = f"""WITH {MATCHES_CTE_SQL}
+SELECT Date, Home, Away, HomeGoals, AwayGoals, CAST(sign(HomeGoals - AwayGoals) + 1 AS INTEGER) AS target
+FROM matches"""
+
+CATEGORY_CODES_SQL = f"""WITH {MATCHES_CTE_SQL},
+opp AS (SELECT v, CAST(row_number() OVER (ORDER BY v) - 1 AS INTEGER) AS code FROM (SELECT DISTINCT Away AS v FROM matches WHERE Away IS NOT NULL)),
+hom AS (SELECT v, CAST(row_number() OVER (ORDER BY v) - 1 AS INTEGER) AS code FROM (SELECT DISTINCT Home AS v FROM matches WHERE Home IS NOT NULL)),
+ven AS (SELECT v, CAST(row_number() OVER (ORDER BY v) - 1 AS INTEGER) AS code FROM (SELECT DISTINCT Venue AS v FROM matches WHERE Venue IS NOT NULL))
+SELECT m.Date, m.Home, m.Away, coalesce(opp.code, -1) AS OppCode, coalesce(hom.code, -1) AS HomeCode,
+       coalesce(ven.code, -1) AS VenueCode
+FROM matches m LEFT JOIN opp ON m.Away = opp.v LEFT JOIN hom ON m.Home = hom.v LEFT JOIN ven ON m.Venue = ven.v"""
+
+CALENDAR_BANDS_SQL = f"""WITH {MATCHES_CTE_SQL}
+SELECT Date, Home, Away, dayname(Date) AS DayOfWeek, isodow(Date) >= 6 AS WeekendMatch,
+       CASE WHEN {_SQL_HOUR} >= 19 THEN 'Evening' WHEN {_SQL_HOUR} >= 14 THEN 'Afternoon' ELSE 'Morning' END AS TimeCategory
+FROM matches"""
+
+_SQL_COMPLETED = ("MatchReport LIKE '%/matches/%' AND MatchReport NOT LIKE '%/stathead/matchup/%' "
+                  "AND Score IS NOT NULL AND regexp_replace(Score, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g') <> ''")
+
+COMPLETED_MATCHES_SQL = f"""WITH {MATCHES_CTE_SQL}
+SELECT Season, Date, Home, Away, Score, MatchReport FROM matches WHERE {_SQL_COMPLETED}"""
+
+PENDING_REPORTS_SQL = f"""WITH {MATCHES_CTE_SQL},
+c AS (SELECT * FROM matches WHERE {_SQL_COMPLETED} AND MatchReport NOT IN (SELECT url FROM done_reports))
+SELECT MatchReport, Season, Date, Home, Away FROM (
+  SELECT *, row_number() OVER (PARTITION BY MatchReport ORDER BY Date, Home, Away) AS rn FROM c
+) WHERE rn = 1"""
