@@ -52,103 +52,138 @@ def _classes(attrs: dict) -> list[str]:
     return attrs.get("class", "").split()
 
 
+class Page:
+    """A document cut into tokens once, with element spans looked up per tag name."""
+
+    def __init__(self, doc: str):
+        self.doc = doc
+        self.toks = list(tokens(doc))
+        self._spans = {}
+
+    def elements(self, name: str):
+        """Every element ``name`` (outside comments) as (start, end, attrs, first token, last token)."""
+        if name not in self._spans:
+            stack, found = [], []
+            for i, (kind, s, e, n, a, _) in enumerate(self.toks):
+                if n != name:
+                    continue
+                if kind == "start" and not (a or "").rstrip().endswith("/"):
+                    stack.append(len(found))
+                    found.append([s, len(self.doc), attributes(a), i, len(self.toks)])
+                elif kind == "end" and stack:
+                    f = found[stack.pop()]
+                    f[1], f[4] = e, i + 1
+            self._spans[name] = [tuple(f) for f in found]
+        return self._spans[name]
+
+    def text_of(self, i0: int, i1: int, sep: str = "") -> str:
+        parts = [t for k, *_, t in self.toks[i0:i1] if k == "text"]
+        if sep:
+            return sep.join(p for p in (_html.unescape(x).strip() for x in parts) if p)
+        return _html.unescape("".join(parts))
+
+    def has_start(self, i0: int, i1: int, name: str) -> bool:
+        return any(k == "start" and n == name for k, _, _, n, _, _ in self.toks[i0:i1])
+
+    def comments(self):
+        return [t for k, *_, t in self.toks if k == "comment"]
+
+
 def elements(doc: str, name: str):
     """Every element ``name`` of ``doc`` (outside comments) as (start, end, attrs), in document order.
 
     The end is that of the matching end tag (nesting of the same name is
     counted); an unclosed element runs to the end of the document.
     """
-    toks = list(tokens(doc))
-    stack, found = [], []
-    for kind, s, e, n, a, _ in toks:
-        if n != name:
-            continue
-        if kind == "start" and not (a or "").rstrip().endswith("/"):
-            stack.append(len(found))
-            found.append([s, len(doc), attributes(a)])
-        elif kind == "end" and stack:
-            found[stack.pop()][1] = e
-    return [tuple(f) for f in found]
+    return [(s, e, a) for s, e, a, _, _ in Page(doc).elements(name)]
 
 
 def inner_text(fragment: str, sep: str = "") -> str:
     """Entity-decoded text of a fragment, comments left out."""
-    parts = [t for k, *_, t in tokens(fragment) if k == "text"]
-    if sep:
-        return sep.join(p for p in (_html.unescape(x).strip() for x in parts) if p)
-    return _html.unescape("".join(parts))
+    pg = Page(fragment)
+    return pg.text_of(0, len(pg.toks), sep)
 
 
-def _find(doc: str, name: str, pred):
-    for s, e, attrs in elements(doc, name):
-        frag = doc[s:e]
-        if pred(attrs, frag):
-            return frag
+def _find(pg: Page, name: str, pred):
+    for s, e, attrs, i0, i1 in pg.elements(name):
+        if pred(pg, attrs, i0, i1):
+            return pg.doc[s:e]
     return None
 
 
-def _comments(doc: str):
-    return [t for k, *_, t in tokens(doc) if k == "comment"]
-
-
-def _is_schedule(attrs: dict, frag: str, words: bool = True) -> bool:
-    if "stats_table" not in _classes(attrs) or not any(n == "thead" and k == "start" for k, _, _, n, _, _ in tokens(frag)):
+def _is_schedule(pg: Page, attrs: dict, i0: int, i1: int, words: bool = True) -> bool:
+    if "stats_table" not in _classes(attrs) or not pg.has_start(i0 + 1, i1, "thead"):
         return False
     if not words:
         return True
-    text = inner_text(frag)
+    text = pg.text_of(i0, i1)
     return "Home" in text and "Away" in text and "Score" in text
 
 
-def locate(doc: str) -> list[tuple[str, bool, str]]:
+def _has_id(value: str):
+    return lambda pg, a, i0, i1: a.get("id") == value
+
+
+# Kind -> (marker that must occur in the page, element name or None for any, test).
+_KINDS = {
+    "schedule": ("stats_table", "table", lambda pg, a, i0, i1: _is_schedule(pg, a, i0, i1)),
+    "squad": ("stats_squads_standard_for", None, _has_id("stats_squads_standard_for")),
+    "grid": ("team_stats_extra", "div", _has_id("team_stats_extra")),
+}
+_ID_START = re.compile(r"<([A-Za-z][A-Za-z0-9]*)\b[^>]*\bid\s*=\s*[\"']?stats_squads_standard_for", re.I)
+
+
+def _find_kind(pg: Page, kind: str):
+    _, name, pred = _KINDS[kind]
+    if name is not None:
+        return _find(pg, name, pred)
+    for tag in dict.fromkeys(m.group(1).lower() for m in _ID_START.finditer(pg.doc)):
+        frag = _find(pg, tag, pred)
+        if frag is not None:
+            return frag
+    return None
+
+
+def locate(doc: str, kinds=("schedule", "squad", "grid")) -> list[tuple[str, bool, str]]:
     """(kind, in_comment, fragment) for the schedule table, squad table and statistics grid.
 
     Visible markup beats markup inside a comment; among equals the earliest wins.
+    A kind whose marker text is absent from the page is skipped without parsing.
     """
+    kinds = [k for k in kinds if _KINDS[k][0] in doc]
+    if not kinds:
+        return []
+    pg = Page(doc)
     out = []
     comments = None
-    rules = {
-        "schedule": ("table", lambda a, f: _is_schedule(a, f)),
-        "squad": (None, lambda a, f: a.get("id") == "stats_squads_standard_for"),
-        "grid": ("div", lambda a, f: a.get("id") == "team_stats_extra"),
-    }
-    for kind, (name, pred) in rules.items():
-        frag = _find_any(doc, name, pred)
+    for kind in kinds:
+        frag = _find_kind(pg, kind)
         if frag is not None:
             out.append((kind, False, frag))
             continue
         if comments is None:
-            comments = _comments(doc)
+            comments = [c for c in pg.comments() if "<" in c]
         for body in comments:
+            if _KINDS[kind][0] not in body:
+                continue
+            inner = Page(body)
             if kind == "schedule":
                 if not (("Home" in body and "Away" in body and "Score" in body) or "Scores and Fixtures" in body):
                     continue
-                frag = _find(body, "table", lambda a, f: _is_schedule(a, f, words=False))
+                frag = _find(inner, "table", lambda p, a, i0, i1: _is_schedule(p, a, i0, i1, words=False))
             else:
-                frag = _find_any(body, name, pred)
+                frag = _find_kind(inner, kind)
             if frag is not None:
                 out.append((kind, True, frag))
                 break
     return out
 
 
-_ID_START = re.compile(r"<([A-Za-z][A-Za-z0-9]*)\b[^>]*\bid\s*=\s*[\"']?stats_squads_standard_for", re.I)
-
-
-def _find_any(doc: str, name, pred):
-    if name is not None:
-        return _find(doc, name, pred)
-    # An element of any name: find candidate tag names first, then match.
-    for tag in dict.fromkeys(m.group(1).lower() for m in _ID_START.finditer(doc)):
-        frag = _find(doc, tag, pred)
-        if frag is not None:
-            return frag
-    return None
-
-
 def first_visible(doc: str, name: str, element_id: str) -> str | None:
     """First visible element ``name`` with the given id."""
-    return _find(doc, name, lambda a, f: a.get("id") == element_id)
+    if element_id not in doc:
+        return None
+    return _find(Page(doc), name, _has_id(element_id))
 
 
 def table_cells(fragment: str) -> list[tuple]:
@@ -214,36 +249,26 @@ def text_pieces(fragment: str) -> list[str]:
 
 def leaf_div_texts(fragment: str) -> list[str]:
     """Texts of leaf ``div`` elements (no ``div`` inside) without class ``th``, in order."""
+    pg = Page(fragment)
+    divs = pg.elements("div")
     out = []
-    for s, e, attrs in elements(fragment, "div"):
-        inner = fragment[s:e]
-        if len(elements(inner, "div")) > 1 or "th" in _classes(attrs):
+    for j, (s, e, attrs, i0, i1) in enumerate(divs):
+        nested = j + 1 < len(divs) and divs[j + 1][0] < e
+        if nested or "th" in _classes(attrs):
             continue
-        text = inner_text(inner, sep=" ")
+        text = pg.text_of(i0, i1, sep=" ")
         if text:
             out.append(text)
     return out
 
 
 _SCOREBOX = re.compile(r"<strong[^>]*>(.*?)</strong>", re.S)
+_TITLE = re.compile(r"<title>(.*?) vs\.? (.*?) Match Report", re.S)
 
 
 def team_names(doc: str) -> tuple[str | None, str | None]:
     """Home and away names from the report's score box, else its title."""
-    box = None
-    for s, e, attrs in elements(doc, "div"):
-        if "scorebox" in _classes(attrs):
-            box = doc[s:e]
-            break
-    if box:
-        names = [inner_text(m.group(1)).strip() for m in _SCOREBOX.finditer(box)]
-        names = [n for n in names if n]
-        if len(names) >= 2:
-            return names[0], names[1]
-    m = re.search(r"<title>(.*?) vs\.? (.*?) Match Report", doc, re.S)
-    if m:
-        return _html.unescape(m.group(1)).strip(), _html.unescape(m.group(2)).strip()
-    return None, None
+    return _names(Page(doc))
 
 
 # ------------------------------------------------------- mapInPandas bodies
@@ -251,8 +276,6 @@ def team_names(doc: str) -> tuple[str | None, str | None]:
 FRAGMENT_SCHEMA = "page_id long, kind string, in_comment boolean, fragment string"
 CELL_SCHEMA = ("page_id long, row_no int, body_no int, in_head boolean, row_class string, cell_no int, "
                "data_stat string, text string, href string, colspan int")
-TOKEN_SCHEMA = "page_id long, pos int, token string"
-GRID_SCHEMA = "page_id long, pos int, token string, home_name string, away_name string"
 
 
 def fragment_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -263,9 +286,8 @@ def fragment_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _located(doc, kind):
-    for k, _, f in locate(doc):
-        if k == kind:
-            return f
+    for k, _, f in locate(doc, (kind,)):
+        return f
     return None
 
 
@@ -286,26 +308,60 @@ schedule_cell_rows = _cell_rows_for("schedule")
 squad_cell_rows = _cell_rows_for("squad")
 
 
-def bar_token_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Text pieces of the first visible div#team_stats; position -1 marks the div's presence."""
-    for b in batches:
-        rows = []
-        for pid, doc in zip(b["page_id"], b["html"]):
-            frag = first_visible(doc, "div", "team_stats") if isinstance(doc, str) else None
-            if frag is not None:
-                rows.append((pid, -1, None))
-                rows.extend((pid, i, t) for i, t in enumerate(text_pieces(frag)))
-        yield pd.DataFrame(rows, columns=["page_id", "pos", "token"])
+PART_SCHEMA = "page_id long, part string, pos int, token string, home_name string, away_name string"
+
 
+def report_parts(doc: str) -> list[tuple]:
+    """(part, pos, token, home, away) of one report page, tokenized once.
 
-def grid_token_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Leaf-div texts of the statistics grid with the page's team names; position -1 marks the grid."""
+    Part 'bar' holds the text pieces of the first visible div#team_stats,
+    part 'grid' the leaf-div texts of the statistics grid (visible before
+    commented).  Position -1 marks that the part exists on the page.
+    """
+    pg = Page(doc)
+    out = []
+    divs = pg.elements("div")
+    for s, e, attrs, i0, i1 in divs:
+        if attrs.get("id") == "team_stats":
+            out.append(("bar", -1, None))
+            pieces = (_html.unescape(t).strip() for k, *_, t in pg.toks[i0:i1] if k == "text")
+            out.extend(("bar", i, t) for i, t in enumerate(p for p in pieces if p))
+            break
+    grid = None
+    for s, e, attrs, i0, i1 in divs:
+        if attrs.get("id") == "team_stats_extra":
+            grid = doc[s:e]
+            break
+    if grid is None and "team_stats_extra" in doc:
+        for body in pg.comments():
+            if "team_stats_extra" in body:
+                grid = first_visible(body, "div", "team_stats_extra")
+                if grid is not None:
+                    break
+    home = away = None
+    if grid is not None:
+        home, away = _names(pg)
+        out.append(("grid", -1, None))
+        out.extend(("grid", i, t) for i, t in enumerate(leaf_div_texts(grid)))
+    return [(part, pos, tok, home, away) for part, pos, tok in out]
+
+
+def _names(pg: Page):
+    for s, e, attrs, _, _ in pg.elements("div"):
+        if "scorebox" in _classes(attrs):
+            names = [inner_text(m.group(1)).strip() for m in _SCOREBOX.finditer(pg.doc[s:e])]
+            names = [n for n in names if n]
+            if len(names) >= 2:
+                return names[0], names[1]
+            break
+    m = _TITLE.search(pg.doc)
+    if m:
+        return _html.unescape(m.group(1)).strip(), _html.unescape(m.group(2)).strip()
+    return None, None
+
+
+def report_part_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
-        rows = []
-        for pid, doc in zip(b["page_id"], b["html"]):
-            frag = _located(doc, "grid") if isinstance(doc, str) else None
-            if frag is not None:
-                home, away = team_names(doc)
-                rows.append((pid, -1, None, home, away))
-                rows.extend((pid, i, t, home, away) for i, t in enumerate(leaf_div_texts(frag)))
-        yield pd.DataFrame(rows, columns=["page_id", "pos", "token", "home_name", "away_name"])
+        rows = [(pid, *r) for pid, doc in zip(b["page_id"], b["html"]) if isinstance(doc, str)
+                for r in report_parts(doc)]
+        yield pd.DataFrame(rows, columns=["page_id", "part", "pos", "token", "home_name", "away_name"])

@@ -68,8 +68,20 @@ def latest_per_url(p: DataFrame) -> DataFrame:
     return p.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+def _spread(p: DataFrame) -> DataFrame:
+    """Give the per-page Python work at least one task per core.
+
+    A large page table already scans as many splits; only a small one (a
+    single file or row group) is spread out, so its pages are cut in parallel.
+    """
+    cores = p.sparkSession.sparkContext.defaultParallelism
+    if p.rdd.getNumPartitions() < cores:
+        return p.repartition(cores)
+    return p
+
+
 def _map(p: DataFrame, body, schema: str) -> DataFrame:
-    return p.select("page_id", "html").mapInPandas(body, schema)
+    return _spread(p.select("page_id", "html")).mapInPandas(body, schema)
 
 
 # -------------------------------------------------------------- fragments
@@ -196,9 +208,14 @@ def attach_report_links(spark: SparkSession, data_dir: str) -> DataFrame:
 _LABELS = [(lab, lab.lower(), lab.split()[0].lower(), "".join(w.capitalize() for w in lab.split())) for lab in BAR_LABELS]
 
 
-def bar_tokens(p: DataFrame) -> DataFrame:
-    t = _map(p, H.bar_token_rows, H.TOKEN_SCHEMA)
-    return t.withColumn("token", F.when(F.col("pos") >= 0, text.normalize_text(F.col("token"))))
+def report_parts(p: DataFrame) -> DataFrame:
+    """Bar and grid tokens of report pages from one pass over each page (kept for reuse)."""
+    parts = _map(p, H.report_part_rows, H.PART_SCHEMA)
+    return parts.withColumn("token", F.when(F.col("pos") >= 0, text.normalize_text(F.col("token")))).persist()
+
+
+def bar_tokens(parts: DataFrame) -> DataFrame:
+    return parts.where(F.col("part") == "bar").select("page_id", "pos", "token")
 
 
 def bar_texts(tokens: DataFrame) -> DataFrame:
@@ -245,8 +262,8 @@ def report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_bar_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four headline bar statistics of each good report page, as sixteen columns."""
-    p = report_pages(spark, data_dir).persist()
-    tok = bar_tokens(p).persist()
+    p = report_pages(spark, data_dir)
+    tok = bar_tokens(report_parts(p))
     present = tok.where(F.col("pos") < 0).select("page_id")
     wide = _wide(bar_long(bar_texts(tok)), BAR_COLUMNS)
     return present.join(p.select("page_id", "url"), "page_id").join(wide, "page_id", "left").select(
@@ -255,7 +272,7 @@ def extract_bar_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_made_attempted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each home or away bar text split into made, attempted and percentage."""
-    texts = bar_texts(bar_tokens(report_pages(spark, data_dir)))
+    texts = bar_texts(bar_tokens(report_parts(report_pages(spark, data_dir))))
     sides = texts.select("page_id", "label", F.inline(F.array(
         F.struct(F.lit("Home").alias("side"), F.col("home_text").alias("text")),
         F.struct(F.lit("Away").alias("side"), F.col("away_text").alias("text")))))
@@ -264,10 +281,9 @@ def split_made_attempted(spark: SparkSession, data_dir: str) -> DataFrame:
                         m["pct"].alias("pct"))
 
 
-def grid_tokens(p: DataFrame) -> DataFrame:
+def grid_tokens(parts: DataFrame) -> DataFrame:
     """Leaf-div tokens of the grid, header tokens dropped when they name the teams."""
-    t = _map(p, H.grid_token_rows, H.GRID_SCHEMA)
-    t = t.withColumn("token", F.when(F.col("pos") >= 0, text.normalize_text(F.col("token"))))
+    t = parts.where(F.col("part") == "grid").select("page_id", "pos", "token", "home_name", "away_name")
     page = Window.partitionBy("page_id")
     t0 = F.max(F.when(F.col("pos") == 0, F.lower("token"))).over(page)
     t2 = F.max(F.when(F.col("pos") == 2, F.lower("token"))).over(page)
@@ -300,8 +316,8 @@ def grid_long(labels: DataFrame) -> DataFrame:
 
 def extract_grid_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve paired grid statistics of each good report page."""
-    p = report_pages(spark, data_dir).persist()
-    tok = grid_tokens(p).persist()
+    p = report_pages(spark, data_dir)
+    tok = grid_tokens(report_parts(p))
     present = tok.where(F.col("pos") < 0).select("page_id")
     wide = _wide(grid_long(grid_labels(tok)), GRID_COLUMNS)
     return present.join(p.select("page_id", "url"), "page_id").join(wide, "page_id", "left").select(
@@ -310,15 +326,16 @@ def extract_grid_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct grid label tokens of good report pages and their compact column names."""
-    labels = grid_labels(grid_tokens(report_pages(spark, data_dir)))
+    labels = grid_labels(grid_tokens(report_parts(report_pages(spark, data_dir))))
     return labels.select(F.col("token").alias("raw")).distinct().select(
         "raw", text.canonical_label(F.col("raw")).alias("canonical"))
 
 
 def report_stats(p: DataFrame) -> DataFrame:
     """One 40-statistic row per report page of ``p``; a bar value beats a grid value of the same name."""
-    bars = bar_long(bar_texts(bar_tokens(p))).withColumn("prio", F.lit(0))
-    grid = grid_long(grid_labels(grid_tokens(p))).withColumn("prio", F.lit(1))
+    parts = report_parts(p)
+    bars = bar_long(bar_texts(bar_tokens(parts))).withColumn("prio", F.lit(0))
+    grid = grid_long(grid_labels(grid_tokens(parts))).withColumn("prio", F.lit(1))
     long = bars.unionByName(grid).where(F.col("name").isin(*STAT_COLUMNS))
     best = long.groupBy("page_id", "name").agg(F.min_by("value", "prio").alias("value"))
     return p.select("page_id", "url").join(_wide(best, STAT_COLUMNS), "page_id", "left")
