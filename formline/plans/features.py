@@ -239,3 +239,22 @@ def net_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     s = with_strength(features(spark, data_dir, drop_unknown=False))
     return s.select(*MATCH_KEY, "HomeAdvantage", "AwayAdvantage", "NetAdvantage")
 
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# Each constant states in plain SQL what the job of the same name returns,
+# over the stored tables registered as views under their own names.
+
+def _sql_side(side: str) -> str:
+    other = "Away" if side == "Home" else "Home"
+    cols = ", ".join(f"CAST({measure_source(x, side)} AS DOUBLE) AS {x}" for x in MEASURES)
+    return f"SELECT Date, Home, Away, '{side}' AS side, {side} AS team, {other} AS opponent, {cols} FROM matches"
+
+
+TEAM_MATCH_ROWS_SQL = f"WITH {mt.MATCHES_CTE_SQL} {_sql_side('Home')} UNION ALL {_sql_side('Away')}"
+
+CLASS_WEIGHTS_SQL = f"""WITH {mt.MATCHES_CTE_SQL},
+t AS (SELECT CAST(sign(HomeGoals - AwayGoals) + 1 AS INTEGER) AS target FROM matches
+      WHERE HomeGoals IS NOT NULL AND AwayGoals IS NOT NULL AND Season IN ({", ".join(f"'{s}'" for s in TRAIN_SEASONS)})),
+c AS (SELECT target, count(*) AS count FROM t GROUP BY target)
+SELECT target, count, (SELECT sum(count) FROM c) / ((SELECT count(*) FROM c) * count) AS weight FROM c"""

@@ -29,7 +29,7 @@ from formline.operators.ranking import top_k
 @dataclass(frozen=True)
 class ForestSettings:
     num_trees: int = 600
-    max_depth: int = 12
+    max_depth: int = 10
     min_rows_per_leaf: int = 3
     max_bins: int = 32
     seed: int = 42

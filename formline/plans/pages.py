@@ -451,3 +451,18 @@ def ingest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                       z("done_urls").alias("done_urls"), z("pending").alias("pending"),
                       z("fetched_ok").alias("fetched_ok"), (z("pending") - z("fetched_ok")).alias("fetch_failed"),
                       (z("_rows") - z("fixtures")).alias("duplicates_removed"))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# Each constant states in plain SQL what the job of the same name returns,
+# over the stored tables registered as views under their own names.
+
+REJECT_BAD_PAGES_SQL = """
+SELECT page_id, url, status, reason IS NULL AS accepted, reason AS reject_reason FROM (
+  SELECT page_id, url, status,
+    CASE WHEN status IS NOT NULL AND status <> 200 THEN 'status'
+         WHEN html IS NULL THEN 'empty'
+         WHEN """ + " OR ".join(f"contains(lower(html), '{w}')" for w in CHALLENGE_MARKERS) + """ THEN 'challenge'
+    END AS reason
+  FROM page_fetches
+)"""
