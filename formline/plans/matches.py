@@ -82,6 +82,23 @@ def write_matches(df: DataFrame, path: str) -> None:
        .write.mode("overwrite").partitionBy("Season").parquet(path))
 
 
+def rebuild_seasons(table: DataFrame, reports: DataFrame, seasons: DataFrame, out_path: str) -> None:
+    """Rewrite the matches of the given seasons with extracted statistics, other seasons untouched.
+
+    An extracted value fills a fixture's statistic; a fixture without a new
+    report keeps its stored values.
+    """
+    r = reports.select(*[F.col(c).alias(f"_{c}") for c in MATCH_KEY], *[F.col(c).alias(f"_r_{c}") for c in STAT_COLUMNS])
+    m = table.join(seasons, "Season", "left_semi")
+    cond = [m[c] == r[f"_{c}"] for c in MATCH_KEY]
+    j = m.join(r, cond, "left")
+    cols = [F.coalesce(F.col(f"_r_{c}"), F.col(c)).alias(c) if c in STAT_COLUMNS else F.col(c) for c in MATCH_COLUMNS]
+    out = j.select(*cols)
+    spark = table.sparkSession
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    out.repartition("Season").sortWithinPartitions("Date").write.mode("overwrite").partitionBy("Season").parquet(out_path)
+
+
 # ---------------------------------------------------------------- row jobs
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:

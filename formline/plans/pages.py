@@ -466,3 +466,44 @@ SELECT page_id, url, status, reason IS NULL AS accepted, reason AS reject_reason
     END AS reason
   FROM page_fetches
 )"""
+
+
+# ------------------------------------------------------------------ sinks
+
+def record_match_reports(spark: SparkSession, data_dir: str, reports_path: str, done_path: str,
+                         matches_path: str | None = None) -> DataFrame:
+    """One ingest run: append extracted reports, record their urls, rebuild the affected seasons.
+
+    Urls whose pages all failed are not recorded, so the next run retries them.
+    Returns the rows appended.
+    """
+    m = mt.matches(spark, data_dir).persist()
+    stats = ingest_match_reports(spark, data_dir).persist()
+    stats.write.mode("append").parquet(reports_path)
+    stats.select(F.col("MatchReportUrl").alias("url"), F.date_format("Date", "yyyy-MM-dd 00:00:00+00:00").alias("Date"),
+                 "Home", "Away", F.current_timestamp().alias("processed_at")) \
+        .write.mode("append").parquet(done_path)
+    if matches_path is not None:
+        seasons = stats.join(m.select(*MATCH_KEY, "Season"), MATCH_KEY).select("Season").distinct()
+        mt.rebuild_seasons(m, spark.read.parquet(reports_path), seasons, matches_path)
+    return stats
+
+
+def write_raw_squad_sheets(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Store each season's Squad Standard Stats table as its two-header-row sheet lines (c00..c31)."""
+    p = squad_pages(spark, data_dir)
+    cells = _map(p, H.squad_cell_rows, H.CELL_SCHEMA).persist()
+    season = dates.url_season(F.col("url"))
+    head = cells.where(F.col("in_head")).withColumn(
+        "_cells", F.sequence(F.lit(0), F.col("colspan") - 1)).select("*", F.explode("_cells").alias("_k"))
+    w = F.sum("colspan").over(
+        Window.partitionBy("page_id", "row_no").orderBy("cell_no").rowsBetween(Window.unboundedPreceding, -1))
+    head = head.withColumn("pos", F.coalesce(w, F.lit(0)) + F.col("_k"))
+    body = _body_cells(cells).withColumn("pos", F.col("cell_no") - 1)
+    lines = head.select("page_id", F.col("row_no").alias("line_no"), "pos", "text").unionByName(
+        body.select("page_id", (F.col("body_no") + 2).alias("line_no"), "pos", "text"))
+    wide = lines.groupBy("page_id", "line_no").agg(
+        *[F.max(F.when(F.col("pos") == i, F.col("text"))).alias(c) for i, c in enumerate(sq.CELLS)])
+    out = wide.join(p.select("page_id", season.alias("Season")), "page_id").drop("page_id")
+    out.repartition("Season").sortWithinPartitions("line_no").write.mode("overwrite").partitionBy("Season").parquet(path)
+    cells.unpersist()
