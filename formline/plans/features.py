@@ -1,10 +1,10 @@
 """Rolling team form and the 66 pre-match predictors.
 
 Form is the mean of a measure over a team's previous fixtures, framed by row
-count and never including the fixture itself.  The plan takes two shuffles:
-the per-team rows are hash-partitioned by team once, the five-row window over
-all fixtures and the three-row window per (team, side) both run on that
-partitioning, and the result is regrouped by fixture.
+count and never including the fixture itself.  Each team's rows are windowed
+per season with the last rows of earlier seasons added as context, so no task
+holds more than one team-season however many fixtures a team has; the result
+is regrouped by fixture.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from formline.columns import (
     AWAY_FORM, CALENDAR_PREDICTORS, HOME_FORM, MATCH_KEY, MEASURES, OVERALL_FORM,
     PREDICTORS, measure_source,
 )
+from formline.functions import dates
 from formline.operators.ranking import top_k
 from formline.plans import matches as mt
 
@@ -42,16 +43,37 @@ def team_match_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_rows(mt.matches(spark, data_dir))
 
 
+def rolling_means(t: DataFrame, keys, order, n: int, prefix: str) -> DataFrame:
+    """Mean of each measure over the ``n`` rows before each row of its ``keys`` group, in ``order``.
+
+    A group is split by season (derived from Date, so seasons follow the
+    order): each (group, season) part is windowed on its own, after the last
+    ``n`` rows of the group's earlier seasons are added as leading context rows.
+    A team with a huge share of the fixtures is thus spread over as many tasks
+    as it has seasons; the context adds at most ``n`` rows per part.
+    """
+    t = t.withColumn("_b", dates.season_end_year(F.col("Date")))
+    last_first = [F.col(c).desc() for c in order]
+    tails = t.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys, "_b").orderBy(*last_first)))
+    tails = tails.where(F.col("_rn") <= n).drop("_rn")
+    parts = t.select(*keys, F.col("_b").alias("_part")).distinct()
+    ctx = tails.join(parts, list(keys)).where(F.col("_b") < F.col("_part"))
+    ctx = ctx.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys, "_part").orderBy(*last_first)))
+    ctx = ctx.where(F.col("_rn") <= n).drop("_rn", "_b").withColumnRenamed("_part", "_b")
+    rows = t.withColumn("_ctx", F.lit(False)).unionByName(ctx.withColumn("_ctx", F.lit(True)))
+    w = Window.partitionBy(*keys, "_b").orderBy(*order).rowsBetween(-n, -1)
+    out = rows.select(*MATCH_KEY, "side", "_ctx", *[F.avg(x).over(w).alias(f"{prefix}{x}") for x in MEASURES])
+    return out.where(~F.col("_ctx")).drop("_ctx")
+
+
 def form_table(m: DataFrame, venue_rows: int = 3, overall_rows: int = 5) -> DataFrame:
     """Per fixture: home venue form, both teams' overall form and away venue form (60 columns)."""
     t = team_rows(m)
-    overall = Window.partitionBy("team").orderBy("Date", "opponent", "side").rowsBetween(-overall_rows, -1)
-    venue = Window.partitionBy("team", "side").orderBy("Date", "opponent").rowsBetween(-venue_rows, -1)
-    rolled = t.select(
-        *MATCH_KEY, "side",
-        *[F.avg(x).over(overall).alias(f"o_{x}") for x in MEASURES],
-        *[F.avg(x).over(venue).alias(f"v_{x}") for x in MEASURES],
-    )
+    over = rolling_means(t, ["team"], ["Date", "opponent", "side"], overall_rows, "o_")
+    venue = rolling_means(t, ["team", "side"], ["Date", "opponent"], venue_rows, "v_")
+    nulls_v = [F.lit(None).cast("double").alias(f"v_{x}") for x in MEASURES]
+    nulls_o = [F.lit(None).cast("double").alias(f"o_{x}") for x in MEASURES]
+    rolled = over.select("*", *nulls_v).unionByName(venue.select(*MATCH_KEY, "side", *nulls_o, *[f"v_{x}" for x in MEASURES]))
     home = F.col("side") == "Home"
     away = F.col("side") == "Away"
     aggs = [F.max(F.when(home, F.col(f"v_{x}"))).alias(n) for x, n in zip(MEASURES, HOME_FORM)]
@@ -63,18 +85,16 @@ def form_table(m: DataFrame, venue_rows: int = 3, overall_rows: int = 5) -> Data
 
 def home_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home team's means over its previous three home fixtures."""
-    m = mt.matches(spark, data_dir)
-    t = team_rows(m).where("side = 'Home'")
-    w = Window.partitionBy("team").orderBy("Date", "opponent").rowsBetween(-3, -1)
-    return t.select(*MATCH_KEY, *[F.avg(x).over(w).alias(n) for x, n in zip(MEASURES, HOME_FORM)])
+    t = team_rows(mt.matches(spark, data_dir)).where("side = 'Home'")
+    r = rolling_means(t, ["team"], ["Date", "opponent"], 3, "h_")
+    return r.select(*MATCH_KEY, *[F.col(f"h_{x}").alias(n) for x, n in zip(MEASURES, HOME_FORM)])
 
 
 def away_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Away team's means over its previous three away fixtures."""
-    m = mt.matches(spark, data_dir)
-    t = team_rows(m).where("side = 'Away'")
-    w = Window.partitionBy("team").orderBy("Date", "opponent").rowsBetween(-3, -1)
-    return t.select(*MATCH_KEY, *[F.avg(x).over(w).alias(n) for x, n in zip(MEASURES, AWAY_FORM)])
+    t = team_rows(mt.matches(spark, data_dir)).where("side = 'Away'")
+    r = rolling_means(t, ["team"], ["Date", "opponent"], 3, "a_")
+    return r.select(*MATCH_KEY, *[F.col(f"a_{x}").alias(n) for x, n in zip(MEASURES, AWAY_FORM)])
 
 
 def overall_form(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def _brute_force(m: pd.DataFrame, side: str, n: int, overall: bool) -> pd.DataFr
     return out
 
 
-@pytest.mark.parametrize("where", ["sf01", "odd"])
+@pytest.mark.parametrize("where", ["sf01", "odd", "sf0001"])
 def test_form_equals_brute_force(spark, request, where):
     d = request.getfixturevalue(where)
     m = matches.matches(spark, d).toPandas()
