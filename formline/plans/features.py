@@ -99,8 +99,11 @@ def away_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overall_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both teams' means over their previous five fixtures at any venue."""
-    f = form_table(mt.matches(spark, data_dir))
-    return f.select(*MATCH_KEY, *OVERALL_FORM)
+    t = team_rows(mt.matches(spark, data_dir))
+    over = rolling_means(t, ["team"], ["Date", "opponent", "side"], 5, "o_")
+    aggs = [F.max(F.when(F.col("side") == s, F.col(f"o_{x}"))).alias(f"{s}Overall_{x}_L5")
+            for s in ("Home", "Away") for x in MEASURES]
+    return over.groupBy(*MATCH_KEY).agg(*aggs).select(*MATCH_KEY, *OVERALL_FORM)
 
 
 def feature_table(m: DataFrame) -> DataFrame:
