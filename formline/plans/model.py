@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -24,6 +23,7 @@ from formline.operators import metrics
 from formline.plans import features as ft
 from formline.functions import dates
 from formline.operators.ranking import top_k
+from formline.session import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) ->
 
 
 def _splits(spark: SparkSession, data_dir: str):
-    wide = ft.features(spark, data_dir, drop_unknown=False).persist(StorageLevel.MEMORY_AND_DISK)
+    wide = cut_lineage(ft.features(spark, data_dir, drop_unknown=False))
     s = ft.split_features(wide)
     return wide, s.where("split = 'train'").drop("split"), s.where("split = 'val'").drop("split"), \
         s.where("split = 'test'").drop("split")

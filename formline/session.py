@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import tempfile
-
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -22,21 +21,24 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster.
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``, if any."""
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if d:
+        spark.sparkContext.setCheckpointDir(d)
+    return d or None
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise a frame that later stages reuse many times.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory);
-    only when neither is set, as in a local test session, a fresh folder is
-    made and registered.
+    With a shared checkpoint folder the frame is checkpointed there, so a lost
+    executor does not replay the whole plan; without one it is kept in memory
+    and on local disk.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = tempfile.mkdtemp(prefix="formline-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
-    return d
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
