@@ -62,7 +62,6 @@ AWAY_FORM = [f"Away_{m}_L3" for m in MEASURES]
 OVERALL_FORM = [f"{s}Overall_{m}_L5" for s in SIDES for m in MEASURES]
 
 CALENDAR_PREDICTORS = ["MinutesSinceMidnight", "Hour", "OppCode", "HomeCode", "VenueCode", "DayCode"]
-INT_PREDICTORS = set(CALENDAR_PREDICTORS)
 PREDICTORS = CALENDAR_PREDICTORS + HOME_FORM + OVERALL_FORM + AWAY_FORM  # model order, 66
 
 CLASS_LABELS = {0: "Away Win", 1: "Draw", 2: "Home Win"}

@@ -15,9 +15,6 @@ from formline.sources.tables import read_table, require_columns
 
 REQUIRED = ("Season", "Date", "Time", "Home", "Away", "HomeGoals", "AwayGoals")
 
-_DOUBLE_COLUMNS = ["HomexG", "AwayxG"] + STAT_COLUMNS
-
-
 def clean_match_rows(rows: DataFrame) -> DataFrame:
     """Typed, trimmed rows of the stored match files that have a usable key.
 
