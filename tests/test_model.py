@@ -53,3 +53,9 @@ def test_class_weights(spark, request, where):
     n, k = sum(c for c, _ in w.values()), len(w)
     for c, weight in w.values():
         assert abs(weight - n / (k * c)) < 1e-12
+
+
+def test_forest_beats_the_majority_class_on_held_out_rows(spark, sf01):
+    scored = model.train_forest(spark, sf01).toPandas()
+    majority = scored.target.value_counts(normalize=True).max()
+    assert (scored.pred_class == scored.target).mean() > majority
