@@ -1,10 +1,10 @@
 """Rolling team form and the 66 pre-match predictors.
 
 Form is the mean of a measure over a team's previous fixtures, framed by row
-count and never including the fixture itself.  Each team's rows are windowed
-per season with the last rows of earlier seasons added as context, so no task
-holds more than one team-season however many fixtures a team has; the result
-is regrouped by fixture.
+count and never including the fixture itself.  Each team's rows are numbered
+by a skew-safe sequence number and every row sends its measures to the next
+few numbers, so the means are a keyed aggregation and no task holds a whole
+team however many fixtures it has; the result is regrouped by fixture.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from formline.columns import (
     AWAY_FORM, CALENDAR_PREDICTORS, HOME_FORM, MATCH_KEY, MEASURES, OVERALL_FORM,
     PREDICTORS, measure_source,
 )
-from formline.functions import dates
 from formline.operators.ranking import top_k
+from formline.operators.sequence import sequence_number
 from formline.plans import matches as mt
 
 TRAIN_SEASONS = ("2021-2022", "2022-2023", "2023-2024")
@@ -43,43 +43,54 @@ def team_match_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_rows(mt.matches(spark, data_dir))
 
 
-def rolling_means(t: DataFrame, keys, order, n: int, prefix: str) -> DataFrame:
+def rolling_means(t: DataFrame, keys, order, n, prefix: str) -> DataFrame:
     """Mean of each measure over the ``n`` rows before each row of its ``keys`` group, in ``order``.
 
-    A group is split by season (derived from Date, so seasons follow the
-    order): each (group, season) part is windowed on its own, after the last
-    ``n`` rows of the group's earlier seasons are added as leading context rows.
-    A team with a huge share of the fixtures is thus spread over as many tasks
-    as it has seasons; the context adds at most ``n`` rows per part.
+    Rows are numbered within their group by a skew-safe sequence number (a
+    range-partitioned sort, so even a team holding a large share of all
+    fixtures is cut over many tasks).  Each row then sends its measures to the
+    ``n`` numbers after its own, and the means are an aggregation keyed by
+    (group, number): every key holds at most ``n + 1`` rows, so no task ever
+    holds a whole group.  Averages skip missing values, as a row-framed window
+    average does, and the first row of a group gets NULL.  ``n`` is a count or
+    a column, so groups of different frame lengths can share one pass.
     """
-    t = t.withColumn("_b", dates.season_end_year(F.col("Date")))
-    last_first = [F.col(c).desc() for c in order]
-    tails = t.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys, "_b").orderBy(*last_first)))
-    tails = tails.where(F.col("_rn") <= n).drop("_rn")
-    parts = t.select(*keys, F.col("_b").alias("_part")).distinct()
-    ctx = tails.join(parts, list(keys)).where(F.col("_b") < F.col("_part"))
-    ctx = ctx.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys, "_part").orderBy(*last_first)))
-    ctx = ctx.where(F.col("_rn") <= n).drop("_rn", "_b").withColumnRenamed("_part", "_b")
-    rows = t.withColumn("_ctx", F.lit(False)).unionByName(ctx.withColumn("_ctx", F.lit(True)))
-    w = Window.partitionBy(*keys, "_b").orderBy(*order).rowsBetween(-n, -1)
-    out = rows.select(*MATCH_KEY, "side", "_ctx", *[F.avg(x).over(w).alias(f"{prefix}{x}") for x in MEASURES])
-    return out.where(~F.col("_ctx")).drop("_ctx")
+    carried = [c for c in (*MATCH_KEY, "side") if c not in keys]
+    numbered = sequence_number(t, keys, order, "_seq")
+    n = n if isinstance(n, F.Column) else F.lit(n)
+    sent = numbered.select(*keys, F.explode(F.sequence(F.col("_seq") + 1, F.col("_seq") + n)).alias("_seq"),
+                           *[F.lit(None).cast(t.schema[c].dataType).alias(c) for c in carried],
+                           *MEASURES, F.lit(False).alias("_self"))
+    own = numbered.select(*keys, "_seq", *carried, *[F.lit(None).cast("double").alias(x) for x in MEASURES],
+                          F.lit(True).alias("_self"))
+    grouped = sent.unionByName(own).groupBy(*keys, "_seq").agg(
+        F.max("_self").alias("_self"),
+        *[F.max(c).alias(c) for c in carried],
+        *[F.avg(x).alias(f"{prefix}{x}") for x in MEASURES],
+    )
+    extra = [k for k in keys if k not in carried and k not in MATCH_KEY and k != "side"]
+    return grouped.where("_self").select(*MATCH_KEY, "side", *extra, *[f"{prefix}{x}" for x in MEASURES])
 
 
 def form_table(m: DataFrame, venue_rows: int = 3, overall_rows: int = 5) -> DataFrame:
-    """Per fixture: home venue form, both teams' overall form and away venue form (60 columns)."""
+    """Per fixture: home venue form, both teams' overall form and away venue form (60 columns).
+
+    Overall form groups a team's rows at any venue, venue form groups them by
+    side; both groupings are numbered and averaged in the same pass, told
+    apart by a tag column.
+    """
     t = team_rows(m)
-    over = rolling_means(t, ["team"], ["Date", "opponent", "side"], overall_rows, "o_")
-    venue = rolling_means(t, ["team", "side"], ["Date", "opponent"], venue_rows, "v_")
-    nulls_v = [F.lit(None).cast("double").alias(f"v_{x}") for x in MEASURES]
-    nulls_o = [F.lit(None).cast("double").alias(f"o_{x}") for x in MEASURES]
-    rolled = over.select("*", *nulls_v).unionByName(venue.select(*MATCH_KEY, "side", *nulls_o, *[f"v_{x}" for x in MEASURES]))
-    home = F.col("side") == "Home"
-    away = F.col("side") == "Away"
-    aggs = [F.max(F.when(home, F.col(f"v_{x}"))).alias(n) for x, n in zip(MEASURES, HOME_FORM)]
-    aggs += [F.max(F.when(home, F.col(f"o_{x}"))).alias(f"HomeOverall_{x}_L5") for x in MEASURES]
-    aggs += [F.max(F.when(away, F.col(f"o_{x}"))).alias(f"AwayOverall_{x}_L5") for x in MEASURES]
-    aggs += [F.max(F.when(away, F.col(f"v_{x}"))).alias(n) for x, n in zip(MEASURES, AWAY_FORM)]
+    both = t.select("*", F.inline(F.array(
+        F.struct(F.lit("overall").alias("_g"), F.lit(None).cast("string").alias("_v")),
+        F.struct(F.lit("venue").alias("_g"), F.col("side").alias("_v")))))
+    frame = F.when(F.col("_g") == "overall", F.lit(overall_rows)).otherwise(F.lit(venue_rows))
+    rolled = rolling_means(both, ["_g", "team", "_v"], ["Date", "opponent", "side"], frame, "r_")
+    home, away = F.col("side") == "Home", F.col("side") == "Away"
+    over, venue = F.col("_g") == "overall", F.col("_g") == "venue"
+    aggs = [F.max(F.when(home & venue, F.col(f"r_{x}"))).alias(n) for x, n in zip(MEASURES, HOME_FORM)]
+    aggs += [F.max(F.when(home & over, F.col(f"r_{x}"))).alias(f"HomeOverall_{x}_L5") for x in MEASURES]
+    aggs += [F.max(F.when(away & over, F.col(f"r_{x}"))).alias(f"AwayOverall_{x}_L5") for x in MEASURES]
+    aggs += [F.max(F.when(away & venue, F.col(f"r_{x}"))).alias(n) for x, n in zip(MEASURES, AWAY_FORM)]
     return rolled.groupBy(*MATCH_KEY).agg(*aggs)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from formline.columns import MATCH_COLUMNS, MATCH_KEY, STAT_COLUMNS
 from formline.functions import dates, text
+from formline.operators.sequence import sequence_number
 from formline.sources.tables import read_table, require_columns
 
 REQUIRED = ("Season", "Date", "Time", "Home", "Away", "HomeGoals", "AwayGoals")
@@ -183,14 +184,24 @@ def calendar_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------- category codes
 
-def code_dictionary(m: DataFrame, column: str) -> DataFrame:
-    """Zero-based rank of each distinct non-NULL value, sorted by code point.
+CODED_COLUMNS = (("Away", "OppCode"), ("Home", "HomeCode"), ("Venue", "VenueCode"))
+
+
+def code_dictionaries(m: DataFrame, columns=tuple(c for c, _ in CODED_COLUMNS)) -> DataFrame:
+    """Zero-based rank of each distinct non-NULL value per column, sorted by code point.
 
-    The dictionary holds distinct team or venue names only, so its single
-    ordered window stays small whatever the number of matches.
+    All dictionaries are numbered in one pass keyed by column name, with the
+    skew-safe sequence number, so no single task ranks all values.
     """
-    values = m.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).distinct()
-    return values.withColumn("code", (F.row_number().over(Window.orderBy("value")) - 1).cast("int"))
+    values = m.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])))
+    values = values.where(F.col("value").isNotNull()).distinct()
+    numbered = sequence_number(values, ["column"], ["value"], "_seq")
+    return numbered.select("column", "value", (F.col("_seq") - 1).cast("int").alias("code"))
+
+
+def code_dictionary(m: DataFrame, column: str) -> DataFrame:
+    """Zero-based rank of each distinct non-NULL value of one column."""
+    return code_dictionaries(m, (column,)).drop("column")
 
 
 def with_category_codes(m: DataFrame) -> DataFrame:
@@ -199,9 +210,10 @@ def with_category_codes(m: DataFrame) -> DataFrame:
     Plain joins: adaptive execution broadcasts a dictionary only when its
     runtime size is under the broadcast threshold, else sort-merges.
     """
+    dicts = code_dictionaries(m)
     out = m
-    for column, name in (("Away", "OppCode"), ("Home", "HomeCode"), ("Venue", "VenueCode")):
-        d = code_dictionary(m, column).withColumnRenamed("value", f"_{name}_v").withColumnRenamed("code", f"_{name}")
+    for column, name in CODED_COLUMNS:
+        d = dicts.where(F.col("column") == column).select(F.col("value").alias(f"_{name}_v"), F.col("code").alias(f"_{name}"))
         out = out.join(d, out[column] == d[f"_{name}_v"], "left").drop(f"_{name}_v")
         out = out.withColumn(name, F.coalesce(F.col(f"_{name}"), F.lit(-1))).drop(f"_{name}")
     return out
