@@ -17,6 +17,7 @@ from formline.functions import html as H
 from formline.functions import text
 from formline.plans import matches as mt
 from formline.plans import squads as sq
+from formline.session import spread_over_cores
 from formline.sources.tables import read_table
 
 # Lower-cased page text that marks a challenge or block page.
@@ -68,20 +69,8 @@ def latest_per_url(p: DataFrame) -> DataFrame:
     return p.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def _spread(p: DataFrame) -> DataFrame:
-    """Give the per-page Python work at least one task per core.
-
-    A large page table already scans as many splits; only a small one (a
-    single file or row group) is spread out, so its pages are cut in parallel.
-    """
-    cores = p.sparkSession.sparkContext.defaultParallelism
-    if p.rdd.getNumPartitions() < cores:
-        return p.repartition(cores)
-    return p
-
-
 def _map(p: DataFrame, body, schema: str) -> DataFrame:
-    return _spread(p.select("page_id", "html")).mapInPandas(body, schema)
+    return spread_over_cores(p.select("page_id", "html")).mapInPandas(body, schema)
 
 
 # -------------------------------------------------------------- fragments
