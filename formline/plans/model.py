@@ -33,6 +33,12 @@ class ForestSettings:
     min_rows_per_leaf: int = 3
     max_bins: int = 32
     seed: int = 42
+    # Each row keeps the id of the node it reached in every tree, so a level
+    # needs no walk down the trees; with a shared checkpoint folder those ids
+    # are checkpointed every ``checkpoint_every`` levels, so a lost executor
+    # replays a few levels, not the whole fit.
+    cache_node_ids: bool = True
+    checkpoint_every: int = 10
 
 
 @dataclass
@@ -77,7 +83,7 @@ def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) ->
         numTrees=settings.num_trees, maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_rows_per_leaf, maxBins=settings.max_bins,
         impurity="gini", featureSubsetStrategy="sqrt", bootstrap=True, seed=settings.seed,
-        maxMemoryInMB=1024,
+        maxMemoryInMB=1024, cacheNodeIds=settings.cache_node_ids, checkpointInterval=settings.checkpoint_every,
     )
     pipe = Pipeline(stages=[VectorAssembler(inputCols=PREDICTORS, outputCol="features"), forest])
     return MatchForest(fill, pipe.fit(rows))

@@ -320,14 +320,17 @@ def canonical_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         "raw", text.canonical_label(F.col("raw")).alias("canonical"))
 
 
-def report_stats(p: DataFrame) -> DataFrame:
-    """One 40-statistic row per report page of ``p``; a bar value beats a grid value of the same name."""
+def report_stats(p: DataFrame, keep=("page_id", "url")) -> DataFrame:
+    """One 40-statistic row per report page of ``p``; a bar value beats a grid value of the same name.
+
+    ``keep`` names the page columns carried onto each row.
+    """
     parts = report_parts(p)
     bars = bar_long(bar_texts(bar_tokens(parts))).withColumn("prio", F.lit(0))
     grid = grid_long(grid_labels(grid_tokens(parts))).withColumn("prio", F.lit(1))
     long = bars.unionByName(grid).where(F.col("name").isin(*STAT_COLUMNS))
     best = long.groupBy("page_id", "name").agg(F.min_by("value", "prio").alias("value"))
-    return p.select("page_id", "url").join(_wide(best, STAT_COLUMNS), "page_id", "left")
+    return p.select(*keep).join(_wide(best, STAT_COLUMNS), "page_id", "left")
 
 
 def assemble_report_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,12 +357,18 @@ def ingest_match_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh(schedule_rows: DataFrame, p: DataFrame) -> DataFrame:
-    """Schedule rows left-joined to report statistics keyed by the schedule row linking to each report."""
+    """Schedule rows left-joined to report statistics keyed by the schedule row linking to each report.
+
+    A fixture takes the latest good fetch among the reports it links to.  The
+    latest good fetch per url is chosen before any page is cut, so a report
+    fetched many times is parsed once; when a fixture links to several urls
+    the latest of those per-url picks is the latest overall.
+    """
     sched = schedule_rows.select(*SCHEDULE_COLUMNS)
     links = sched.where(F.col("MatchReport").isNotNull()).select(
         *[F.col(c).alias(f"_{c}") for c in MATCH_KEY], F.col("MatchReport").alias("_link")).distinct()
-    rp = good(p, REPORT).join(links.select(F.col("_link").alias("url")), "url", "left_semi")
-    stats = report_stats(rp).join(rp.select("page_id", "fetched_at"), "page_id")
+    rp = latest_per_url(good(p, REPORT).join(links.select(F.col("_link").alias("url")), "url", "left_semi"))
+    stats = report_stats(rp, keep=("page_id", "url", "fetched_at"))
     keyed = stats.join(links, stats["url"] == links["_link"])
     w = Window.partitionBy(*[f"_{c}" for c in MATCH_KEY]).orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
     keyed = keyed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")

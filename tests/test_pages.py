@@ -129,3 +129,31 @@ def test_squad_page(spark, page_dir):
     assert len(r) == 1
     r = r[0]
     assert (r.Season, r.Team, r.Players_Used, r.Avg_Age, r.Matches_Played, r.Goals) == ("2025-2026", "Alpha", 28, 27.5, 26, 1)
+
+
+def refetch_rows():
+    later = REPORT.replace("<strong>55%</strong>", "<strong>60%</strong>").replace("<strong>45%</strong>", "<strong>40%</strong>")
+    report = f"{HOST}/en/matches/aa/Alpha-Beta"
+    return [
+        (1, f"{HOST}/en/comps/9/2025-2026/schedule/2025-2026-Scores-and-Fixtures", T0, 200, schedule_html(FIXTURES[:2])),
+        (2, report, T0, 200, REPORT),
+        (3, report, T0 + dt.timedelta(hours=1), 200, later),
+        # made-up challenge page, fetched last: it must not replace the good fetch before it
+        (4, report, T0 + dt.timedelta(hours=2), 200, "<html><title>Just a moment...</title></html>"),
+    ]
+
+
+@pytest.fixture(scope="module")
+def refetch_dir(spark):
+    df = spark.createDataFrame(refetch_rows(), "page_id long, url string, fetched_at timestamp, status int, html string")
+    return write_tables(spark, {"page_fetches": df})
+
+
+def test_refresh_takes_latest_good_fetch(spark, refetch_dir):
+    rows = {r.Home: r for r in pages.refresh_matches(spark, refetch_dir).collect()}
+    assert set(rows) == {"Alpha", "Gamma"}
+    a = rows["Alpha"]
+    assert (a.HomePossessionPct, a.AwayPossessionPct, a.HomeFoulsMade) == (60, 40, 7)
+    assert a.MatchReport == f"{HOST}/en/matches/aa/Alpha-Beta"
+    g = rows["Gamma"]
+    assert g.HomePossessionPct is None and g.MatchReport == "https://stats.example/en/matches/bb/Gamma-Delta"
