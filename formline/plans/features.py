@@ -275,7 +275,7 @@ def net_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- the same results as DuckDB SQL (tests compare)
 # Each constant states in plain SQL what the job of the same name returns,
 # over the stored tables registered as views under their own names.
 
