@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formline.columns import (
-    AWAY_FORM, CALENDAR_PREDICTORS, HOME_FORM, MATCH_KEY, MEASURES, OVERALL_FORM,
+    AWAY_FORM, CALENDAR_PREDICTORS, HOME_FORM, MATCH_KEY, MEASURES, OVERALL_FORM, SIDES,
     PREDICTORS, measure_source,
 )
 from formline.operators.ranking import top_k
@@ -292,3 +292,28 @@ t AS (SELECT CAST(sign(HomeGoals - AwayGoals) + 1 AS INTEGER) AS target FROM mat
       WHERE HomeGoals IS NOT NULL AND AwayGoals IS NOT NULL AND Season IN ({", ".join(f"'{s}'" for s in TRAIN_SEASONS)})),
 c AS (SELECT target, count(*) AS count FROM t GROUP BY target)
 SELECT target, count, (SELECT sum(count) FROM c) / ((SELECT count(*) FROM c) * count) AS weight FROM c"""
+
+
+def _sql_frame_means(side: str | None, rows: int, names, order: str) -> str:
+    """Row-framed window means of the measures over team rows (one side, or both when ``side`` is None)."""
+    where = f"WHERE side = '{side}'" if side else ""
+    means = ", ".join(f"avg({x}) OVER w AS {n}" for x, n in zip(MEASURES, names))
+    return (f"SELECT Date, Home, Away, side, {means} FROM team_rows {where} "
+            f"WINDOW w AS (PARTITION BY team ORDER BY {order} ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING)")
+
+
+_TEAM_ROWS_CTE = f"{mt.MATCHES_CTE_SQL}, team_rows AS ({_sql_side('Home')} UNION ALL {_sql_side('Away')})"
+
+HOME_FORM_SQL = (f"WITH {_TEAM_ROWS_CTE} SELECT Date, Home, Away, {', '.join(HOME_FORM)} "
+                 f"FROM ({_sql_frame_means('Home', 3, HOME_FORM, 'Date, opponent')})")
+
+AWAY_FORM_SQL = (f"WITH {_TEAM_ROWS_CTE} SELECT Date, Home, Away, {', '.join(AWAY_FORM)} "
+                 f"FROM ({_sql_frame_means('Away', 3, AWAY_FORM, 'Date, opponent')})")
+
+_OVERALL_NAMES = [f"o_{x}" for x in MEASURES]
+OVERALL_FORM_SQL = (
+    f"WITH {_TEAM_ROWS_CTE}, o AS ({_sql_frame_means(None, 5, _OVERALL_NAMES, 'Date, opponent, side')}) "
+    "SELECT Date, Home, Away, "
+    + ", ".join(f"max(CASE WHEN side = '{s}' THEN o_{x} END) AS {s}Overall_{x}_L5" for s in SIDES for x in MEASURES)
+    + " FROM o GROUP BY Date, Home, Away"
+)
