@@ -317,3 +317,51 @@ OVERALL_FORM_SQL = (
     + ", ".join(f"max(CASE WHEN side = '{s}' THEN o_{x} END) AS {s}Overall_{x}_L5" for s in SIDES for x in MEASURES)
     + " FROM o GROUP BY Date, Home, Away"
 )
+
+_KEYS_SQL = "Date, Home, Away"
+
+# All fixtures with their 66 predictors in model order, target and Season.
+_WIDE_CTE = f"""{mt.MATCHES_CTE_SQL},
+wide AS (
+  SELECT m.Season, {_KEYS_SQL}, {', '.join(PREDICTORS)}, ol.target
+  FROM matches m
+  LEFT JOIN ({mt.TIME_FEATURES_SQL}) tf USING ({_KEYS_SQL})
+  LEFT JOIN ({mt.CATEGORY_CODES_SQL}) cc USING ({_KEYS_SQL})
+  LEFT JOIN ({mt.OUTCOME_LABEL_SQL}) ol USING ({_KEYS_SQL})
+  LEFT JOIN ({HOME_FORM_SQL}) hf USING ({_KEYS_SQL})
+  LEFT JOIN ({OVERALL_FORM_SQL}) ofm USING ({_KEYS_SQL})
+  LEFT JOIN ({AWAY_FORM_SQL}) af USING ({_KEYS_SQL}))"""
+
+_PREDICTOR_LIST_SQL = "[" + ", ".join(
+    f"{{'feature': '{n}', 'position': {i + 1}, 'value': CAST({n} AS DOUBLE)}}" for i, n in enumerate(PREDICTORS)) + "]"
+
+MATCH_FEATURES_SQL = f"""WITH {_WIDE_CTE}
+SELECT Season, {_KEYS_SQL}, p.feature, p.position, p.value, target
+FROM (SELECT *, UNNEST({_PREDICTOR_LIST_SQL}) AS p FROM wide WHERE target IS NOT NULL)"""
+
+
+def _sql_mean_present(cols) -> str:
+    present = f"list_filter([{', '.join(cols)}], lambda x: x IS NOT NULL)"
+    return f"CASE WHEN len({present}) > 0 THEN list_sum({present}) / len({present}) END"
+
+
+def _sql_r2(x: str) -> str:
+    return f"round_even(({x}) * 100.0, 0) / 100.0"
+
+
+_STRENGTH_CTE = f"""{_WIDE_CTE},
+strength AS (
+  SELECT {_KEYS_SQL},
+    {_sql_r2(_sql_mean_present([f"HomeOverall_{m}_L5" for m in ATTACK]))} AS HomeAttackStrength,
+    {_sql_r2(_sql_mean_present([f"HomeOverall_{m}_L5" for m in DEFENSE]))} AS HomeDefenseStrength,
+    {_sql_r2(_sql_mean_present([f"AwayOverall_{m}_L5" for m in ATTACK] + [f"Away_{m}_L3" for m in ATTACK]))} AS AwayAttackStrength,
+    {_sql_r2(_sql_mean_present([f"AwayOverall_{m}_L5" for m in DEFENSE] + [f"Away_{m}_L3" for m in DEFENSE]))} AS AwayDefenseStrength
+  FROM wide)"""
+
+TEAM_STRENGTH_SQL = (f"WITH {_STRENGTH_CTE} SELECT {_KEYS_SQL}, HomeAttackStrength, HomeDefenseStrength, "
+                     "AwayAttackStrength, AwayDefenseStrength FROM strength")
+
+NET_ADVANTAGE_SQL = f"""WITH {_STRENGTH_CTE},
+adv AS (SELECT {_KEYS_SQL}, {_sql_r2("HomeAttackStrength - AwayDefenseStrength")} AS HomeAdvantage,
+               {_sql_r2("AwayAttackStrength - HomeDefenseStrength")} AS AwayAdvantage FROM strength)
+SELECT {_KEYS_SQL}, HomeAdvantage, AwayAdvantage, {_sql_r2("HomeAdvantage - AwayAdvantage")} AS NetAdvantage FROM adv"""
