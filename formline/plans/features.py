@@ -323,7 +323,7 @@ _KEYS_SQL = "Date, Home, Away"
 # All fixtures with their 66 predictors in model order, target and Season.
 _WIDE_CTE = f"""{mt.MATCHES_CTE_SQL},
 wide AS (
-  SELECT m.Season, {_KEYS_SQL}, {', '.join(PREDICTORS)}, ol.target
+  SELECT m.Season, {_KEYS_SQL}, {', '.join(PREDICTORS)}, ol.target, m.HomeGoals, m.AwayGoals
   FROM matches m
   LEFT JOIN ({mt.TIME_FEATURES_SQL}) tf USING ({_KEYS_SQL})
   LEFT JOIN ({mt.CATEGORY_CODES_SQL}) cc USING ({_KEYS_SQL})
@@ -335,10 +335,25 @@ wide AS (
 _PREDICTOR_LIST_SQL = "[" + ", ".join(
     f"{{'feature': '{n}', 'position': {i + 1}, 'value': CAST({n} AS DOUBLE)}}" for i, n in enumerate(PREDICTORS)) + "]"
 
-MATCH_FEATURES_SQL = f"""WITH {_WIDE_CTE}
-SELECT Season, {_KEYS_SQL}, p.feature, p.position, p.value, target
+# Played fixtures of ``wide`` in long form, one row per predictor.
+_PLAYED_LONG_SQL = f"""SELECT Season, {_KEYS_SQL}, p.feature, p.position, p.value, target
 FROM (SELECT *, UNNEST({_PREDICTOR_LIST_SQL}) AS p FROM wide WHERE target IS NOT NULL)"""
 
+MATCH_FEATURES_SQL = f"WITH {_WIDE_CTE} {_PLAYED_LONG_SQL}"
+
+_SPLIT_SEASONS_SQL = ", ".join(
+    [f"('train', '{x}')" for x in TRAIN_SEASONS] + [f"('val', '{VAL_SEASON}')", f"('test', '{TEST_SEASON}')"])
+
+SEASON_SPLIT_SQL = f"""WITH {_WIDE_CTE},
+long AS ({_PLAYED_LONG_SQL})
+SELECT s.split, l.Season, l.Date, l.Home, l.Away, l.feature, l.position, l.value, l.target
+FROM long l JOIN (VALUES {_SPLIT_SEASONS_SQL}) AS s(split, season) ON l.Season = s.season"""
+
+UPCOMING_FIXTURES_SQL = f"""WITH {_WIDE_CTE}
+SELECT Season, {_KEYS_SQL}, p.feature, p.position, p.value
+FROM (SELECT *, UNNEST({_PREDICTOR_LIST_SQL}) AS p FROM wide
+      WHERE Season = '{TEST_SEASON}' AND (HomeGoals IS NULL OR AwayGoals IS NULL))"""
+
 
 def _sql_mean_present(cols) -> str:
     present = f"list_filter([{', '.join(cols)}], lambda x: x IS NOT NULL)"
