@@ -8,22 +8,22 @@ from pyspark.sql import functions as F
 LOCAL_ZONE = "Europe/London"
 
 # ISO day, optionally a space or 'T', a time HH:MM[:SS] and a 'Z' or +HH:MM offset.
-_INSTANT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}:[0-9]{2})(:[0-9]{2})?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+INSTANT_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}:[0-9]{2})(:[0-9]{2})?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
 
 
 def parse_instant(c: Column) -> Column:
     """Text -> UTC instant, NULL when it is not an ISO day/time or is impossible."""
-    day = F.regexp_extract(c, _INSTANT, 1)
-    hm = F.regexp_extract(c, _INSTANT, 2)
-    sec = F.regexp_extract(c, _INSTANT, 3)
-    off = F.regexp_extract(c, _INSTANT, 4)
+    day = F.regexp_extract(c, INSTANT_PATTERN, 1)
+    hm = F.regexp_extract(c, INSTANT_PATTERN, 2)
+    sec = F.regexp_extract(c, INSTANT_PATTERN, 3)
+    off = F.regexp_extract(c, INSTANT_PATTERN, 4)
     text = F.concat(
         day, F.lit(" "),
         F.when(hm == "", F.lit("00:00")).otherwise(hm),
         F.when(sec == "", F.lit(":00")).otherwise(sec),
         F.when((off == "") | (off == "Z"), F.lit("+00:00")).otherwise(off),
     )
-    return F.when(c.rlike(_INSTANT), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ssXXX")))
+    return F.when(c.rlike(INSTANT_PATTERN), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ssXXX")))
 
 
 def match_day(c: Column) -> Column:

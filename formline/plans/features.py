@@ -321,7 +321,7 @@ OVERALL_FORM_SQL = (
 _KEYS_SQL = "Date, Home, Away"
 
 # All fixtures with their 66 predictors in model order, target and Season.
-_WIDE_CTE = f"""{mt.MATCHES_CTE_SQL},
+WIDE_CTE_SQL = f"""{mt.MATCHES_CTE_SQL},
 wide AS (
   SELECT m.Season, {_KEYS_SQL}, {', '.join(PREDICTORS)}, ol.target, m.HomeGoals, m.AwayGoals
   FROM matches m
@@ -332,26 +332,26 @@ wide AS (
   LEFT JOIN ({OVERALL_FORM_SQL}) ofm USING ({_KEYS_SQL})
   LEFT JOIN ({AWAY_FORM_SQL}) af USING ({_KEYS_SQL}))"""
 
-_PREDICTOR_LIST_SQL = "[" + ", ".join(
+PREDICTOR_LIST_SQL = "[" + ", ".join(
     f"{{'feature': '{n}', 'position': {i + 1}, 'value': CAST({n} AS DOUBLE)}}" for i, n in enumerate(PREDICTORS)) + "]"
 
 # Played fixtures of ``wide`` in long form, one row per predictor.
 _PLAYED_LONG_SQL = f"""SELECT Season, {_KEYS_SQL}, p.feature, p.position, p.value, target
-FROM (SELECT *, UNNEST({_PREDICTOR_LIST_SQL}) AS p FROM wide WHERE target IS NOT NULL)"""
+FROM (SELECT *, UNNEST({PREDICTOR_LIST_SQL}) AS p FROM wide WHERE target IS NOT NULL)"""
 
-MATCH_FEATURES_SQL = f"WITH {_WIDE_CTE} {_PLAYED_LONG_SQL}"
+MATCH_FEATURES_SQL = f"WITH {WIDE_CTE_SQL} {_PLAYED_LONG_SQL}"
 
 _SPLIT_SEASONS_SQL = ", ".join(
     [f"('train', '{x}')" for x in TRAIN_SEASONS] + [f"('val', '{VAL_SEASON}')", f"('test', '{TEST_SEASON}')"])
 
-SEASON_SPLIT_SQL = f"""WITH {_WIDE_CTE},
+SEASON_SPLIT_SQL = f"""WITH {WIDE_CTE_SQL},
 long AS ({_PLAYED_LONG_SQL})
 SELECT s.split, l.Season, l.Date, l.Home, l.Away, l.feature, l.position, l.value, l.target
 FROM long l JOIN (VALUES {_SPLIT_SEASONS_SQL}) AS s(split, season) ON l.Season = s.season"""
 
-UPCOMING_FIXTURES_SQL = f"""WITH {_WIDE_CTE}
+UPCOMING_FIXTURES_SQL = f"""WITH {WIDE_CTE_SQL}
 SELECT Season, {_KEYS_SQL}, p.feature, p.position, p.value
-FROM (SELECT *, UNNEST({_PREDICTOR_LIST_SQL}) AS p FROM wide
+FROM (SELECT *, UNNEST({PREDICTOR_LIST_SQL}) AS p FROM wide
       WHERE Season = '{TEST_SEASON}' AND (HomeGoals IS NULL OR AwayGoals IS NULL))"""
 
 
@@ -364,7 +364,7 @@ def _sql_r2(x: str) -> str:
     return f"round_even(({x}) * 100.0, 0) / 100.0"
 
 
-_STRENGTH_CTE = f"""{_WIDE_CTE},
+_STRENGTH_CTE = f"""{WIDE_CTE_SQL},
 strength AS (
   SELECT {_KEYS_SQL},
     {_sql_r2(_sql_mean_present([f"HomeOverall_{m}_L5" for m in ATTACK]))} AS HomeAttackStrength,
