@@ -364,19 +364,20 @@ def _sql_r2(x: str) -> str:
     return f"round_even(({x}) * 100.0, 0) / 100.0"
 
 
-_STRENGTH_CTE = f"""{WIDE_CTE_SQL},
-strength AS (
+# Over ``wide``: strengths, then advantages, one row per fixture in ``net``.
+STRENGTH_CTE_SQL = f"""strength AS (
   SELECT {_KEYS_SQL},
     {_sql_r2(_sql_mean_present([f"HomeOverall_{m}_L5" for m in ATTACK]))} AS HomeAttackStrength,
     {_sql_r2(_sql_mean_present([f"HomeOverall_{m}_L5" for m in DEFENSE]))} AS HomeDefenseStrength,
     {_sql_r2(_sql_mean_present([f"AwayOverall_{m}_L5" for m in ATTACK] + [f"Away_{m}_L3" for m in ATTACK]))} AS AwayAttackStrength,
     {_sql_r2(_sql_mean_present([f"AwayOverall_{m}_L5" for m in DEFENSE] + [f"Away_{m}_L3" for m in DEFENSE]))} AS AwayDefenseStrength
-  FROM wide)"""
+  FROM wide),
+adv AS (SELECT *, {_sql_r2("HomeAttackStrength - AwayDefenseStrength")} AS HomeAdvantage,
+                  {_sql_r2("AwayAttackStrength - HomeDefenseStrength")} AS AwayAdvantage FROM strength),
+net AS (SELECT *, {_sql_r2("HomeAdvantage - AwayAdvantage")} AS NetAdvantage FROM adv)"""
 
-TEAM_STRENGTH_SQL = (f"WITH {_STRENGTH_CTE} SELECT {_KEYS_SQL}, HomeAttackStrength, HomeDefenseStrength, "
-                     "AwayAttackStrength, AwayDefenseStrength FROM strength")
+TEAM_STRENGTH_SQL = (f"WITH {WIDE_CTE_SQL}, {STRENGTH_CTE_SQL} SELECT {_KEYS_SQL}, HomeAttackStrength, "
+                     "HomeDefenseStrength, AwayAttackStrength, AwayDefenseStrength FROM net")
 
-NET_ADVANTAGE_SQL = f"""WITH {_STRENGTH_CTE},
-adv AS (SELECT {_KEYS_SQL}, {_sql_r2("HomeAttackStrength - AwayDefenseStrength")} AS HomeAdvantage,
-               {_sql_r2("AwayAttackStrength - HomeDefenseStrength")} AS AwayAdvantage FROM strength)
-SELECT {_KEYS_SQL}, HomeAdvantage, AwayAdvantage, {_sql_r2("HomeAdvantage - AwayAdvantage")} AS NetAdvantage FROM adv"""
+NET_ADVANTAGE_SQL = (f"WITH {WIDE_CTE_SQL}, {STRENGTH_CTE_SQL} "
+                     f"SELECT {_KEYS_SQL}, HomeAdvantage, AwayAdvantage, NetAdvantage FROM net")
