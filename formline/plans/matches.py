@@ -291,6 +291,9 @@ NORMALIZE_TEXT_SQL = ("SELECT file_name, line_no, "
                       + ", ".join(_SQL_NORM.format(c=c) for c in ("Home", "Away", "Venue", "Score"))
                       + " FROM match_rows")
 
+PARSE_DATES_SQL = f"""SELECT file_name, line_no, Date, timezone('UTC', {dates.instant_sql("Date")}) AS instant
+FROM match_rows"""
+
 SPLIT_SCORES_SQL = """
 SELECT file_name, line_no, Score,
   CASE WHEN regexp_full_match(Score, '\\s*[0-9]+\\s*[-–]\\s*[0-9]+\\s*')
