@@ -290,6 +290,28 @@ _ARGMAX = ("CASE WHEN p_home_loss >= p_draw AND p_home_loss >= p_home_win THEN 0
 THRESHOLD_DECISION_SQL = f"""WITH {FORECASTS_CTE_SQL}
 SELECT run_at, Home, Away, {_ARGMAX} AS decided FROM fc"""
 
+# Among classes whose probability reaches its threshold, the most probable (ties
+# to the lowest class); when none does, the most probable class overall.
+_THRESHOLD_PICK = """CASE
+  WHEN p_home_loss >= t0 AND (p_draw < t1 OR p_home_loss >= p_draw) AND (p_home_win < t2 OR p_home_loss >= p_home_win) THEN 0
+  WHEN p_draw >= t1 AND (p_home_win < t2 OR p_draw >= p_home_win) THEN 1
+  WHEN p_home_win >= t2 THEN 2
+  ELSE {argmax} END""".format(argmax=_ARGMAX)
+
+# Every coarse triple scored by brute force: each forecast with a known result
+# is decided under each triple, then macro precision per triple.
+THRESHOLD_GRID_SQL = _OUTCOMES_CTE + f""",
+g AS (SELECT CAST(0.33 AS DOUBLE) + CAST(0.0525 AS DOUBLE) * i AS t FROM range(9) r(i)),
+cand AS (SELECT a.t AS t0, b.t AS t1, c.t AS t2 FROM g a, g b, g c),
+dec AS (SELECT t0, t1, t2, target, {_THRESHOLD_PICK} AS pred FROM outcomes, cand),
+cls AS (
+  SELECT t0, t1, t2, cls, sum(predicted) AS predicted, sum(tp) AS tp FROM (
+    SELECT t0, t1, t2, target AS cls, 0 AS predicted, CAST(target = pred AS INTEGER) AS tp FROM dec
+    UNION ALL
+    SELECT t0, t1, t2, pred AS cls, 1, 0 FROM dec
+  ) GROUP BY t0, t1, t2, cls)
+SELECT t0, t1, t2, avg(coalesce(tp / nullif(predicted, 0), 0.0)) AS score FROM cls GROUP BY t0, t1, t2"""
+
 CONFIDENCE_SQL = f"""WITH {FORECASTS_CTE_SQL}
 SELECT run_at, Home, Away, greatest(p_home_loss, p_draw, p_home_win) AS Confidence,
        round_even(100.0 * greatest(p_home_loss, p_draw, p_home_win) * 10, 0) / 10 AS ConfidencePct,
