@@ -298,19 +298,48 @@ _THRESHOLD_PICK = """CASE
   WHEN p_home_win >= t2 THEN 2
   ELSE {argmax} END""".format(argmax=_ARGMAX)
 
-# Every coarse triple scored by brute force: each forecast with a known result
-# is decided under each triple, then macro precision per triple.
-THRESHOLD_GRID_SQL = _OUTCOMES_CTE + f""",
-g AS (SELECT CAST(0.33 AS DOUBLE) + CAST(0.0525 AS DOUBLE) * i AS t FROM range(9) r(i)),
-cand AS (SELECT a.t AS t0, b.t AS t1, c.t AS t2 FROM g a, g b, g c),
-dec AS (SELECT t0, t1, t2, target, {_THRESHOLD_PICK} AS pred FROM outcomes, cand),
-cls AS (
+
+def _sql_scored(cand: str, name: str) -> str:
+    """CTE ``name``: macro precision of every triple of CTE ``cand``, by brute force over ``outcomes``."""
+    return f"""{name}_dec AS (SELECT t0, t1, t2, target, {_THRESHOLD_PICK} AS pred FROM outcomes, {cand}),
+{name}_cls AS (
   SELECT t0, t1, t2, cls, sum(predicted) AS predicted, sum(tp) AS tp FROM (
-    SELECT t0, t1, t2, target AS cls, 0 AS predicted, CAST(target = pred AS INTEGER) AS tp FROM dec
+    SELECT t0, t1, t2, target AS cls, 0 AS predicted, CAST(target = pred AS INTEGER) AS tp FROM {name}_dec
     UNION ALL
-    SELECT t0, t1, t2, pred AS cls, 1, 0 FROM dec
-  ) GROUP BY t0, t1, t2, cls)
-SELECT t0, t1, t2, avg(coalesce(tp / nullif(predicted, 0), 0.0)) AS score FROM cls GROUP BY t0, t1, t2"""
+    SELECT t0, t1, t2, pred AS cls, 1, 0 FROM {name}_dec
+  ) GROUP BY t0, t1, t2, cls),
+{name} AS (SELECT t0, t1, t2, avg(coalesce(tp / nullif(predicted, 0), 0.0)) AS score FROM {name}_cls GROUP BY t0, t1, t2)"""
+
+
+_COARSE_CTE = f"""g AS (SELECT CAST(0.33 AS DOUBLE) + CAST(0.0525 AS DOUBLE) * i AS t FROM range(9) r(i)),
+cand AS (SELECT a.t AS t0, b.t AS t1, c.t AS t2 FROM g a, g b, g c),
+{_sql_scored("cand", "coarse")}"""
+
+# Every coarse triple scored by brute force.
+THRESHOLD_GRID_SQL = _OUTCOMES_CTE + f""", {_COARSE_CTE}
+SELECT t0, t1, t2, score FROM coarse"""
+
+
+def _sql_fine(t: str) -> str:
+    """Nine values around the coarse winner's ``t``, rounded to 3 places halves to even, clipped to [0, 1]."""
+    x = f"(cb.{t} - CAST(0.08 AS DOUBLE) + CAST(0.02 AS DOUBLE) * i) * CAST(1000.0 AS DOUBLE)"
+    return f"SELECT least(greatest(round_even({x}, 0) / CAST(1000.0 AS DOUBLE), 0.0), 1.0) AS t FROM cbest cb, range(9) r(i)"
+
+
+_BEST = "ORDER BY round(score, 12) DESC NULLS LAST, t0, t1, t2 LIMIT 1"
+
+# Coarse search, then a fine grid around the coarse winner; the fine winner
+# replaces the coarse one only when its score is strictly higher.
+TUNE_THRESHOLDS_SQL = _OUTCOMES_CTE + f""", {_COARSE_CTE},
+cbest AS (SELECT * FROM coarse {_BEST}),
+fcand AS (SELECT f0.t AS t0, f1.t AS t1, f2.t AS t2 FROM ({_sql_fine("t0")}) f0, ({_sql_fine("t1")}) f1, ({_sql_fine("t2")}) f2),
+{_sql_scored("fcand", "fine")},
+fbest AS (SELECT * FROM fine {_BEST}),
+better AS (SELECT coalesce((SELECT round(score, 12) FROM fbest) > (SELECT round(score, 12) FROM cbest), false) AS b)
+SELECT t0, t1, t2, score FROM fbest WHERE (SELECT b FROM better)
+UNION ALL
+SELECT t0, t1, t2, score FROM cbest WHERE NOT (SELECT b FROM better)
+"""
 
 CONFIDENCE_SQL = f"""WITH {FORECASTS_CTE_SQL}
 SELECT run_at, Home, Away, greatest(p_home_loss, p_draw, p_home_win) AS Confidence,
