@@ -381,3 +381,17 @@ TEAM_STRENGTH_SQL = (f"WITH {WIDE_CTE_SQL}, {STRENGTH_CTE_SQL} SELECT {_KEYS_SQL
 
 NET_ADVANTAGE_SQL = (f"WITH {WIDE_CTE_SQL}, {STRENGTH_CTE_SQL} "
                      f"SELECT {_KEYS_SQL}, HomeAdvantage, AwayAdvantage, NetAdvantage FROM net")
+
+# The k earliest upcoming test-season fixtures by UTC kickoff, ranked from 1.
+_NEXT_CTE = f"""{mt.KICKOFF_CTE_SQL},
+nxt AS (SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY KickoffUtc ASC NULLS LAST, Home ASC NULLS FIRST, Away ASC NULLS FIRST)
+              AS INTEGER) AS rank, Season, {_KEYS_SQL}, KickoffUtc
+  FROM kickoff WHERE Season = '{TEST_SEASON}' AND (HomeGoals IS NULL OR AwayGoals IS NULL)) WHERE rank <= 10)"""
+
+NEXT_FIXTURES_SQL = f"WITH {mt.MATCHES_CTE_SQL}, {_NEXT_CTE} SELECT rank, Season, {_KEYS_SQL}, KickoffUtc FROM nxt"
+
+PREDICTION_FEATURES_SQL = f"""WITH {WIDE_CTE_SQL}, {_NEXT_CTE}
+SELECT Season, {_KEYS_SQL}, p.feature, p.position, p.value
+FROM (SELECT w.*, UNNEST({PREDICTOR_LIST_SQL}) AS p
+      FROM wide w JOIN nxt n ON w.Date = n.Date AND w.Home = n.Home AND w.Away = n.Away)"""

@@ -294,6 +294,29 @@ NORMALIZE_TEXT_SQL = ("SELECT file_name, line_no, "
 PARSE_DATES_SQL = f"""SELECT file_name, line_no, Date, timezone('UTC', {dates.instant_sql("Date")}) AS instant
 FROM match_rows"""
 
+_SQL_CLOCK = "'^\\s*([0-9]{1,2}):([0-9]{2})'"
+
+# Local kickoff on Date read as London wall time.  A wall time inside the spring
+# change moves forward to the change; in the autumn repeat the earlier instant
+# (summer time) is taken.
+KICKOFF_CTE_SQL = f"""kick_parts AS (
+  SELECT *,
+    CASE WHEN regexp_matches(Time, {_SQL_CLOCK}) THEN TRY_CAST(regexp_extract(Time, {_SQL_CLOCK}, 1) AS INTEGER) ELSE 0 END AS h,
+    CASE WHEN regexp_matches(Time, {_SQL_CLOCK}) THEN TRY_CAST(regexp_extract(Time, {_SQL_CLOCK}, 2) AS INTEGER) ELSE 0 END AS mi
+  FROM matches),
+kick_local AS (SELECT *, CASE WHEN h <= 23 AND mi <= 59 THEN CAST(Date AS TIMESTAMP) + to_hours(h) + to_minutes(mi) END AS local
+               FROM kick_parts),
+kick_utc AS (SELECT *, timezone('UTC', timezone('{dates.LOCAL_ZONE}', local)) AS u0 FROM kick_local),
+kickoff AS (
+  SELECT * EXCLUDE (h, mi, local, u0), CASE
+    WHEN timezone('{dates.LOCAL_ZONE}', timezone('UTC', u0 - INTERVAL 1 HOUR)) = local THEN u0 - INTERVAL 1 HOUR
+    WHEN timezone('{dates.LOCAL_ZONE}', timezone('UTC', u0)) <> local THEN date_trunc('hour', u0)
+    ELSE u0 END AS KickoffUtc
+  FROM kick_utc)"""
+
+KICKOFF_UTC_SQL = f"""WITH {MATCHES_CTE_SQL}, {KICKOFF_CTE_SQL}
+SELECT Date, Home, Away, Time, KickoffUtc, strftime(KickoffUtc, '%Y-%m-%dT%H:%M:%SZ') AS KickoffIso FROM kickoff"""
+
 SPLIT_SCORES_SQL = """
 SELECT file_name, line_no, Score,
   CASE WHEN regexp_full_match(Score, '\\s*[0-9]+\\s*[-–]\\s*[0-9]+\\s*')
