@@ -267,19 +267,23 @@ _SQL_DAY = ("CASE WHEN regexp_full_match(Date, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][
             "(Z|[+-][0-9]{2}:[0-9]{2})?)?') THEN CAST(try_strptime(substr(Date, 1, 10), '%Y-%m-%d') AS DATE) END")
 _SQL_STRIP = "regexp_replace({c}, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')"
 
+# Stored rows read as typed match rows; undated and unnamed rows dropped.
+CLEAN_ROWS_SQL = f"""SELECT * FROM (
+  SELECT Season, Week, {_SQL_DAY} AS Date, Time,
+         {_SQL_STRIP.format(c='Home')} AS Home, {_SQL_STRIP.format(c='Away')} AS Away, Venue,
+         CAST(CASE WHEN isnan(HomeGoals) THEN NULL ELSE HomeGoals END AS INTEGER) AS HomeGoals,
+         CAST(CASE WHEN isnan(AwayGoals) THEN NULL ELSE AwayGoals END AS INTEGER) AS AwayGoals,
+         {', '.join(_sql_double(c) for c in ['HomexG', 'AwayxG'])}, MatchReport,
+         {', '.join(_sql_double(c) for c in STAT_COLUMNS)},
+         Score, file_name, line_no
+  FROM match_rows
+) WHERE Date IS NOT NULL AND Home <> '' AND Away <> ''"""
+
+# The last stored copy of each fixture: the file that sorts last, then the last line.
 MATCHES_CTE_SQL = f"""matches AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY Date, Home, Away ORDER BY file_name DESC, line_no DESC) AS rn
-    FROM (
-      SELECT Season, Week, {_SQL_DAY} AS Date, Time,
-             {_SQL_STRIP.format(c='Home')} AS Home, {_SQL_STRIP.format(c='Away')} AS Away, Venue,
-             CAST(CASE WHEN isnan(HomeGoals) THEN NULL ELSE HomeGoals END AS INTEGER) AS HomeGoals,
-             CAST(CASE WHEN isnan(AwayGoals) THEN NULL ELSE AwayGoals END AS INTEGER) AS AwayGoals,
-             {', '.join(_sql_double(c) for c in ['HomexG', 'AwayxG'])}, MatchReport,
-             {', '.join(_sql_double(c) for c in STAT_COLUMNS)},
-             Score, file_name, line_no
-      FROM match_rows
-    ) WHERE Date IS NOT NULL AND Home <> '' AND Away <> ''
+    FROM ({CLEAN_ROWS_SQL})
   ) WHERE rn = 1
 )"""
 
@@ -364,14 +368,14 @@ SELECT Date, Home, Away, dayname(Date) AS DayOfWeek, isodow(Date) >= 6 AS Weeken
        CASE WHEN {_SQL_HOUR} >= 19 THEN 'Evening' WHEN {_SQL_HOUR} >= 14 THEN 'Afternoon' ELSE 'Morning' END AS TimeCategory
 FROM matches"""
 
-_SQL_COMPLETED = ("MatchReport LIKE '%/matches/%' AND MatchReport NOT LIKE '%/stathead/matchup/%' "
+COMPLETED_SQL_CONDITION = ("MatchReport LIKE '%/matches/%' AND MatchReport NOT LIKE '%/stathead/matchup/%' "
                   "AND Score IS NOT NULL AND regexp_replace(Score, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g') <> ''")
 
 COMPLETED_MATCHES_SQL = f"""WITH {MATCHES_CTE_SQL}
-SELECT Season, Date, Home, Away, Score, MatchReport FROM matches WHERE {_SQL_COMPLETED}"""
+SELECT Season, Date, Home, Away, Score, MatchReport FROM matches WHERE {COMPLETED_SQL_CONDITION}"""
 
 PENDING_REPORTS_SQL = f"""WITH {MATCHES_CTE_SQL},
-c AS (SELECT * FROM matches WHERE {_SQL_COMPLETED} AND MatchReport NOT IN (SELECT url FROM done_reports))
+c AS (SELECT * FROM matches WHERE {COMPLETED_SQL_CONDITION} AND MatchReport NOT IN (SELECT url FROM done_reports))
 SELECT MatchReport, Season, Date, Home, Away FROM (
   SELECT *, row_number() OVER (PARTITION BY MatchReport ORDER BY Date, Home, Away) AS rn FROM c
 ) WHERE rn = 1"""

@@ -466,6 +466,30 @@ SELECT page_id, url, status, reason IS NULL AS accepted, reason AS reject_reason
 )"""
 
 
+INGEST_COVERAGE_SQL = f"""WITH {mt.MATCHES_CTE_SQL},
+cleaned AS ({mt.CLEAN_ROWS_SQL}),
+comp AS (SELECT * FROM matches WHERE {mt.COMPLETED_SQL_CONDITION}),
+pend AS (SELECT MatchReport AS url, Season FROM (
+  SELECT *, row_number() OVER (PARTITION BY MatchReport ORDER BY Date, Home, Away) AS rn
+  FROM comp WHERE MatchReport NOT IN (SELECT url FROM done_reports)) WHERE rn = 1),
+ok AS (SELECT DISTINCT url FROM ({REJECT_BAD_PAGES_SQL}) WHERE accepted),
+seasons AS (
+  SELECT Season, count(*) AS fixtures, count(MatchReport) AS linked,
+         count(*) FILTER (WHERE HomeGoals IS NULL OR AwayGoals IS NULL) AS future
+  FROM matches GROUP BY Season),
+counted AS (
+  SELECT s.*,
+    (SELECT count(*) FROM comp c WHERE c.Season = s.Season) AS completed,
+    (SELECT count(DISTINCT c.MatchReport) FROM comp c
+      WHERE c.Season = s.Season AND c.MatchReport IN (SELECT url FROM done_reports)) AS done_urls,
+    (SELECT count(*) FROM pend p WHERE p.Season = s.Season) AS pending,
+    (SELECT count(*) FROM pend p WHERE p.Season = s.Season AND p.url IN (SELECT url FROM ok)) AS fetched_ok,
+    (SELECT count(*) FROM cleaned r WHERE r.Season = s.Season) AS cleaned_rows
+  FROM seasons s)
+SELECT Season, fixtures, linked, completed, future, done_urls, pending, fetched_ok, pending - fetched_ok AS fetch_failed,
+       cleaned_rows - fixtures AS duplicates_removed
+FROM counted"""
+
 # ------------------------------------------------------------------ sinks
 
 def record_match_reports(spark: SparkSession, data_dir: str, reports_path: str, done_path: str,
