@@ -72,11 +72,13 @@ def build_matches_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_matches(df: DataFrame, path: str) -> None:
     """Store the matches table partitioned by Season, replacing only the seasons present.
 
-    Rows are written in Date order within each season.
+    Rows are range-partitioned on (Season, Date, Home, Away): each task writes
+    a date slice of one or a few seasons, so a season holding most of the rows
+    is still written by many tasks, and its files follow Date order.
     """
     spark = df.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (df.repartition("Season").sortWithinPartitions("Date", "Home", "Away")
+    (df.repartitionByRange("Season", "Date", "Home", "Away").sortWithinPartitions("Date", "Home", "Away")
        .write.mode("overwrite").partitionBy("Season").parquet(path))
 
 
@@ -94,7 +96,8 @@ def rebuild_seasons(table: DataFrame, reports: DataFrame, seasons: DataFrame, ou
     out = j.select(*cols)
     spark = table.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    out.repartition("Season").sortWithinPartitions("Date").write.mode("overwrite").partitionBy("Season").parquet(out_path)
+    (out.repartitionByRange("Season", "Date", "Home", "Away").sortWithinPartitions("Date", "Home", "Away")
+        .write.mode("overwrite").partitionBy("Season").parquet(out_path))
 
 
 # ---------------------------------------------------------------- row jobs

@@ -180,7 +180,8 @@ def locate_from(p: DataFrame) -> DataFrame:
 def write_schedules(df: DataFrame, path: str) -> None:
     """One table per season under ``path``/by_season and the combined table under ``path``/all."""
     df.write.mode("overwrite").parquet(f"{path}/all")
-    df.repartition("Season").write.mode("overwrite").partitionBy("Season").parquet(f"{path}/by_season")
+    (df.repartitionByRange("Season", "Date", "Home", "Away").write.mode("overwrite").partitionBy("Season")
+       .parquet(f"{path}/by_season"))
 
 
 def attach_report_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -527,5 +528,6 @@ def write_raw_squad_sheets(spark: SparkSession, data_dir: str, path: str) -> Non
     wide = lines.groupBy("page_id", "line_no").agg(
         *[F.max(F.when(F.col("pos") == i, F.col("text"))).alias(c) for i, c in enumerate(sq.CELLS)])
     out = wide.join(p.select("page_id", season.alias("Season")), "page_id").drop("page_id")
-    out.repartition("Season").sortWithinPartitions("line_no").write.mode("overwrite").partitionBy("Season").parquet(path)
+    (out.repartitionByRange("Season", "line_no").sortWithinPartitions("line_no")
+        .write.mode("overwrite").partitionBy("Season").parquet(path))
     cells.unpersist()
