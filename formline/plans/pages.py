@@ -178,9 +178,14 @@ def locate_from(p: DataFrame) -> DataFrame:
 
 
 def write_schedules(df: DataFrame, path: str) -> None:
-    """One table per season under ``path``/by_season and the combined table under ``path``/all."""
+    """One table per season under ``path``/by_season and the combined table under ``path``/all.
+
+    The combined table is written first and the per-season copy is made from
+    it, so the pages behind ``df`` are parsed once.
+    """
     df.write.mode("overwrite").parquet(f"{path}/all")
-    (df.repartitionByRange("Season", "Date", "Home", "Away").write.mode("overwrite").partitionBy("Season")
+    stored = df.sparkSession.read.parquet(f"{path}/all")
+    (stored.repartitionByRange("Season", "Date", "Home", "Away").write.mode("overwrite").partitionBy("Season")
        .parquet(f"{path}/by_season"))
 
 

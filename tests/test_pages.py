@@ -157,3 +157,13 @@ def test_refresh_takes_latest_good_fetch(spark, refetch_dir):
     assert a.MatchReport == f"{HOST}/en/matches/aa/Alpha-Beta"
     g = rows["Gamma"]
     assert g.HomePossessionPct is None and g.MatchReport == "https://stats.example/en/matches/bb/Gamma-Delta"
+
+
+def test_schedules_written_whole_and_by_season(spark, page_dir, tmp_path):
+    out = str(tmp_path / "schedules")
+    pages.write_schedules(pages.ingest_schedules(spark, page_dir), out)
+    whole = spark.read.parquet(f"{out}/all")
+    by_season = spark.read.parquet(f"{out}/by_season")
+    assert whole.count() == 5
+    assert sorted(r.Season for r in by_season.groupBy("Season").count().collect()) == ["2024-2025", "2025-2026"]
+    assert by_season.select(*whole.columns).exceptAll(whole).count() == 0 and by_season.count() == whole.count()
