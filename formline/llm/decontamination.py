@@ -12,16 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formline.llm.storage import stored
+from formline.llm.storage import small, stored
 from formline.llm.words import covered, hashed, lower_ascii, one_of, run_hashes, split_words
 
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 GAPS = one_of("".join(c for c in map(chr, range(128)) if not c.isalnum()))
 WINDOW = 10
 
-# A broadcast of benchmark hashes stays under this many rows; larger benchmarks are joined by shuffle.
-BROADCAST_ROWS = 2_000_000
-
 
 def word_hashes(text: Column) -> Column:
     """Hashes of the lower-cased runs of letters and digits; a null text has none."""
@@ -44,11 +41,6 @@ def fingerprints(hashes: Column, length: int) -> Column:
         lambda i: F.least(*[F.get(g, i + F.lit(n)) for n in range(stretch)])))))[0]
 
 
-def small(df: DataFrame) -> DataFrame:
-    """Broadcast a stored table if its counted rows stay under the bound."""
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
-
-
 def benchmark_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
     """Each window's hash and length with the ids of the items that hold it.
 

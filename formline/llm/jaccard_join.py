@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from formline.llm.linking import link_buckets
 from formline.llm.shingles import mixed, set_key, shingle_set
-from formline.llm.storage import stored
+from formline.llm.storage import small, stored
 
 # Up to so many differences one group of partitions is enumerated; beyond, groups of three.
 FEW = 3
@@ -81,7 +81,7 @@ def join_similar(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFram
     sets = stored(described.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id")), "first")
 
     def load(keys: DataFrame) -> DataFrame:
-        wanted = sets.join(keys, "key")
+        wanted = small(stored(sets.join(keys, "key"), "wanted"))
         return (texts.join(wanted, texts["doc_id"] == wanted["first_id"]).select("key", "text")
                 .mapInPandas(hashes, "key bigint, shingles binary"))
 

@@ -62,9 +62,9 @@ def link_buckets(buckets: DataFrame, load_sets: Callable[[DataFrame], DataFrame]
     which loses no link. Returns key and component for linked keys.
     """
     by_bucket = Window.partitionBy("bucket")
-    members = stored(buckets.distinct().withColumn("least", F.min("key").over(by_bucket))
+    members = stored(buckets.withColumn("least", F.min("key").over(by_bucket))
                      .withColumn("most", F.max("key").over(by_bucket)).where("least < most")
-                     .select("bucket", "key"), "buckets")
+                     .select("bucket", "key").distinct(), "buckets")
     sets = stored(load_sets(members.select("key").distinct()), "sets")
     links = groups = tested = None
     for step in range(STAR_ROUNDS + 1):

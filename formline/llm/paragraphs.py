@@ -17,23 +17,27 @@ from pyspark.sql import functions as F
 
 from formline.llm.linking import link_buckets
 from formline.llm.shingles import mixed, set_key, shingle_set
-from formline.llm.storage import stored
+from formline.llm.storage import small, stored
 
 WORDS = 5
 PERCENT = 80
 BANDS = 16
 BAND_VALUES = 5
+_SHIFT = np.uint64(11)
+# Word runs that are hashed at a time.
+BLOCK = 1 << 18
 
 
-def band_hashes(shingles: np.ndarray) -> np.ndarray:
-    """A bucket number for each band of MinHash values; a set of one run needs none, as only its copies are alike."""
-    if len(shingles) < 2:
-        return np.empty(0, np.int64)
+def band_hashes(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of bucket numbers for each of the sets, none of them empty: one for each band of MinHash values."""
+    every, starts = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
     seeds = mixed(np.arange(1, BANDS * BAND_VALUES + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)) | np.uint64(1)
-    least = np.array([((shingles ^ (shingles >> np.uint64(29))) * s >> np.uint64(11)).min() for s in seeds], np.uint64)
-    out = np.arange(BANDS, dtype=np.uint64)
-    for column in least.reshape(BANDS, BAND_VALUES).T:
-        out = mixed(out ^ column)
+    out = np.empty((len(sets), BANDS), np.uint64)
+    for band, own in enumerate(seeds.reshape(BANDS, BAND_VALUES)):
+        bucket = np.full(len(sets), band, np.uint64)
+        for seed in own:
+            bucket = mixed(bucket ^ np.minimum.reduceat((every * seed) >> _SHIFT, starts))
+        out[:, band] = bucket
     return out.view(np.int64)
 
 
@@ -46,23 +50,29 @@ def repeated_paragraphs(docs: DataFrame, words: int = WORDS, percent: int = PERC
     paragraph. Null and empty texts and lines without words have no paragraphs;
     paragraphs of fewer than ``words`` words are alike only if equal.
     """
-    schema = "doc_id bigint, paragraph int, start bigint, end bigint, n_words int, key bigint"
+    schema = "doc_id bigint, paragraph int, start bigint, end bigint, n_words int, key bigint, buckets array<bigint>"
+
+    def table(rows: list[tuple], sets: list[np.ndarray]) -> pd.DataFrame:
+        made = pd.DataFrame(rows, columns=["doc_id", "paragraph", "start", "end", "n_words", "key"])
+        return made.assign(buckets=list(band_hashes(sets)))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, sets, size = [], [], 0
         for batch in batches:
-            rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 start = 0
                 for number, line in enumerate((text or "").split("\n")):
                     found = shingle_set(line, words)
                     if len(found):
+                        sets.append(found)
                         rows.append((doc, number, start, start + len(line), len(line.encode("utf-8", "surrogatepass").split()), set_key(found)))
+                        size += len(found)
                     start += len(line) + 1
-            yield pd.DataFrame(rows, columns=["doc_id", "paragraph", "start", "end", "n_words", "key"])
-
-    def band(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"key": batch["key"], "buckets": [band_hashes(shingle_set(t, words)) for t in batch["line"]]})
+                if size >= BLOCK:
+                    yield table(rows, sets)
+                    rows, sets, size = [], [], 0
+        if rows:
+            yield table(rows, sets)
 
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -74,12 +84,11 @@ def repeated_paragraphs(docs: DataFrame, words: int = WORDS, percent: int = PERC
 
     def lines(wanted: DataFrame) -> DataFrame:
         """The text of each key's first paragraph, cut from its document."""
-        places = wanted.groupBy(F.col("at.doc_id").alias("id")).agg(F.collect_list(F.struct("key", F.col("at.paragraph").alias("paragraph"))).alias("places"))
+        places = small(stored(wanted.groupBy(F.col("at.doc_id").alias("id")).agg(F.collect_list(F.struct("key", F.col("at.paragraph").alias("paragraph"))).alias("places")), "places"))
         return (texts.join(places, F.col("doc_id") == F.col("id")).select(F.split("text", "\n").alias("lines"), F.explode_outer("places").alias("x"))
                 .select("x.key", F.get("lines", F.col("x.paragraph")).alias("line")))
 
-    buckets = lines(first).mapInPandas(band, "key bigint, buckets array<bigint>")
-    groups = link_buckets(buckets.select(F.explode_outer("buckets").alias("bucket"), "key").where("bucket is not null"),
+    groups = link_buckets(found.select(F.explode_outer("buckets").alias("bucket"), "key"),
                           lambda keys: lines(first.join(keys, "key")).mapInPandas(hashes, "key bigint, shingles binary"), percent)
     named = first.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
     group = Window.partitionBy("component")

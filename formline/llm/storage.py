@@ -6,6 +6,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Only tables of at most so many narrow rows are broadcast; larger ones are joined by shuffle.
+BROADCAST_ROWS = 2_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,3 +41,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small(df: DataFrame) -> DataFrame:
+    """Mark a stored table of a few plain columns for broadcast if its counted rows stay under the bound."""
+    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
