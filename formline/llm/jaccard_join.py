@@ -22,7 +22,7 @@ from formline.llm.shingles import mixed, set_key, shingle_set
 from formline.llm.storage import small, stored
 
 # Up to so many differences one group of partitions is enumerated; beyond, groups of three.
-FEW = 3
+FEW = 5
 
 
 def size_band(n: int, percent: int) -> tuple[int, list[int]]:
@@ -36,7 +36,12 @@ def size_band(n: int, percent: int) -> tuple[int, list[int]]:
 
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Numbers of which any two different sets that are alike enough share one."""
+    """Numbers of which any two different sets that are alike enough share one.
+
+    Signatures of no element would be common to many unlike sets. There are some
+    groups more than needed, so alike sets agree in several; a set with no more
+    groups than that in which a signature is empty leaves its empty ones out.
+    """
     out = []
     band, largest = size_band(len(shingles), percent)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles), dtype=np.uint64)])
@@ -44,15 +49,19 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         differ = 2 * high * (100 - percent) // (100 + percent)
         if differ == 0:
             continue
-        groups = 1 if differ <= FEW else differ // 2 + 1
+        spare = 0 if differ <= FEW else 2 + differ // 12
+        groups = 1 if differ <= FEW else differ // 2 + 1 + spare
         parts = differ + 3 if differ <= FEW else 3
         edges = (np.arange(1, groups * parts, dtype=np.float64) * (2.0 ** 64 / (groups * parts))).astype(np.uint64)
         at = np.concatenate([[0], np.searchsorted(shingles, edges), [len(shingles)]])
         part = (sums[at[1:]] - sums[at[:-1]]).reshape(groups, parts)
-        dropped = list(combinations(range(parts), differ if differ <= FEW else 1))
-        kept = np.stack([part.sum(axis=1, dtype=np.uint64) - part[:, list(d)].sum(axis=1, dtype=np.uint64) for d in dropped], 1)
+        size = np.diff(at).reshape(groups, parts)
+        dropped = [list(d) for d in combinations(range(parts), differ if differ <= FEW else 1)]
+        kept = np.stack([part.sum(axis=1, dtype=np.uint64) - part[:, d].sum(axis=1, dtype=np.uint64) for d in dropped], 1)
+        empty = np.stack([size.sum(axis=1) == size[:, d].sum(axis=1) for d in dropped], 1)
         place = np.arange(kept.size, dtype=np.uint64) + np.uint64(tag << 40)
-        out.append(mixed(mixed(kept.ravel()) + mixed(place + np.uint64(1))))
+        own = mixed(mixed(kept.ravel()) + mixed(place + np.uint64(1)))
+        out.append(own[~empty.ravel()] if empty.any(axis=1).sum() <= spare else own)
     return np.concatenate(out).view(np.int64) if out else np.empty(0, np.int64)
 
 
