@@ -77,7 +77,12 @@ def join_similar(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFram
         for batch in batches:
             sets = [shingle_set(t, words) for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(x) for x in sets],
-                                "key": [set_key(x) for x in sets],
+                                "key": [set_key(x) for x in sets]})
+
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [shingle_set(t, words) for t in batch["text"]]
+            yield pd.DataFrame({"key": [set_key(x) for x in sets],
                                 "signatures": [signatures(x, percent) if len(x) else x.view(np.int64) for x in sets]})
 
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -85,8 +90,7 @@ def join_similar(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFram
             yield pd.DataFrame({"key": batch["key"], "shingles": [shingle_set(t, words).tobytes() for t in batch["text"]]})
 
     texts = docs.select("doc_id", "text")
-    described = stored(texts.mapInPandas(describe, "doc_id bigint, n_shingles bigint, key bigint, signatures array<bigint>"),
-                       "described")
+    described = stored(texts.mapInPandas(describe, "doc_id bigint, n_shingles bigint, key bigint"), "described")
     sets = stored(described.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id")), "first")
 
     def load(keys: DataFrame) -> DataFrame:
@@ -94,7 +98,9 @@ def join_similar(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFram
         return (texts.join(wanted, texts["doc_id"] == wanted["first_id"]).select("key", "text")
                 .mapInPandas(hashes, "key bigint, shingles binary"))
 
-    groups = link_buckets(described.select(F.explode_outer("signatures").alias("bucket"), "key").where("bucket is not null"),
+    # Signatures outweigh the texts; made in a pass of their own they are shuffled but never stored.
+    signed = texts.mapInPandas(sign, "key bigint, signatures array<bigint>")
+    groups = link_buckets(signed.select(F.explode_outer("signatures").alias("bucket"), "key").where("bucket is not null"),
                           load, percent)
     named = sets.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
