@@ -27,8 +27,8 @@ def parse_instant(c: Column) -> Column:
 
 
 def match_day(c: Column) -> Column:
-    """Match day of a stored Date text (the UTC day of its instant)."""
-    return F.to_date(parse_instant(c))
+    """Match day of a stored Date text: the day it names, whatever its offset; NULL when it does not parse."""
+    return F.when(parse_instant(c).isNotNull(), F.try_to_date(F.regexp_extract(c, INSTANT_PATTERN, 1), "yyyy-MM-dd"))
 
 
 _CLOCK = r"^([0-9]{1,2}):([0-9]{2})$"

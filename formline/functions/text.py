@@ -32,7 +32,7 @@ def normalize_text(c: Column) -> Column:
 def canonical_label(c: Column) -> Column:
     """'Shots on Target' -> 'ShotsOnTarget': ASCII letter and digit runs, each title-cased."""
     runs = F.regexp_extract_all(c, F.lit("[A-Za-z]+|[0-9]+"), 0)
-    titled = F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 20))))
+    titled = F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substr(r, F.lit(2)))))
     return F.array_join(titled, "")
 
 

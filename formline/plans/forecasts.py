@@ -20,9 +20,16 @@ DEFAULT_AS_OF = "2026-01-10T06:00:00Z"
 def forecast_rows(spark: SparkSession, data_dir: str, complete: bool = True) -> DataFrame:
     """Saved forecasts, exact repeats once; with ``complete`` only rows with all three probabilities."""
     f = read_table(spark, data_dir, "forecasts").dropDuplicates()
-    if complete:
-        f = f.where(F.col("p_home_loss").isNotNull() & F.col("p_draw").isNotNull() & F.col("p_home_win").isNotNull())
-    return f
+    return only_complete(f) if complete else f
+
+
+def only_complete(f: DataFrame) -> DataFrame:
+    return f.where(F.col("p_home_loss").isNotNull() & F.col("p_draw").isNotNull() & F.col("p_home_win").isNotNull())
+
+
+def latest_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete rows of the newest run, none if that run has none; older runs never stand in."""
+    return only_complete(latest_run(forecast_rows(spark, data_dir, complete=False)))
 
 
 def latest_run(f: DataFrame) -> DataFrame:
@@ -187,7 +194,7 @@ def at_least(f: DataFrame, pct: float) -> DataFrame:
 
 def min_confidence(spark: SparkSession, data_dir: str, pct: float = 0.0) -> DataFrame:
     """The latest run's forecasts whose top probability reaches a percentage floor."""
-    f = at_least(latest_run(forecast_rows(spark, data_dir)), pct)
+    f = at_least(latest_complete(spark, data_dir), pct)
     return f.select("Home", "Away", "Date", *PROBS)
 
 
@@ -198,7 +205,7 @@ def _ranked(df: DataFrame, order, k: int) -> DataFrame:
 def prediction_board(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, pct: float = 0.0,
                      mode: str = "kickoff", k: int = 10) -> DataFrame:
     """Upcoming picks above a confidence floor, by kickoff or by confidence, ten at most."""
-    f = with_pick(at_least(future(latest_run(forecast_rows(spark, data_dir)), as_of), pct))
+    f = with_pick(at_least(future(latest_complete(spark, data_dir), as_of), pct))
     if mode == "confidence":
         order = [F.col("PickProb").desc(), F.col("Kickoff"), F.col("Home"), F.col("Away")]
     elif mode == "kickoff":
@@ -211,7 +218,7 @@ def prediction_board(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS
 
 def odds_board(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, k: int = 10) -> DataFrame:
     """Implied odds of the next future fixtures of the latest run, ignoring the confidence floor."""
-    f = with_odds(future(latest_run(forecast_rows(spark, data_dir)), as_of))
+    f = with_odds(future(latest_complete(spark, data_dir), as_of))
     return _ranked(f, [F.col("Kickoff"), F.col("Home"), F.col("Away")], k).select("rank", "Home", "Away", "Kickoff", *ODDS)
 
 

@@ -76,10 +76,8 @@ def write_matches(df: DataFrame, path: str) -> None:
     a date slice of one or a few seasons, so a season holding most of the rows
     is still written by many tasks, and its files follow Date order.
     """
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (df.repartitionByRange("Season", "Date", "Home", "Away").sortWithinPartitions("Date", "Home", "Away")
-       .write.mode("overwrite").partitionBy("Season").parquet(path))
+    (df.repartitionByRange("Season", "Date", "Home", "Away").sortWithinPartitions("Season", "Date", "Home", "Away")
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("Season").parquet(path))
 
 
 def rebuild_seasons(table: DataFrame, reports: DataFrame, seasons: DataFrame, out_path: str) -> None:
@@ -94,10 +92,8 @@ def rebuild_seasons(table: DataFrame, reports: DataFrame, seasons: DataFrame, ou
     j = m.join(r, cond, "left")
     cols = [F.coalesce(F.col(f"_r_{c}"), F.col(c)).alias(c) if c in STAT_COLUMNS else F.col(c) for c in MATCH_COLUMNS]
     out = j.select(*cols)
-    spark = table.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (out.repartitionByRange("Season", "Date", "Home", "Away").sortWithinPartitions("Date", "Home", "Away")
-        .write.mode("overwrite").partitionBy("Season").parquet(out_path))
+    (out.repartitionByRange("Season", "Date", "Home", "Away").sortWithinPartitions("Season", "Date", "Home", "Away")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("Season").parquet(out_path))
 
 
 # ---------------------------------------------------------------- row jobs

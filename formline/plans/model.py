@@ -23,7 +23,7 @@ from formline.operators import metrics
 from formline.plans import features as ft
 from formline.functions import dates
 from formline.operators.ranking import top_k
-from formline.session import cut_lineage, spread_over_cores
+from formline.session import cut_lineage, spread
 
 
 @dataclass(frozen=True)
@@ -90,7 +90,7 @@ def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) ->
 
 
 def _splits(spark: SparkSession, data_dir: str):
-    wide = spread_over_cores(cut_lineage(ft.features(spark, data_dir, drop_unknown=False)))
+    wide = spread(cut_lineage(ft.features(spark, data_dir, drop_unknown=False)))
     s = ft.split_features(wide)
     return wide, s.where("split = 'train'").drop("split"), s.where("split = 'val'").drop("split"), \
         s.where("split = 'test'").drop("split")

@@ -17,7 +17,7 @@ from formline.functions import html as H
 from formline.functions import text
 from formline.plans import matches as mt
 from formline.plans import squads as sq
-from formline.session import spread_over_cores
+from formline.session import spread
 from formline.sources.tables import read_table
 
 # Lower-cased page text that marks a challenge or block page.
@@ -70,7 +70,7 @@ def latest_per_url(p: DataFrame) -> DataFrame:
 
 
 def _map(p: DataFrame, body, schema: str) -> DataFrame:
-    return spread_over_cores(p.select("page_id", "html")).mapInPandas(body, schema)
+    return spread(p.select("page_id", "html")).mapInPandas(body, schema)
 
 
 # -------------------------------------------------------------- fragments

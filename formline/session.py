@@ -41,17 +41,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Give per-partition work (page cutting, tree fitting) at least one task per core.
-
-    A large table already has many partitions and is left alone; a small one
-    (a single file, or a shuffle output adaptive execution coalesced into one
-    partition) is spread round-robin so its rows are worked on in parallel.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows evenly to as many tasks as the session has shuffle partitions, for costly work on each row."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
