@@ -57,7 +57,7 @@ def conversation_paths(turns: DataFrame) -> DataFrame:
 def running_start(sizes: DataFrame) -> DataFrame:
     """Where each rank's tokens start in the stream: blocks of ranks first, then ranks within their block."""
     sizes = sizes.withColumn("block", F.floor(F.col("rank") / BLOCK))
-    before = lambda *by: Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda *by: Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, -1)
     blocks = sizes.groupBy("block").agg(F.sum("size").alias("size"))
     blocks = blocks.select("block", F.coalesce(F.sum("size").over(before().orderBy("block")), F.lit(0)).alias("block_start"))
     inside = F.coalesce(F.sum("size").over(before("block").orderBy("rank")), F.lit(0))

@@ -23,7 +23,7 @@ def components(links: DataFrame) -> DataFrame:
     one, so long chains halve and no key gathers its group. Returns key and
     component; keys without links are absent.
     """
-    both = lambda d: d.select("a", "b").union(d.select("b", "a"))
+    both = lambda d: d.select("a", "b").union(d.select("b", "a"))
     links = stored(both(links.where("a <> b")).distinct(), "links")
     while True:
         least = links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))

@@ -70,7 +70,7 @@ def luhn(value: Column) -> Column:
 def base_spans(text: Column) -> Column:
     """Addresses, numbers and cards of valid form, by kind and then start; failing matches are dropped."""
     small = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-    length = lambda x: F.length(digits(x["value"]))
+    length = lambda x: F.length(digits(x["value"]))
     none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string,before:string>>")
     numbered = F.concat(
         F.when(text.contains("."), F.filter(spans_of(text, IP, "ip"), lambda x: F.regexp_count(

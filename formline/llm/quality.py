@@ -69,7 +69,7 @@ def vectors(counts: DataFrame) -> DataFrame:
 def inverted(estimates: DataFrame) -> DataFrame:
     """Means and the inverse of the covariance matrix, by cofactors."""
     a, b, c = FEATURES
-    v = lambda x, y: F.col(f"v_{min(x, y)}_{max(x, y)}")
+    v = lambda x, y: F.col(f"v_{min(x, y)}_{max(x, y)}")
     cofactor = {}
     for i, (x, y, z) in enumerate(((a, b, c), (b, c, a), (c, a, b))):
         cofactor[x, x] = v(y, y) * v(z, z) - v(y, z) * v(y, z)

@@ -43,7 +43,7 @@ def write_archive(pages: DataFrame, folder: str) -> None:
     bytes_once = rows.join(holders.select("holder"), rows["page_id"] == F.col("holder"), "left_semi")
     bytes_once.select("address", "payload").write.option("compression", "zstd").parquet(f"{folder}/payloads")
     revisit = F.col("page_id") != F.col("holder")
-    record = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
+    record = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
     head = header_text({
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": record(F.col("page_id")),

@@ -67,7 +67,7 @@ def test_text_counts_match_plain_python(docs):
 def test_leaks_match_all_windows(spark, docs):
     items = [(1, " ".join(WORDS[10:25])), (2, "ONE two"), (3, None), (4, "..."), (5, "never seen")]
     wanted = {}
-    split = lambda t: re.findall(r"[0-9a-z\x80-\U0010ffff]+", (t or "").lower())
+    split = lambda t: re.findall(r"[0-9a-z\x80-\U0010ffff]+", (t or "").lower())
     for i, t in enumerate(TEXTS):
         words, hit, found = split(t), set(), set()
         for item, text in items:
