@@ -1,8 +1,9 @@
 """Main text of web pages by the distribution of text over lines.
 
 Markup is stripped to lines of text, one for each block. Lines of navigation,
-adverts, forms and the like weigh nothing, as does link text. The weights are
-summed over a sliding window of lines; the text starts where the sums surge and
+adverts, forms and the like weigh nothing, as does link text outside an article
+element; inside one such furniture is left out at once, so that it cannot part
+the text. The weights are summed over a sliding window of lines; the text starts where the sums surge and
 ends where they dive to nothing.
 """
 
@@ -48,9 +49,12 @@ class LineReader(HTMLParser):
     def framed(self) -> bool:
         return bool(self.open) and self.open[-1][1]
 
+    def inside(self, *tags: str) -> bool:
+        return any(t in tags for t, _ in self.open)
+
     def end_line(self) -> None:
         line = " ".join("".join(self.text).split())
-        if line:
+        if line and not (self.framed() and self.inside("article", "main")):
             self.lines.append((line, 0 if self.framed() else max(len(line) - self.linked, 0)))
         self.text, self.linked = [], 0
 
@@ -64,21 +68,20 @@ class LineReader(HTMLParser):
         if tag in UNCLOSED and self.open and self.open[-1][0] == tag:
             self.open.pop()
         about = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        inside = [t for t, _ in self.open]
-        frame = (tag in HIDDEN or tag in FRAMES or tag == "header" and not {"article", "main"} & set(inside)
+        frame = (tag in HIDDEN or tag in FRAMES or tag == "header" and not self.inside("article", "main")
                  or tag not in ("html", "body", "article", "main") and bool(FURNITURE.search(about)))
         self.open.append((tag, self.framed() or frame))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_line()
-        if any(t == tag for t, _ in self.open):
+        if self.inside(tag):
             while self.open.pop()[0] != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
         self.text.append(data)
-        if any(t == "a" for t, _ in self.open):
+        if self.inside("a") and not self.inside("article", "main"):
             self.linked += len(data)
 
     def handle_entityref(self, name: str) -> None:
@@ -92,8 +95,7 @@ def main_text(html: str | None, window: int = WINDOW) -> str:
     """The blocks between surge and dive, joined by blank lines; empty where no line has weight.
 
     Of several stretches the heaviest counts, the first of equals. Lines without
-    weight inside the stretch are page furniture and are left out, unless they
-    are links in running text.
+    weight inside the stretch are page furniture or lists of links and are left out.
     """
     reader = LineReader()
     reader.feed(html or "")

@@ -148,3 +148,11 @@ def test_conversations_come_back_and_share_first_turns(spark, ranks):
     said = "user\nhi <|end|>\n\nassistant\n\\ <|turn|>x\n"
     assert got[1].turns_sha256 == hashlib.sha256(said.encode()).hexdigest()
     assert got[1].loss_sha256 == hashlib.sha256(b"\\ <|turn|>x").hexdigest() and got[2].loss_chars == 0
+
+
+def test_main_text_keeps_linked_paragraphs_and_both_sides_of_an_advert():
+    # Made-up page: an advert of many lines in the middle of the article.
+    advert = "<div class='ad'>" + "".join(f"<p>Buy {i}</p>" for i in range(12)) + "</div>"
+    page = (f"<nav><a href='/'>Home</a></nav><article><h1><a href='/1'>A title</a></h1><p>First part of it.</p>{advert}"
+            "<p><a href='/2'>A linked paragraph.</a></p><p>Last part.</p></article><footer>Imprint</footer>")
+    assert html_text.main_text(page) == "A title\n\nFirst part of it.\n\nA linked paragraph.\n\nLast part."
