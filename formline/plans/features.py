@@ -2,8 +2,7 @@
 
 Form is the mean of a measure over a team's previous fixtures, framed by row
 count and never including the fixture itself.  Each team's rows are numbered
-by a skew-safe sequence number and every row sends its measures to the next
-few numbers, so the means are a keyed aggregation and no task holds a whole
+by a skew-safe sequence number and cut into blocks, so no task holds a whole
 team however many fixtures it has; the result is regrouped by fixture.
 """
 
@@ -24,6 +23,8 @@ from formline.plans import matches as mt
 TRAIN_SEASONS = ("2021-2022", "2022-2023", "2023-2024")
 VAL_SEASON = "2024-2025"
 TEST_SEASON = "2025-2026"
+# Rows of a team that one window holds; only more than the longest form frame matters for the result.
+BLOCK_ROWS = 4096
 
 
 def _side_struct(side: str) -> F.Column:
@@ -43,48 +44,47 @@ def team_match_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_rows(mt.matches(spark, data_dir))
 
 
-def rolling_means(t: DataFrame, keys, order, n, prefix: str) -> DataFrame:
-    """Mean of each measure over the ``n`` rows before each row of its ``keys`` group, in ``order``.
+def framed_means(numbered: DataFrame, keys, n: int, prefix: str) -> DataFrame:
+    """Mean of each measure over the ``n`` rows before each row of its ``keys`` group.
 
-    Rows are numbered within their group by a skew-safe sequence number (a
-    range-partitioned sort, so even a team holding a large share of all
-    fixtures is cut over many tasks).  Each row then sends its measures to the
-    ``n`` numbers after its own, and the means are an aggregation keyed by
-    (group, number): every key holds at most ``n + 1`` rows, so no task ever
-    holds a whole group.  Averages skip missing values, as a row-framed window
-    average does, and the first row of a group gets NULL.  ``n`` is a count or
-    a column, so groups of different frame lengths can share one pass.
+    ``numbered`` counts the rows of a group in ``_seq`` without gaps.  Groups
+    are cut into blocks of fixed length, and the last ``n`` rows of a block are
+    copied into the next one as context, so a window never holds more than a
+    block however large the group is.  A window adds its rows in order, so the
+    means do not depend on partitioning.  Missing values are skipped, and the
+    first row of a group gets NULL.
     """
-    carried = [c for c in (*MATCH_KEY, "side") if c not in keys]
-    numbered = sequence_number(t, keys, order, "_seq")
-    n = n if isinstance(n, F.Column) else F.lit(n)
-    sent = numbered.select(*keys, F.explode(F.sequence(F.col("_seq") + 1, F.col("_seq") + n)).alias("_seq"),
-                           *[F.lit(None).cast(t.schema[c].dataType).alias(c) for c in carried],
-                           *MEASURES, F.lit(False).alias("_self"))
-    own = numbered.select(*keys, "_seq", *carried, *[F.lit(None).cast("double").alias(x) for x in MEASURES],
-                          F.lit(True).alias("_self"))
-    grouped = sent.unionByName(own).groupBy(*keys, "_seq").agg(
-        F.max("_self").alias("_self"),
-        *[F.max(c).alias(c) for c in carried],
-        *[F.avg(x).alias(f"{prefix}{x}") for x in MEASURES],
-    )
-    extra = [k for k in keys if k not in carried and k not in MATCH_KEY and k != "side"]
-    return grouped.where("_self").select(*MATCH_KEY, "side", *extra, *[f"{prefix}{x}" for x in MEASURES])
+    block = F.floor(F.col("_seq") / BLOCK_ROWS)
+    last = F.pmod(F.col("_seq"), F.lit(BLOCK_ROWS)) >= BLOCK_ROWS - n
+    placed = numbered.select("*", block.alias("_own"),
+                             F.explode(F.when(last, F.array(block, block + 1)).otherwise(F.array(block))).alias("_block"))
+    before = Window.partitionBy(*keys, "_block").orderBy("_seq").rowsBetween(-n, -1)
+    means = placed.select("*", *[F.avg(x).over(before).alias(f"{prefix}{x}") for x in MEASURES])
+    carried = [*MATCH_KEY, "side"]
+    return means.where("_block = _own").select(
+        *carried, *[k for k in keys if k not in carried], *[f"{prefix}{x}" for x in MEASURES])
+
+
+def rolling_means(t: DataFrame, keys, order, n: int, prefix: str) -> DataFrame:
+    """Mean of each measure over the ``n`` rows before each row of its ``keys`` group, in ``order``."""
+    return framed_means(sequence_number(t, keys, order, "_seq"), keys, n, prefix)
 
 
 def form_table(m: DataFrame, venue_rows: int = 3, overall_rows: int = 5) -> DataFrame:
     """Per fixture: home venue form, both teams' overall form and away venue form (60 columns).
 
     Overall form groups a team's rows at any venue, venue form groups them by
-    side; both groupings are numbered and averaged in the same pass, told
-    apart by a tag column.
+    side; both groupings are numbered in the same pass, told apart by a tag
+    column.
     """
     t = team_rows(m)
     both = t.select("*", F.inline(F.array(
         F.struct(F.lit("overall").alias("_g"), F.lit(None).cast("string").alias("_v")),
         F.struct(F.lit("venue").alias("_g"), F.col("side").alias("_v")))))
-    frame = F.when(F.col("_g") == "overall", F.lit(overall_rows)).otherwise(F.lit(venue_rows))
-    rolled = rolling_means(both, ["_g", "team", "_v"], ["Date", "opponent", "side"], frame, "r_")
+    keys = ["_g", "team", "_v"]
+    numbered = sequence_number(both, keys, ["Date", "opponent", "side"], "_seq")
+    rolled = framed_means(numbered.where("_g = 'overall'"), keys, overall_rows, "r_").union(
+        framed_means(numbered.where("_g = 'venue'"), keys, venue_rows, "r_"))
     home, away = F.col("side") == "Home", F.col("side") == "Away"
     over, venue = F.col("_g") == "overall", F.col("_g") == "venue"
     aggs = [F.max(F.when(home & venue, F.col(f"r_{x}"))).alias(n) for x, n in zip(MEASURES, HOME_FORM)]

@@ -70,3 +70,16 @@ def test_form_does_not_depend_on_partitioning(spark, sf01):
     a = features.form_table(m)
     b = features.form_table(m.repartition(3, "Venue"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_strength_is_the_same_for_other_partitions_and_block_lengths(spark, sf01, monkeypatch):
+    def strengths():
+        return {tuple(r) for r in features.team_strength(spark, sf01).collect()}
+
+    before, first = spark.conf.get("spark.sql.shuffle.partitions"), strengths()
+    monkeypatch.setattr(features, "BLOCK_ROWS", 7)
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        assert strengths() == first
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
