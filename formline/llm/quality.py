@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formline.llm.storage import stored
+from formline.llm.storage import small, stored
 from formline.llm.words import covered, hashed, one_of, run_hashes, split_words
 
 WHITE_SPACE = one_of(" \t\n\v\f\r")
@@ -89,7 +89,8 @@ def usual_vectors(rows: DataFrame) -> DataFrame:
     """Robust means and inverse covariances of every language and source.
 
     A small group is held by the smallest spreads; one of a single document has
-    that document as its mean.
+    that document as its mean. Estimates are broadcast while they are few, so the
+    documents of a large group stay spread over the tasks that read them.
     """
     keys = [f"{g}_key" for g in GROUP]
     quartiles = rows.groupBy(keys).agg(*[F.percentile_approx(f, [0.25, 0.5, 0.75]).alias(f) for f in FEATURES])
@@ -97,13 +98,13 @@ def usual_vectors(rows: DataFrame) -> DataFrame:
     start = quartiles.select(*keys, *[F.get(f, F.lit(1)).alias(f"mean_{f}") for f in FEATURES], *[
         (F.greatest(F.lit(SPREADS[x] ** 2), ((F.get(x, F.lit(2)) - F.get(x, F.lit(0))) / 1.349) ** 2) if x == y else F.lit(0.0))
         .alias(f"v_{x}_{y}") for x, y in pairs])
-    now = stored(inverted(start), "vectors")
+    now = small(stored(inverted(start), "vectors"))
     for _ in range(ROUNDS):
         far = rows.join(now, keys).withColumn("distance", distance())
-        closest = far.groupBy(keys).agg(F.percentile_approx("distance", CLOSEST).alias("most"))
+        closest = small(stored(far.groupBy(keys).agg(F.percentile_approx("distance", CLOSEST).alias("most")), "closest"))
         near = far.select(*keys, *FEATURES, "distance").join(closest, keys).where("distance <= most")
-        now = stored(inverted(near.groupBy(keys).agg(*[F.avg(f).alias(f"mean_{f}") for f in FEATURES], *[
-            (F.covar_pop(x, y) * CORRECTION + (SPREADS[x] ** 2 if x == y else 0.0)).alias(f"v_{x}_{y}") for x, y in pairs])), "vectors")
+        now = small(stored(inverted(near.groupBy(keys).agg(*[F.avg(f).alias(f"mean_{f}") for f in FEATURES], *[
+            (F.covar_pop(x, y) * CORRECTION + (SPREADS[x] ** 2 if x == y else 0.0)).alias(f"v_{x}_{y}") for x, y in pairs])), "vectors"))
     return now
 
 
