@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formline.llm.shingles import alike
 from formline.llm.storage import stored
 
-STAR_ROUNDS = 3
+STAR_ROUNDS = 2
+# Set sizes are compared in classes, each so many times as large as the one before.
+CLASS_RATIO = 1.02
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -52,44 +55,90 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInPandas(check, "a bigint, b bigint")
 
 
+def rarest(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest hashes of each set, of which any two alike sets share one.
+
+    Hashes are ordered by how many of the sets hold them. Alike sets differ in few
+    hashes, so they cannot differ in all of a first few. ``keys`` has key and
+    component. Returns hash, key, component, size of the set and place of the hash
+    (from 0); hashes of one set alone are counted but not returned.
+    """
+    def unfold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, shingles in zip(batch["key"], batch["shingles"]):
+                yield pd.DataFrame({"key": key, "hash": np.frombuffer(shingles, np.int64)})
+
+    hashes = sets.join(keys, "key", "left_semi").mapInPandas(unfold, "key bigint, hash bigint")
+    common = hashes.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = (hashes.join(common, "hash", "left").groupBy("key")
+              .agg(F.count("*").alias("size"), F.count_if(F.col("n").isNull()).alias("alone"),
+                   F.array_sort(F.collect_list(F.when(F.col("n").isNotNull(), F.struct("n", "hash")))).alias("common")))
+    first = F.floor(F.col("size") * (100 - percent) / 100) + 1 - F.col("alone")
+    return (ranked.where(first > 0).select("key", "size", "alone", F.posexplode(F.slice("common", F.lit(1), first.cast("int"))))
+            .select("key", "size", (F.col("pos") + F.col("alone")).alias("place"), "col.hash").join(keys, "key"))
+
+
+def rare_pairs(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that may be alike, by their rarest hashes.
+
+    A larger set meets only the sets of equal or smaller size that could still
+    share enough hashes after the places where the common hash was found.
+    """
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(CLASS_RATIO))
+
+    rare = stored(rarest(keys, sets, percent), "rarest")
+    left = F.col("size") - F.col("place")
+    smaller = rare.where(left * (100 + percent) >= 2 * percent * F.col("size")).select(
+        "hash", size_class(F.col("size")).alias("class"), F.col("key").alias("b"), F.col("component").alias("other"),
+        F.col("size").alias("other_size"), left.alias("other_left"))
+    least = F.ceil(F.col("size") * percent / 100)
+    most = F.least("size", F.floor(left * (100 + percent) / percent) - F.col("size"))
+    larger = rare.where(least <= most).select(
+        "hash", F.explode(F.sequence(size_class(least), size_class(most))).alias("class"), "key", "component", "size", left.alias("left"))
+    enough = F.least("left", "other_left") * (100 + percent) >= percent * (F.col("size") + F.col("other_size"))
+    ordered = (F.col("size") > F.col("other_size")) | ((F.col("size") == F.col("other_size")) & (F.col("key") > F.col("b")))
+    return larger.join(smaller, ["hash", "class"]).where(ordered & enough & (F.col("component") != F.col("other"))).select(
+        F.col("key").alias("a"), "b").distinct()
+
+
 def link_buckets(buckets: DataFrame, load_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Groups of keys that are linked by alike sets sharing a bucket.
 
     ``buckets`` has bucket and key; ``load_sets`` gets a table of keys and
-    returns their sets. Each round compares a bucket's members with one of them,
-    so a large group of copies costs as many checks as it has members. Members
-    that the rounds leave in different groups are then compared with each other,
-    which loses no link. Returns key and component for linked keys.
+    returns their sets. Each round compares a bucket's members with the one that
+    shares most buckets with others, usually the original of a group of copies, so
+    a large group costs as many checks as it has members. Members that the rounds
+    leave in different groups are compared where they share a rare hash, which
+    loses no link. Returns key and component for linked keys.
     """
     by_bucket = Window.partitionBy("bucket")
-    members = stored(buckets.withColumn("least", F.min("key").over(by_bucket))
-                     .withColumn("most", F.max("key").over(by_bucket)).where("least < most")
-                     .select("bucket", "key").distinct(), "buckets")
+
+    def apart(members: DataFrame) -> DataFrame:
+        """Buckets with members of different components."""
+        return (members.withColumns({"low": F.min("component").over(by_bucket), "high": F.max("component").over(by_bucket)})
+                .where("low < high").select("bucket", "key", "component").distinct())
+
+    members = stored(apart(buckets.select("bucket", "key", F.col("key").alias("component"))), "buckets")
     sets = stored(load_sets(members.select("key").distinct()), "sets")
-    links = groups = tested = None
+    links = groups = None
     for step in range(STAR_ROUNDS + 1):
-        now = members.withColumn("component", F.col("key"))
-        if groups is not None:
-            now = members.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
-        now = (now.withColumn("low", F.min("component").over(by_bucket)).withColumn("high", F.max("component").over(by_bucket))
-               .where("low < high"))
         if step < STAR_ROUNDS:
-            pivot = F.min_by(F.struct("key", "component"), F.xxhash64("key", F.lit(step))).over(by_bucket)
-            pairs = now.withColumn("pivot", pivot).where("pivot.component <> component").select(
-                F.least("key", "pivot.key").alias("a"), F.greatest("key", "pivot.key").alias("b"))
+            sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
+            shared = members.join(sizes, "bucket").groupBy("key").agg(F.sum("n").alias("shared"))
+            pivot = F.max_by(F.struct("key", "component"), F.struct("shared", "key")).over(by_bucket)
+            members = stored(members.join(shared, "key").withColumn("pivot", pivot).where("key <> pivot.key")
+                             .select("bucket", "key", "component", "pivot"), "pivots")
+            pairs = members.where("component <> pivot.component").select(
+                F.least("key", "pivot.key").alias("a"), F.greatest("key", "pivot.key").alias("b")).distinct()
         else:
-            other = now.select("bucket", F.col("key").alias("b"), F.col("component").alias("other"))
-            pairs = now.join(other, "bucket").where("key < b and component <> other").select(F.col("key").alias("a"), "b")
-        pairs = pairs.distinct() if tested is None else pairs.distinct().join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        if pairs.isEmpty():
-            if step < STAR_ROUNDS:
-                continue
-            break
+            pairs = rare_pairs(members.select("key", "component").distinct(), sets, percent)
         found = stored(verified(pairs, sets, percent), "found")
         links = found if links is None else links.union(found)
-        tested = pairs if tested is None else tested.union(pairs)
         groups = stored(components(links), "groups")
-    if groups is None:
-        return members.select("key", F.col("key").alias("component")).where(F.lit(False))
+        if step < STAR_ROUNDS:
+            named = members.select("bucket", "key").join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
+            members = stored(apart(named), "buckets")
+            if members.isEmpty():
+                break
     return groups
