@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formline.llm.linking import link_buckets
-from formline.llm.shingles import mixed, set_key, shingle_set
+from formline.llm.shingles import few_rows, mixed, set_key, shingle_set
 from formline.llm.storage import small, stored
 
 # Up to so many differences one group of partitions is enumerated; beyond, groups of three.
@@ -74,19 +74,19 @@ def join_similar(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFram
     equal sets are linked. An empty table gives no rows.
     """
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in few_rows(batches):
             sets = [shingle_set(t, words) for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(x) for x in sets],
                                 "key": [set_key(x) for x in sets]})
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in few_rows(batches):
             sets = [shingle_set(t, words) for t in batch["text"]]
             yield pd.DataFrame({"key": [set_key(x) for x in sets],
                                 "signatures": [signatures(x, percent) if len(x) else x.view(np.int64) for x in sets]})
 
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in few_rows(batches):
             yield pd.DataFrame({"key": batch["key"], "shingles": [shingle_set(t, words).tobytes() for t in batch["text"]]})
 
     texts = docs.select("doc_id", "text")

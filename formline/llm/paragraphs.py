@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formline.llm.linking import link_buckets
-from formline.llm.shingles import mixed, set_key, shingle_set
+from formline.llm.shingles import few_rows, mixed, set_key, shingle_set
 from formline.llm.storage import small, stored
 
 WORDS = 5
@@ -75,7 +75,7 @@ def repeated_paragraphs(docs: DataFrame, words: int = WORDS, percent: int = PERC
             yield table(rows, sets)
 
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in few_rows(batches):
             yield pd.DataFrame({"key": batch["key"], "shingles": [shingle_set(t, words).tobytes() for t in batch["line"]]})
 
     texts = docs.select("doc_id", "text")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pandas as pd
 import xxhash
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -15,6 +18,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _SHIFT)
 
 
+def few_rows(batches: Iterable[pd.DataFrame], rows: int = 256) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller batches, so that a task holds the sets of few texts at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start:start + rows]
+
+
 def shingle_set(text: str | None, n: int) -> np.ndarray:
     """The distinct runs of ``n`` words of a text, as sorted hashes.
 
