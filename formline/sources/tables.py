@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from formline.session import prepare
@@ -26,8 +27,15 @@ def require_columns(df: DataFrame, names, what: str) -> None:
         raise ValueError(f"{what}: missing required column(s) {', '.join(missing)}")
 
 
-def require_inputs(*paths: str) -> None:
-    """Stop before any output is written when an input is absent."""
-    absent = [p for p in paths if not os.path.exists(p)]
+def require_inputs(spark: SparkSession, *paths: str) -> None:
+    """Stop before any output is written when an input is absent; paths may be in any store Spark reads."""
+    absent = []
+    for path in paths:
+        try:
+            spark.read.parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            absent.append(path)
     if absent:
         raise FileNotFoundError(f"input(s) not found: {', '.join(absent)}")

@@ -48,3 +48,11 @@ def test_raw_squad_sheets_keep_two_header_rows(spark, sf01):
     assert first == {"Playing Time"} and second == {"Squad"}
     data = raw.where("line_no > 2 AND c00 <> 'Squad'").count()
     assert data == pages.ingest_squad_pages(spark, sf01).count()
+
+
+def test_dashboard_is_written_from_a_uri(spark, tmp_path):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    dashboard.write_dashboard(spark, f"file://{data_dir}", str(tmp_path))
+    written = spark.read.csv(f"{tmp_path}/main_predictions", header=True)
+    assert written.columns == list(dashboard.MAIN_COLUMNS)
+    assert written.count() == dashboard.main_predictions(spark, data_dir).count() > 0
