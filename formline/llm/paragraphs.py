@@ -1,13 +1,19 @@
-"""Near-duplicate paragraphs across documents by MinHash bands.
+"""Near-duplicate paragraphs and repeated passages across documents.
 
 Every paragraph is a set of five-word runs. MinHash values, taken in bands, put
 similar paragraphs into a common bucket; with 16 bands of 5 values a pair of
 similarity 0.8 is missed about twice in a thousand. Pairs that collide are
 checked exactly. Of each group of linked paragraphs the first stays.
+
+Paragraphs that stay may still share a passage amid different text. Their words
+decide at which places a short run of words is taken as a mark, so equal passages
+have equal marks wherever they stand. Around marks found in several paragraphs all
+long runs are compared, which finds every common run of ``PASSAGE`` words.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formline.llm.linking import link_buckets
-from formline.llm.shingles import few_rows, mixed, set_key, shingle_set
+from formline.llm.shingles import few_rows, mixed, run_set, set_key, shingle_set, word_hashes
 from formline.llm.storage import small, stored
 
 WORDS = 5
@@ -26,6 +32,11 @@ BAND_VALUES = 5
 _SHIFT = np.uint64(11)
 # Word runs that are hashed at a time.
 BLOCK = 1 << 18
+# Words of the shortest passage that is found amid different text, and of its marks.
+PASSAGE = 50
+MARK = 25
+_BASE = 0x9E3779B97F4A7C15
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def band_hashes(sets: list[np.ndarray]) -> np.ndarray:
@@ -41,19 +52,82 @@ def band_hashes(sets: list[np.ndarray]) -> np.ndarray:
     return out.view(np.int64)
 
 
+def long_runs(hashes: np.ndarray, n: int) -> np.ndarray:
+    """A hash for each run of ``n`` hashed words, at a cost that does not depend on ``n``."""
+    if len(hashes) < n:
+        return np.empty(0, np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * np.cumprod(np.full(len(hashes), _BASE, np.uint64)), dtype=np.uint64)])
+    back = np.cumprod(np.full(len(hashes) - n + 1, pow(_BASE, -1, 1 << 64), np.uint64))
+    return mixed((sums[n:] - sums[:-n]) * back)
+
+
+def marks(hashes: np.ndarray) -> np.ndarray:
+    """The distinct marks of a paragraph: the least run of each stretch of ``PASSAGE`` words."""
+    if len(hashes) < PASSAGE:
+        return np.empty(0, np.int64)
+    return np.unique(np.lib.stride_tricks.sliding_window_view(long_runs(hashes, MARK), PASSAGE - MARK + 1).min(axis=1)).view(np.int64)
+
+
+def passages(texts: DataFrame, marked: DataFrame) -> DataFrame:
+    """Parts of paragraphs that are word for word in another one too.
+
+    ``marked`` has doc_id, paragraph and marks. A part is a stretch of runs that
+    all occur first in the same paragraph; it is kept if that is its own. Parts
+    taken from one kept part form a group with it. Parts of a paragraph may overlap.
+    """
+    each = marked.select("doc_id", "paragraph", F.explode_outer("marks").alias("mark")).where("mark is not null")
+    common = each.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1")
+    places = small(stored(each.join(common, "mark", "left_semi").groupBy("doc_id", "paragraph").agg(F.collect_list("mark").alias("marks"))
+                          .groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("paragraph", "marks")).alias("places")), "marks"))
+
+    def unfold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in few_rows(batches):
+            for doc, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
+                lines = text.split("\n")
+                starts = np.cumsum([0, *(len(x) + 1 for x in lines)])
+                for place in places:
+                    line = lines[place["paragraph"]]
+                    hashes = word_hashes(line)
+                    seen = np.cumsum([0, *np.isin(long_runs(hashes, MARK).view(np.int64), place["marks"])])
+                    at = np.flatnonzero(seen[PASSAGE - MARK + 1:] > seen[:-(PASSAGE - MARK + 1)])
+                    words = np.array([m.span() for m in _WORD.finditer(line)]) + starts[place["paragraph"]]
+                    yield pd.DataFrame({"doc_id": doc, "paragraph": place["paragraph"], "at": at, "run": long_runs(hashes, PASSAGE)[at].view(np.int64),
+                                        "start": words[at, 0], "end": words[at + PASSAGE - 1, 1]})
+
+    runs = stored(texts.join(places, F.col("doc_id") == F.col("id")).select("doc_id", "text", "places")
+                  .mapInPandas(unfold, "doc_id bigint, paragraph int, at int, run bigint, start bigint, end bigint"), "runs")
+    line = F.struct("doc_id", "paragraph")
+    first = (runs.groupBy("run").agg(F.min(F.struct("doc_id", "paragraph", "at")).alias("first"), F.min(line).alias("low"), F.max(line).alias("high"))
+             .where("low < high").select("run", "first", "low"))
+    stretch = Window.partitionBy("doc_id", "paragraph", "low").orderBy("at")
+    parts = stored(runs.join(first, "run").withColumn("stretch", F.col("at") - F.row_number().over(stretch))
+                   .groupBy("doc_id", "paragraph", "low", "stretch")
+                   .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("at").alias("at"), F.max("at").alias("last"),
+                        F.min_by("first.at", "at").alias("source")), "parts")
+    kept = parts.where(line == F.col("low")).select(F.col("low").alias("origin"), F.col("at").alias("from"), F.col("last").alias("to"))
+    grouped = stored(parts.join(kept, (F.col("low") == F.col("origin")) & F.col("source").between(F.col("from"), F.col("to")))
+                     .withColumn("group_id", F.xxhash64("origin", "from")), "grouped")
+    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return (grouped.join(sizes, "group_id").withColumns({"n_words": F.col("last") - F.col("at") + PASSAGE, "kept": line == F.col("low")})
+            .select("doc_id", "paragraph", "start", "end", "n_words", "group_id", "group_size", "kept"))
+
+
 def repeated_paragraphs(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """Every paragraph that is alike to one elsewhere, and whether it stays.
+    """Every paragraph or part of one that is repeated elsewhere, and whether it stays.
 
     ``docs`` has a unique doc_id and text; paragraphs are its lines. Returns
     doc_id, paragraph (from 0), start and end (in code points), n_words,
     group_id, group_size and kept, true for the first of the group by doc_id and
     paragraph. Null and empty texts and lines without words have no paragraphs;
-    paragraphs of fewer than ``words`` words are alike only if equal.
+    paragraphs of fewer than ``words`` words are alike only if equal. For
+    paragraphs that stay, or are alike to none, there is also a row for each
+    passage of at least ``PASSAGE`` words that is in another one of them too;
+    start, end and n_words are then those of the passage.
     """
-    schema = "doc_id bigint, paragraph int, start bigint, end bigint, n_words int, key bigint, buckets array<bigint>"
+    schema = "doc_id bigint, paragraph int, start bigint, end bigint, n_words int, key bigint, marks array<bigint>, buckets array<bigint>"
 
     def table(rows: list[tuple], sets: list[np.ndarray]) -> pd.DataFrame:
-        made = pd.DataFrame(rows, columns=["doc_id", "paragraph", "start", "end", "n_words", "key"])
+        made = pd.DataFrame(rows, columns=["doc_id", "paragraph", "start", "end", "n_words", "key", "marks"])
         return made.assign(buckets=list(band_hashes(sets)))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -62,10 +136,11 @@ def repeated_paragraphs(docs: DataFrame, words: int = WORDS, percent: int = PERC
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 start = 0
                 for number, line in enumerate((text or "").split("\n")):
-                    found = shingle_set(line, words)
+                    hashes = word_hashes(line)
+                    found = run_set(hashes, words)
                     if len(found):
                         sets.append(found)
-                        rows.append((doc, number, start, start + len(line), len(line.encode("utf-8", "surrogatepass").split()), set_key(found)))
+                        rows.append((doc, number, start, start + len(line), len(hashes), set_key(found), marks(hashes)))
                         size += len(found)
                     start += len(line) + 1
                 if size >= BLOCK:
@@ -92,7 +167,8 @@ def repeated_paragraphs(docs: DataFrame, words: int = WORDS, percent: int = PERC
                           lambda keys: lines(first.join(keys, "key")).mapInPandas(hashes, "key bigint, shingles binary"), percent)
     named = first.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
     group = Window.partitionBy("component")
-    named = (named.withColumns({"group_size": F.sum("n_copies").over(group), "first": F.min("at").over(group)})
-             .where("group_size > 1").select("key", F.col("component").alias("group_id"), "group_size", "first"))
-    return (found.join(named, "key").withColumn("kept", F.struct("doc_id", "paragraph") == F.col("first"))
-            .select("doc_id", "paragraph", "start", "end", "n_words", "group_id", "group_size", "kept"))
+    named = stored(named.withColumns({"group_size": F.sum("n_copies").over(group), "first": F.min("at").over(group)})
+                   .where("group_size > 1").select("key", F.col("component").alias("group_id"), "group_size", "first"), "named")
+    judged = found.join(named, "key", "left").withColumn("kept", F.coalesce(F.struct("doc_id", "paragraph") == F.col("first"), F.lit(True)))
+    whole = judged.where("group_id is not null").select("doc_id", "paragraph", "start", "end", "n_words", "group_id", "group_size", "kept")
+    return whole.union(passages(texts, judged.where("kept and size(marks) > 0").select("doc_id", "paragraph", "marks")))

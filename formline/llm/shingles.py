@@ -25,24 +25,31 @@ def few_rows(batches: Iterable[pd.DataFrame], rows: int = 256) -> Iterator[pd.Da
             yield batch.iloc[start:start + rows]
 
 
-def shingle_set(text: str | None, n: int) -> np.ndarray:
-    """The distinct runs of ``n`` words of a text, as sorted hashes.
+def word_hashes(text: str | None) -> np.ndarray:
+    """A hash for each word; words are separated by ASCII white space and compared with A to Z lower-cased."""
+    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def run_set(hashes: np.ndarray, n: int) -> np.ndarray:
+    """The distinct runs of ``n`` hashed words, as sorted hashes.
 
-    Words are separated by ASCII white space and compared with A to Z
-    lower-cased. A text of fewer words gives one run of all of them; without
-    words, or null, it gives none.
+    Fewer words give one run of all of them; no words give none.
     """
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    n = min(n, len(words))
-    runs = np.full(len(words) - n + 1, n, np.uint64)
+    if not len(hashes):
+        return hashes
+    n = min(n, len(hashes))
+    runs = np.full(len(hashes) - n + 1, n, np.uint64)
     for k in range(n):
-        runs = mixed(runs ^ hashes[k:len(words) - n + 1 + k])
+        runs = mixed(runs ^ hashes[k:len(hashes) - n + 1 + k])
     return np.unique(runs)
 
 
+def shingle_set(text: str | None, n: int) -> np.ndarray:
+    """The distinct runs of ``n`` words of a text, as sorted hashes; a null text gives none."""
+    return run_set(word_hashes(text), n)
+
+
 def set_key(shingles: np.ndarray) -> int:
     """A signed 64-bit number that stands for the whole set."""
     return int(np.frombuffer(xxhash.xxh64_digest(shingles.tobytes()), ">i8")[0])
