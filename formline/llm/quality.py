@@ -20,7 +20,7 @@ SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
 
 # The smallest spread that counts for each feature, so that a constant one does not make every difference large.
-SPREADS = {"word_length": 0.1, "symbol_share": 0.6, "repeated_lines": 0.5}
+SPREADS = {"word_length": 0.1, "symbol_share": 0.6, "repeated_lines": 0.05}
 FEATURES = tuple(SPREADS)
 GROUP = ("lang", "source")
 CLOSEST = 0.75
@@ -49,6 +49,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
                         F.regexp_count(text, F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"), lines.alias("lines"))
             .withColumns({"n_words": F.size("words").cast("bigint"),
                           "word_chars": F.length(F.array_join("words", "")).cast("bigint"),
+                          "n_lines": F.size("lines").cast("bigint"),
                           "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint"),
                           "hashes": hashed(F.col("words"))})
             .withColumn("runs", run_hashes(F.col("hashes"), WINDOW))
@@ -62,7 +63,7 @@ def vectors(counts: DataFrame) -> DataFrame:
     return counts.withColumns({
         "word_length": F.log((F.col("word_chars") + 250) / (F.col("n_words") + 50)),
         "symbol_share": F.log(1 + 1000 * F.col("n_symbols") / (F.col("word_chars") + 100)),
-        "repeated_lines": F.log(1.0 + F.col("n_dup_lines")),
+        "repeated_lines": F.col("n_dup_lines") / (F.col("n_lines") + 10),
         **{f"{g}_key": F.coalesce(g, F.lit("")) for g in GROUP}})
 
 

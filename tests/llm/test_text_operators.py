@@ -64,6 +64,19 @@ def test_text_counts_match_plain_python(docs):
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(again))
 
 
+def prose(first, lines):
+    """Lines of twelve words each, none of which is said twice."""
+    return [" ".join(f"word{k}" for k in range(first + 12 * i, first + 12 * i + 12)) for i in range(lines)]
+
+
+def test_quality_rules_judge_repeated_lines_by_their_share(spark):
+    texts = ["\n".join(prose(1000 * i, 20)) for i in range(40)]
+    long = "\n- - -\n".join("\n".join(prose(100_000 + 1000 * i, 20)) for i in range(30))
+    short = "\n".join(prose(200_000, 12) + ["read on"] * 12)
+    frame = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate([*texts, long, short])], "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality.judge(frame).collect() if not r.kept} == {41}
+
+
 def test_leaks_match_all_windows(spark, docs):
     items = [(1, " ".join(WORDS[10:25])), (2, "ONE two"), (3, None), (4, "..."), (5, "never seen")]
     wanted = {}
