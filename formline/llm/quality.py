@@ -20,22 +20,22 @@ SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
 
 # The smallest spread that counts for each feature, so that a constant one does not make every difference large.
-SPREADS = {"word_length": 0.1, "symbol_share": 0.6, "repeated_lines": 0.05}
+SPREADS = {"word_length": 0.1, "symbol_share": 0.6, "repeated_lines": 0.05, "echoed_words": 0.02}
 FEATURES = tuple(SPREADS)
 GROUP = ("lang", "source")
 CLOSEST = 0.75
 ROUNDS = 3
-# The covariance of the closest three quarters of normal vectors is too small by this factor in three dimensions.
-CORRECTION = 1.61
-# Squared distance that one in 100,000 normal vectors exceeds in three dimensions.
-LIMIT = 25.9
+# The covariance of the closest three quarters of normal vectors is too small by this factor in four dimensions.
+CORRECTION = 1.49
+# Squared distance that one in 100,000 normal vectors exceeds in four dimensions.
+LIMIT = 28.5
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
     """Word, symbol and repetition counts of every whole text; a null text counts as empty.
 
     ``n_repeat_words`` are the words inside runs of eight words that occur at
-    least twice in the text. ``docs`` has doc_id, text, lang and source; further
+    least twice in the text, ``n_echoes`` the words equal to the word before. ``docs`` has doc_id, text, lang and source; further
     columns are dropped.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -52,6 +52,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
                           "n_lines": F.size("lines").cast("bigint"),
                           "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint"),
                           "hashes": hashed(F.col("words"))})
+            .withColumn("n_echoes", F.size(F.filter("hashes", lambda h, i: h == F.get("hashes", i - 1))).cast("bigint"))
             .withColumn("runs", run_hashes(F.col("hashes"), WINDOW))
             .withColumn("sorted", F.when(F.size(F.array_distinct("runs")) < F.size("runs"), runs))
             .withColumn("n_repeat_words", F.when(F.col("sorted").isNull(), 0).otherwise(covered(repeated)).cast("bigint"))
@@ -64,20 +65,25 @@ def vectors(counts: DataFrame) -> DataFrame:
         "word_length": F.log((F.col("word_chars") + 250) / (F.col("n_words") + 50)),
         "symbol_share": F.log(1 + 1000 * F.col("n_symbols") / (F.col("word_chars") + 100)),
         "repeated_lines": F.col("n_dup_lines") / (F.col("n_lines") + 10),
+        "echoed_words": F.col("n_echoes") / (F.col("n_words") + 50),
         **{f"{g}_key": F.coalesce(g, F.lit("")) for g in GROUP}})
 
 
 def inverted(estimates: DataFrame) -> DataFrame:
     """Means and the inverse of the covariance matrix, by cofactors."""
-    a, b, c = FEATURES
-    v = lambda x, y: F.col(f"v_{min(x, y)}_{max(x, y)}")
-    cofactor = {}
-    for i, (x, y, z) in enumerate(((a, b, c), (b, c, a), (c, a, b))):
-        cofactor[x, x] = v(y, y) * v(z, z) - v(y, z) * v(y, z)
-        cofactor[x, y] = v(x, z) * v(y, z) - v(x, y) * v(z, z)
-    size = v(a, a) * cofactor[a, a] + v(a, b) * cofactor[a, b] + v(a, c) * cofactor[c, a]
-    return estimates.select(*[f"{g}_key" for g in GROUP], *[f"mean_{f}" for f in FEATURES],
-                            *[(value / size).alias(f"i_{min(x, y)}_{max(x, y)}") for (x, y), value in cofactor.items()])
+    def determinant(rows: tuple[str, ...], columns: tuple[str, ...]) -> Column:
+        if not rows:
+            return F.lit(1.0)
+        return sum((-1) ** k * F.col(f"v_{min(rows[0], c)}_{max(rows[0], c)}") * determinant(rows[1:], columns[:k] + columns[k + 1:])
+                   for k, c in enumerate(columns))
+
+    def cofactor(x: str, y: str) -> Column:
+        sign = (-1) ** (FEATURES.index(x) + FEATURES.index(y))
+        return sign * determinant(tuple(f for f in FEATURES if f != x), tuple(f for f in FEATURES if f != y))
+
+    whole = estimates.withColumn("size", determinant(FEATURES, FEATURES))
+    return whole.select(*[f"{g}_key" for g in GROUP], *[f"mean_{f}" for f in FEATURES],
+                        *[(cofactor(x, y) / F.col("size")).alias(f"i_{x}_{y}") for x in FEATURES for y in FEATURES if x <= y])
 
 
 def distance() -> Column:

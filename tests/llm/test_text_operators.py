@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from formline.llm import bpe, chat, decontamination, html_text, jaccard_join, paragraphs, pii, quality, sharding, warc
@@ -77,6 +78,22 @@ def test_quality_rules_judge_repeated_lines_by_their_share(spark):
     assert {r.doc_id for r in quality.judge(frame).collect() if not r.kept} == {41}
 
 
+def test_quality_rules_reject_texts_that_say_each_word_again_and_again(spark):
+    texts = ["\n".join(prose(1000 * i, 20)) for i in range(40)]
+    texts.append(" ".join(f"{w} " * 8 for w in prose(200_000, 2)[0].split()))
+    frame = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    assert {(r.doc_id, r.base_failed) for r in quality.judge(frame).collect() if not r.kept} == {(40, False)}
+
+
+def test_inverse_of_the_covariance_matrix(spark):
+    half = np.random.default_rng(1).normal(size=(4, 4))
+    matrix, names = half @ half.T + np.eye(4), quality.FEATURES
+    cells = {f"v_{x}_{y}": float(matrix[i, j]) for i, x in enumerate(names) for j, y in enumerate(names) if x <= y}
+    row = spark.createDataFrame([cells | {f"mean_{f}": 0.0 for f in names} | {f"{g}_key": "" for g in quality.GROUP}])
+    found = quality.inverted(row).first()
+    assert np.allclose([[found[f"i_{min(x, y)}_{max(x, y)}"] for y in names] for x in names], np.linalg.inv(matrix))
+
+
 def test_leaks_match_all_windows(spark, docs):
     items = [(1, " ".join(WORDS[10:25])), (2, "ONE two"), (3, None), (4, "..."), (5, "never seen")]
     wanted = {}
