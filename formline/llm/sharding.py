@@ -7,6 +7,7 @@ edits the table, so only the records of moved slots change their shard.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -83,6 +84,17 @@ def load_map(spark: SparkSession, folder: str, version: int | None = None) -> Da
     return versions.where(F.col("version") == version)
 
 
+def newest_map(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The newest stored map, or none if the folder is missing or empty."""
+    try:
+        newest = load_map(spark, folder)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return None if newest.isEmpty() else newest
+
+
 def place_records(records: DataFrame, slot_map: DataFrame, order: str) -> DataFrame:
     """Give each record its shard and its gapless place in the shard, from 0.
 
@@ -101,13 +113,14 @@ def place_records(records: DataFrame, slot_map: DataFrame, order: str) -> DataFr
 def shard_documents(docs: DataFrame, folder: str, shards: int = 16, slots: int = SLOTS) -> DataFrame:
     """Spread documents over shards of nearly equal bytes.
 
-    ``docs`` has ``doc_id`` and ``text``; further columns are ignored. The map
-    is stored in ``folder`` as its next version. Returns doc_id, size,
+    ``docs`` has ``doc_id`` and ``text``; further columns are ignored. A map
+    already in ``folder`` is rebalanced, so most documents keep their shard; the
+    new map is stored there as its next version. Returns doc_id, size,
     text_crc32 (0 for a null or empty text), virtual_slot, shard and place. An
     empty table gives no rows.
     """
     records = docs.select("doc_id", record_bytes(F.col("text")).alias("size"),
                           F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"),
                           slot_of(F.col("doc_id"), slots).alias("virtual_slot"))
-    save_map(assign_slots(slot_sizes(records, slots), shards), folder)
+    save_map(assign_slots(slot_sizes(records, slots), shards, newest_map(docs.sparkSession, folder)), folder)
     return place_records(records, load_map(docs.sparkSession, folder), "doc_id")

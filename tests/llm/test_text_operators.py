@@ -56,6 +56,16 @@ def test_rebalancing_moves_slots_to_the_new_shard_only_where_needed(spark, tmp_p
     assert sum(before[s] != after[s] for s in after) <= 17
 
 
+def test_sharding_again_rebalances_the_stored_map(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("id as doc_id", "repeat('x', cast(id % 50 as int)) as text")
+    before = {r.doc_id: r.shard for r in sharding.shard_documents(rows, f"{tmp_path}/map", shards=4).collect()}
+    more = rows.union(spark.range(3000, 3300).selectExpr("id", "repeat('y', 40)"))
+    after = sharding.shard_documents(more, f"{tmp_path}/map", shards=4).collect()
+    assert sorted(r.doc_id for r in after) == list(range(3300))
+    assert sum(before.get(r.doc_id, r.shard) != r.shard for r in after) < 600
+    assert {r.version for r in sharding.load_map(spark, f"{tmp_path}/map").collect()} == {2}
+
+
 def test_text_counts_match_plain_python(docs):
     for r in quality.text_counts(docs).collect():
         text = TEXTS[r.doc_id] or ""
