@@ -14,28 +14,54 @@ from formline.llm.queries import rank_file, table
 from formline.llm.storage import stored
 
 
+def identified(docs: DataFrame) -> DataFrame:
+    """The documents with an id in every row; ``given_id`` holds the one they came with.
+
+    A missing id is made from the row's content and lies above all usual ids.
+    """
+    made = F.xxhash64("text", "lang", "source").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    return docs.withColumns({"given_id": F.col("doc_id"), "doc_id": F.coalesce("doc_id", made)})
+
+
+def as_given(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns that the documents had before ``identified``."""
+    return docs.select(*[F.col("given_id").alias(c) if c == "doc_id" else F.col(c) for c in columns])
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """One row for each id and text; only rows that are repeated are shuffled with their text."""
+    content = F.xxhash64("text")
+    repeated = stored(docs.groupBy(F.col("doc_id").alias("again_id"), content.alias("content")).count().where("count > 1"), "repeated")
+    again = (F.col("doc_id") == F.col("again_id")) & (content == F.col("content"))
+    return docs.join(repeated, again, "left_anti").union(docs.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    kept = quality.judge(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    rows = identified(docs)
+    kept = quality.judge(rows).where("kept").select(F.col("doc_id").alias("kept_id"))
+    return as_given(rows.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi"), docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by five-word runs at a similarity of 0.8."""
-    groups = jaccard_join.join_similar(docs, words=5, percent=80)
+    """Keep the first document of each group linked by five-word runs at a similarity of 0.8, and one row of repeated ones."""
+    rows = identified(docs)
+    groups = jaccard_join.join_similar(rows, words=5, percent=80)
     others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(others, docs["doc_id"] == others["copy_id"], "left_anti")
+    return as_given(without_repeats(rows).join(others, F.col("doc_id") == F.col("copy_id"), "left_anti"), docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a window of benchmark words."""
-    leaks = decontamination.find_leaks(docs, table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("leak_id"))
-    return docs.join(leaks, docs["doc_id"] == leaks["leak_id"], "left_anti")
+    rows = identified(docs)
+    leaks = decontamination.find_leaks(rows, table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("leak_id"))
+    return as_given(rows.join(leaks, F.col("doc_id") == F.col("leak_id"), "left_anti"), docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind and count the characters anew."""
-    return pii.redact(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    masked = pii.redact(identified(docs)).withColumn("n_chars", F.length("text").cast("bigint"))
+    return as_given(masked, docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
