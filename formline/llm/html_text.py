@@ -21,11 +21,17 @@ from pyspark.sql import DataFrame
 HIDDEN = {"script", "style", "noscript", "template", "head", "title", "iframe", "object", "svg", "textarea", "select"}
 # Elements that frame an article.
 FRAMES = {"nav", "footer", "aside", "form", "menu", "button", "dialog"}
-# Words in a class, id or role that mark page furniture.
+# Words that name page furniture in a class, id or role.
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|"
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|"
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|share|"
-    r"sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget", re.I)
+# Words that only say where or what part such furniture is; with others, as in ``has-sidebar``, a name means something else.
+PLACES = re.compile(
+    r"[0-9]*|area|articles?|bar|block|bottom|box|buttons?|container|form|global|group|header|inner|items?|left|links?|lists?|main|mobile|"
+    r"page|panel|posts?|primary|right|secondary|section|site|slot|thread|top|unit|wrap|wrapper", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+SENTENCE = re.compile(r"^[^©]*[.!?…。！？][\"'”’»)]*$")
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
           "time", "tt", "u", "var", "wbr"}
@@ -36,6 +42,16 @@ UNCLOSED = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 WINDOW = 3
 
 
+def names_furniture(about: str) -> bool:
+    """Whether one of the names, taken whole, is that of page furniture."""
+    for name in about.split():
+        parts = re.split("[_-]+", name)
+        found = [bool(FURNITURE.fullmatch(p)) for p in parts]
+        if any(found) and all(f or PLACES.fullmatch(p) for f, p in zip(found, parts)):
+            return True
+    return False
+
+
 class LineReader(HTMLParser):
     """Cuts a page into lines of text with the weight of each."""
 
@@ -43,6 +59,9 @@ class LineReader(HTMLParser):
         super().__init__(convert_charrefs=False)
         self.open: list[tuple[str, bool]] = []
         self.lines: list[tuple[str, int]] = []
+        # Lines outside furniture, with whether each is a heading; they count on pages without an article or main element.
+        self.plain: list[tuple[str, int, bool]] = []
+        self.article = False
         self.text: list[str] = []
         self.linked = 0
 
@@ -56,6 +75,8 @@ class LineReader(HTMLParser):
         line = " ".join("".join(self.text).split())
         if line and not (self.framed() and self.inside("article", "main")):
             self.lines.append((line, 0 if self.framed() else max(len(line) - self.linked, 0)))
+            if not self.framed():
+                self.plain.append((*self.lines[-1], self.inside(*HEADINGS)))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -69,8 +90,9 @@ class LineReader(HTMLParser):
             self.open.pop()
         about = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         frame = (tag in HIDDEN or tag in FRAMES or tag == "header" and not self.inside("article", "main")
-                 or tag not in ("html", "body", "article", "main") and bool(FURNITURE.search(about)))
+                 or tag not in ("html", "body", "article", "main") and names_furniture(about))
         self.open.append((tag, self.framed() or frame))
+        self.article |= tag in ("article", "main") and not self.framed()
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -91,26 +113,42 @@ class LineReader(HTMLParser):
         self.text.append(unescape(f"&#{name};"))
 
 
+def with_linked(lines: list[tuple[str, int, bool]], window: int) -> list[tuple[str, int]]:
+    """The lines with a weight for those that are wholly links but stand between text, or are headings of text."""
+    out = []
+    for i, (line, weight, heading) in enumerate(lines):
+        before = heading or any(w for _, w, _ in lines[max(0, i - window):i])
+        after = any(w for _, w, _ in lines[i + 1:i + window + 1])
+        out.append((line, weight or (len(line) if before and after else 0)))
+    return out
+
+
 def main_text(html: str | None, window: int = WINDOW) -> str:
     """The blocks between surge and dive, joined by blank lines; empty where no line has weight.
 
-    Of several stretches the heaviest counts, the first of equals. Lines without
-    weight inside the stretch are page furniture or lists of links and are left out.
+    Of several stretches the heaviest counts, the first of equals. A page without
+    an article or main element may have a long list of links amid its text, so
+    there every other stretch with a whole sentence counts too. Lines without
+    weight inside a stretch are page furniture or lists of links and are left out.
     """
     reader = LineReader()
     reader.feed(html or "")
     reader.close()
     reader.end_line()
-    weights = [w for _, w in reader.lines]
+    lines = reader.lines if reader.article else with_linked(reader.plain, window)
+    weights = [w for _, w in lines]
     sums = [sum(weights[max(0, i - window):i + window + 1]) for i in range(len(weights))]
-    best, start = (0, 0, 0), None
+    stretches, start = [], None
     for i, s in enumerate([*sums, 0]):
         if s and start is None:
             start = i
         elif not s and start is not None:
-            best = max(best, (sum(weights[start:i]), -start, i))
+            stretches.append((sum(weights[start:i]), -start, i))
             start = None
-    return "\n\n".join(line for line, w in reader.lines[-best[1]:best[2]] if w)
+    best = max(stretches, default=None)
+    texts = [[line for line, w in lines[-x[1]:x[2]] if w] for x in stretches
+             if x == best or not reader.article and any(w and SENTENCE.match(line) for line, w in lines[-x[1]:x[2]])]
+    return "\n\n".join(line for text in texts for line in text)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -208,3 +208,16 @@ def test_main_text_keeps_linked_paragraphs_and_both_sides_of_an_advert():
     page = (f"<nav><a href='/'>Home</a></nav><article><h1><a href='/1'>A title</a></h1><p>First part of it.</p>{advert}"
             "<p><a href='/2'>A linked paragraph.</a></p><p>Last part.</p></article><footer>Imprint</footer>")
     assert html_text.main_text(page) == "A title\n\nFirst part of it.\n\nA linked paragraph.\n\nLast part."
+
+
+def test_main_text_of_a_page_whose_wrapper_only_mentions_a_sidebar():
+    page = "<div class='content has-sidebar'><article><p>All of it.</p></article><div class='left-sidebar'><p>Other news.</p></div></div>"
+    assert html_text.main_text(page) == "All of it."
+
+
+@pytest.mark.parametrize("between", ["<div class='ad'>" + "<p>Buy it.</p>" * 9 + "</div>", "<ul>" + "<li><a href='/'>Link</a></li>" * 9 + "</ul>"])
+def test_main_text_without_an_article_element_is_whole(between):
+    links = "<ul>" + "<li><a href='/'>Page</a></li>" * 9 + "</ul>"
+    page = (f"{links}<div><h1><a href='/1'>A title</a></h1><p>The first part.</p><p><a href='/2'>A linked paragraph.</a></p><p>More.</p>{between}"
+            f"<p>The last part.</p></div>{links}<p>&copy; Example</p>")
+    assert html_text.main_text(page) == "A title\n\nThe first part.\n\nA linked paragraph.\n\nMore.\n\nThe last part."
