@@ -5,6 +5,9 @@ and signs before a seed are a lexical pattern, the kind of characters it is made
 of another. Patterns and identifiers form a graph: a pattern is trusted as far
 as the identifiers in it are, and an identifier as far as its best pattern.
 After a few rounds trusted patterns bring in identifiers that no seed matches.
+
+Numbers of digits alone have no telling form, so only their label counts: one that
+mostly stands before phone numbers, cards or secrets makes the number one of those.
 """
 
 from __future__ import annotations
@@ -27,6 +30,11 @@ KINDS = ("email", "ip", "card", "phone", "secret")
 IDENTIFIER = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{8,}+"
 # Access-key ids of a known prefix, and digests or tokens of 32 and more hexadecimal digits.
 SEED = r"^(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,})$"
+# Groups of digits with spaces, dots, brackets and hyphens between them, and the fewest and most digits for each kind.
+# Longer card numbers are found by their check digit or are none.
+NUMBER = r"(?<![A-Za-z0-9_+/.-])\(?[0-9](?:[\x20().-]{0,3}[0-9]){6,24}+(?![A-Za-z0-9_/])"
+NUMBERS = {"phone": (7, 15), "card": (7, 12), "secret": (7, 19)}
+DATE = r"^(?:[0-9]{4}([.-])[0-9]{2}\1[0-9]{2}|[0-9]{2}([.-])[0-9]{2}\2[0-9]{4})$"
 # A label with its sign, as in ``name = "``, or else the word before.
 LABEL = r"([^\s=:\"']{1,40}\s?[=:]\s?[\"']?|[^\s]{1,40}\s)$"
 ROUNDS = 3
@@ -82,21 +90,39 @@ def base_spans(text: Column) -> Column:
 
 
 def trusted_patterns(uses: DataFrame) -> DataFrame:
-    """Patterns whose identifiers are trusted; ``uses`` has value and patterns.
+    """Patterns whose identifiers are trusted; ``uses`` has value, seed and patterns.
 
     A pattern's trust is the mean over its different identifiers, with one
     untrusted identifier added so that rare patterns need more evidence.
     """
-    edges = stored(uses.select("value", F.explode_outer("patterns").alias("pattern")).distinct(), "edges")
-    trust = edges.select("value", F.col("value").rlike(SEED).cast("double").alias("trust")).distinct()
+    edges = stored(uses.select("value", "seed", F.explode_outer("patterns").alias("pattern")).distinct(), "edges")
+    trust = edges.select("value", F.col("seed").cast("double").alias("trust")).distinct()
     for _ in range(ROUNDS):
         scored = (edges.join(trust, "value").groupBy("pattern")
                   .agg((F.sum("trust") / (F.count("*") + 1)).alias("pattern_trust")))
-        best = edges.join(scored, "pattern").groupBy("value").agg(F.max("pattern_trust").alias("best"))
-        trust = best.select("value", F.when(F.col("value").rlike(SEED), 1.0).otherwise(F.col("best")).alias("trust"))
+        best = edges.join(scored, "pattern").groupBy("value", "seed").agg(F.max("pattern_trust").alias("best"))
+        trust = best.select("value", F.when(F.col("seed"), 1.0).otherwise(F.col("best")).alias("trust"))
     return scored.where(F.col("pattern_trust") >= TRUST).select("pattern")
 
 
+def numbers_by_kind(found: DataFrame, label: Column) -> DataFrame:
+    """Each number once for every kind it may be, with known identifiers of all these kinds as seeds.
+
+    ``found`` has doc_id, base, other and numbers. Values and patterns name the
+    kind, so each kind is scored by itself.
+    """
+    free = F.filter("numbers", lambda x: ~x["value"].rlike(DATE) & ~F.exists(
+        F.concat("base", F.coalesce("other", F.slice("base", 1, 0))), lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
+    known = F.concat(F.filter("base", lambda x: x["kind"].isin(*NUMBERS)), F.filter("other", lambda x: x["value"].rlike(SEED)))
+    n = F.length(digits(F.col("x.value")))
+    kinds = F.when(F.col("x.kind") == "number", F.array_compact(F.array(*[F.when(n.between(*size), F.lit(k)) for k, size in NUMBERS.items()]))).otherwise(
+        F.array(*map(F.lit, NUMBERS)))
+    return (found.where("numbers is not null").select("doc_id", F.explode_outer(F.concat(free, known)).alias("x")).where("x is not null")
+            .select("doc_id", "x", F.explode_outer(kinds).alias("kind")).where("kind is not null")
+            .select("doc_id", "kind", "x.start", "x.end", F.concat_ws(" ", "kind", "x.value").alias("value"), (F.col("x.kind") == F.col("kind")).alias("seed"),
+                    (F.col("x.kind") == "number").alias("open"), F.array(F.concat(F.lit("number "), "kind", F.lit(" before "), label)).alias("patterns")))
+
+
 def find_spans(docs: DataFrame) -> DataFrame:
     """Personal data in every whole text: doc_id, base and spans (arrays of kind, start, end).
 
@@ -106,18 +132,20 @@ def find_spans(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     other = F.when(text.rlike("[0-9]"), spans_of(text, IDENTIFIER, "secret"))
-    found = stored(docs.select("doc_id", base_spans(text).alias("base"), other.alias("other")), "spans")
+    numbers = F.when(text.rlike("[0-9]"), spans_of(text, NUMBER, "number"))
+    found = stored(docs.select("doc_id", base_spans(text).alias("base"), other.alias("other"), numbers.alias("numbers")), "spans")
     apart = F.filter("other", lambda x: ~F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
     label = F.lower(F.regexp_replace(F.regexp_extract("x.before", LABEL, 1), "[0-9]", "0"))
     form = (F.when(F.col("x.value").rlike("^[0-9a-f]+$"), "hexadecimal").when(F.col("x.value").rlike("^[0-9A-Z]+$"), "capitals")
             .otherwise("mixed"))
     patterns = F.array(F.concat(F.lit("before "), label), F.concat(F.lit("form "), form))
     uses = stored(found.select("doc_id", F.explode_outer(apart).alias("x")).where("x is not null")
-                  .select("doc_id", "x.kind", "x.start", "x.end", "x.value", patterns.alias("patterns")), "uses")
+                  .select("doc_id", "x.kind", "x.start", "x.end", "x.value", F.col("x.value").rlike(SEED).alias("seed"), F.lit(True).alias("open"),
+                          patterns.alias("patterns")).union(numbers_by_kind(found, label)), "uses")
     trusted = trusted_patterns(uses)
-    accepted = (uses.select("doc_id", "kind", "start", "end", "value", F.explode_outer("patterns").alias("pattern"))
+    accepted = (uses.where("open").select("doc_id", "kind", "start", "end", "seed", F.explode_outer("patterns").alias("pattern"))
                 .join(trusted.withColumn("trusted", F.lit(True)), "pattern", "left")
-                .where(F.col("trusted") | F.col("value").rlike(SEED))
+                .where(F.col("trusted") | F.col("seed"))
                 .groupBy(F.col("doc_id").alias("id")).agg(F.array_sort(F.collect_set(F.struct("kind", "start", "end"))).alias("more")))
     plain = F.transform("base", lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
     return (found.select("doc_id", plain.alias("base")).join(accepted, F.col("doc_id").eqNullSafe(F.col("id")), "left")

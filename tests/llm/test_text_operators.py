@@ -161,6 +161,15 @@ def test_personal_data_is_found_and_masked(docs):
     assert masked[11].startswith("é😀 [EMAIL]\tthe end") and masked[6] is None and masked[0] == BASE
 
 
+def test_numbers_are_found_by_the_labels_of_known_ones(spark):
+    # Made-up numbers that belong to nobody.
+    texts = [f"Phone: +1 319 555 51{k}" for k in range(10, 20)] + [f"account 4111 1111 1111 1111, account 5500 0000 0000 0004, account 3400 0000 0000 009, {k}" for k in range(3)]
+    texts += ["Phone: (319) 555-5199 or so", "account 1234567890", "order 1234567890 of 2026-01-02", "Phone: 2026-01-02"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in pii.redact(frame).collect()}
+    assert [masked[k] for k in range(13, 17)] == ["Phone: [PHONE] or so", "account [CARD]", texts[15], texts[16]]
+
+
 @pytest.mark.parametrize("chunk, overlap", [(1 << 20, 1 << 12), (50, 20)])
 def test_tokens_equal_those_of_whole_texts(docs, ranks, chunk, overlap, monkeypatch):
     monkeypatch.setattr(bpe.cut_long_texts, "__defaults__", (chunk, overlap))
