@@ -35,8 +35,8 @@ def write_archive(pages: DataFrame, folder: str) -> None:
     others revisit it.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("address"))
-    described = rows.select("page_id", "url", "address", F.octet_length("payload").cast("bigint").alias("length"),
+    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("address"), F.col("html").isNull().alias("missing"))
+    described = rows.select("page_id", "url", "address", "missing", F.octet_length("payload").cast("bigint").alias("length"),
                             base32_sha1(F.col("payload")).alias("digest"))
     holders = rows.groupBy("address").agg(F.max("page_id").alias("holder"))
     # One small row per distinct payload decides; the bytes stay where they are read.
@@ -54,10 +54,23 @@ def write_archive(pages: DataFrame, folder: str) -> None:
         "Content-Type": F.lit("text/html; charset=utf-8"),
         "Content-Length": F.when(revisit, F.lit(0)).otherwise(F.col("length")),
     })
-    (described.join(holders, "address").select("page_id", "address", F.col("holder"), head.alias("header"))
+    (described.join(holders, "address").select("page_id", "address", "missing", F.col("holder"), head.alias("header"))
      .write.option("compression", "zstd").parquet(f"{folder}/headers"))
 
 
+def checked_payload() -> Column:
+    """The payload; one whose digest does not match its address fails the job."""
+    return F.when(F.sha2("payload", 256) == F.col("address"), F.col("payload")).otherwise(
+        F.raise_error(F.concat(F.lit("damaged payload "), "address")))
+
+
+def original_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The page_id and html of every archived page, copies included, as they were before archiving."""
+    headers = spark.read.parquet(f"{folder}/headers").select("page_id", "address", "missing")
+    return (headers.join(spark.read.parquet(f"{folder}/payloads"), "address")
+            .select("page_id", F.when(~F.col("missing"), checked_payload().cast("string")).alias("html")))
+
+
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The archived records: page_id, record (the bytes of a WARC record), and the payload it stands for.
 
@@ -67,9 +80,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """
     headers = spark.read.parquet(f"{folder}/headers")
     payloads = spark.read.parquet(f"{folder}/payloads")
-    checked = F.when(F.sha2("payload", 256) == F.col("address"), F.col("payload")).otherwise(
-        F.raise_error(F.concat(F.lit("damaged payload "), "address")))
-    own = headers.where("page_id = holder").join(payloads, "address").select("page_id", "holder", "header", checked.alias("payload"))
+    own = headers.where("page_id = holder").join(payloads, "address").select("page_id", "holder", "header", checked_payload().alias("payload"))
     others = headers.where("page_id <> holder").select("page_id", "holder", "header", F.lit(None).cast("binary").alias("payload"))
     end = F.lit(END + END).cast("binary")
     body = F.coalesce("payload", F.lit(b""))

@@ -189,6 +189,7 @@ def test_archive_returns_every_record(spark, tmp_path):
         ("revisit", 2), ("response", None), ("revisit", 4), ("response", None)]
     assert got[1].payload_digest == base64.b32encode(hashlib.sha1("<p>é</p>".encode()).digest()).decode()
     assert spark.read.parquet(f"{tmp_path}/a/payloads").count() == 2
+    assert {r.page_id: r.html for r in warc.original_pages(spark, f"{tmp_path}/a").collect()} == {k: html for k, _, html in pages}
 
 
 def test_main_text_leaves_out_page_furniture():
