@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formline.llm import bpe, decontamination, html_text, jaccard_join, paragraphs, pii, quality, sharding, warc
+from formline.llm import bpe, decontamination, html_text, jaccard_join, mixing, paragraphs, pii, quality, sharding, warc
 from formline.llm.storage import new_folder
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -74,3 +74,9 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text counts of every document and whether it is kept."""
     return quality.judge(table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix takes in which the sources weigh 1, 2, 3 and so on in turn."""
+    plan = mixing.mix_plan(table(spark, data_dir, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
