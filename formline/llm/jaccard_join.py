@@ -82,28 +82,27 @@ def join_similar(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFram
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in few_rows(batches):
             sets = [shingle_set(t, words) for t in batch["text"]]
-            yield pd.DataFrame({"key": [set_key(x) for x in sets],
-                                "signatures": [signatures(x, percent) if len(x) else x.view(np.int64) for x in sets]})
+            yield pd.DataFrame({"key": batch["doc_id"], "signatures": [signatures(x, percent) if len(x) else x.view(np.int64) for x in sets]})
 
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in few_rows(batches):
-            yield pd.DataFrame({"key": batch["key"], "shingles": [shingle_set(t, words).tobytes() for t in batch["text"]]})
+            yield pd.DataFrame({"key": batch["doc_id"], "shingles": [shingle_set(t, words).tobytes() for t in batch["text"]]})
 
     texts = docs.select("doc_id", "text")
     described = stored(texts.mapInPandas(describe, "doc_id bigint, n_shingles bigint, key bigint"), "described")
-    sets = stored(described.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id")), "first")
+    repeated = described.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    # Of equal sets only the first is signed and compared; its doc_id stands for all of them.
+    copies = stored(described.where("n_shingles > 0").join(repeated, "key").where("doc_id <> first_id")
+                    .select(F.col("doc_id").alias("copy_id"), "first_id").distinct(), "copies")
 
     def load(keys: DataFrame) -> DataFrame:
-        wanted = small(stored(sets.join(keys, "key"), "wanted"))
-        return (texts.join(wanted, texts["doc_id"] == wanted["first_id"]).select("key", "text")
-                .mapInPandas(hashes, "key bigint, shingles binary"))
+        return texts.join(small(stored(keys, "wanted")), F.col("doc_id") == F.col("key"), "left_semi").mapInPandas(hashes, "key bigint, shingles binary")
 
     # Signatures outweigh the texts; made in a pass of their own they are shuffled but never stored.
-    signed = texts.mapInPandas(sign, "key bigint, signatures array<bigint>")
+    signed = (texts.join(small(copies.select("copy_id")), F.col("doc_id") == F.col("copy_id"), "left_anti")
+              .mapInPandas(sign, "key bigint, signatures array<bigint>"))
     groups = link_buckets(signed.select(F.explode_outer("signatures").alias("bucket"), "key").where("bucket is not null"),
                           load, percent)
-    named = sets.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = named.join(smallest, "component").select(F.col("key").alias("set_key"), "component_id")
-    return (described.join(ids, (F.col("key") == F.col("set_key")) & (F.col("n_shingles") > 0), "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    firsts = described.join(copies, F.col("doc_id") == F.col("copy_id"), "left").select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id"))
+    return (firsts.join(groups, F.col("first_id") == groups["key"], "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id")))
