@@ -86,7 +86,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataF
              .select("doc_id", word_hashes(F.col("text")).alias("hashes"))
              .select("doc_id", F.explode_outer(runs).alias("x"))
              .select("doc_id", "x.length", F.posexplode_outer("x.runs").alias("start", "hash"))
-             .join(small(windows), ["length", "hash"]))
+             .join(small(windows, F.size("items")), ["length", "hash"]))
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
     return found.groupBy("doc_id").agg(
         covered(F.collect_set(span)).alias("n_hit"),

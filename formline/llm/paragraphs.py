@@ -1,14 +1,14 @@
 """Near-duplicate paragraphs and repeated passages across documents.
 
-Every paragraph is a set of five-word runs. MinHash values, taken in bands, put
+Every long paragraph is a set of five-word runs. MinHash values, taken in bands, put
 similar paragraphs into a common bucket; with 16 bands of 5 values a pair of
 similarity 0.8 is missed about twice in a thousand. Pairs that collide are
-checked exactly. Of each group of linked paragraphs the first stays.
+checked exactly, and linked paragraphs form a group.
 
-Paragraphs that stay may still share a passage amid different text. Their words
-decide at which places a short run of words is taken as a mark, so equal passages
-have equal marks wherever they stand. Around marks found in several paragraphs all
-long runs are compared, which finds every common run of ``PASSAGE`` words.
+Documents may also share a passage amid different text or wrapped over other lines.
+Words alone decide at which places a short run of words is taken as a mark, so equal
+passages have equal marks wherever they stand. Around marks found in several documents
+all long runs are compared, which finds every common run of ``PASSAGE`` words.
 """
 
 from __future__ import annotations
@@ -32,9 +32,12 @@ BAND_VALUES = 5
 _SHIFT = np.uint64(11)
 # Word runs that are hashed at a time.
 BLOCK = 1 << 18
-# Words of the shortest passage that is found amid different text, and of its marks.
+# Rows that are made at a time.
+BLOCK_ROWS = 1 << 12
+# Words of the shortest paragraph or passage that counts as repeated; shorter ones are common phrases and notices.
 PASSAGE = 50
-MARK = 25
+# A key of more rows than this is joined without moving its rows.
+HOT_ROWS = 1000
 _BASE = 0x9E3779B97F4A7C15
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -61,114 +64,135 @@ def long_runs(hashes: np.ndarray, n: int) -> np.ndarray:
     return mixed((sums[n:] - sums[:-n]) * back)
 
 
-def marks(hashes: np.ndarray) -> np.ndarray:
-    """The distinct marks of a paragraph: the least run of each stretch of ``PASSAGE`` words."""
-    if len(hashes) < PASSAGE:
+def marks(hashes: np.ndarray, passage: int) -> np.ndarray:
+    """The distinct marks of a text: of each stretch of ``passage`` words the least run of half that length."""
+    if len(hashes) < passage:
         return np.empty(0, np.int64)
-    return np.unique(np.lib.stride_tricks.sliding_window_view(long_runs(hashes, MARK), PASSAGE - MARK + 1).min(axis=1)).view(np.int64)
+    runs = long_runs(hashes, passage // 2)
+    return np.unique(np.lib.stride_tricks.sliding_window_view(runs, passage - passage // 2 + 1).min(axis=1)).view(np.int64)
 
 
-def passages(texts: DataFrame, marked: DataFrame) -> DataFrame:
-    """Parts of paragraphs that are word for word in another one too.
+def join_runs(runs: DataFrame, first: DataFrame) -> DataFrame:
+    """Each run with its first place; ``first`` has run, n and first. Runs of very many rows stay in their tasks."""
+    hot = small(stored(first.where(F.col("n") > HOT_ROWS).drop("n"), "hot-runs"))
+    return runs.join(hot, "run").union(runs.join(hot, "run", "left_anti").join(first.where(F.col("n") <= HOT_ROWS).drop("n"), "run"))
 
-    ``marked`` has doc_id, paragraph and marks. A part is a stretch of runs that
-    all occur first in the same paragraph; it is kept if that is its own. Parts
-    taken from one kept part form a group with it. Parts of a paragraph may overlap.
+
+def passages(texts: DataFrame, marked: DataFrame, passage: int) -> DataFrame:
+    """The parts of texts that are word for word in another document too.
+
+    ``marked`` has doc_id and marks. A part is a stretch of runs that all occur first in the
+    same document; parts of a text that have different first documents may overlap.
     """
-    each = marked.select("doc_id", "paragraph", F.explode_outer("marks").alias("mark")).where("mark is not null")
-    common = each.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1")
-    places = small(stored(each.join(common, "mark", "left_semi").groupBy("doc_id", "paragraph").agg(F.collect_list("mark").alias("marks"))
-                          .groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("paragraph", "marks")).alias("places")), "marks"))
+    each = marked.select("doc_id", F.explode_outer("marks").alias("mark")).where("mark is not null")
+    common = stored(each.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark"), "marks")
+    places = stored(each.join(small(common), "mark", "left_semi").groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("mark").alias("marks")), "places")
+    ahead = passage - passage // 2 + 1
 
     def unfold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in few_rows(batches):
-            for doc, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
-                lines = text.split("\n")
-                starts = np.cumsum([0, *(len(x) + 1 for x in lines)])
-                for place in places:
-                    line = lines[place["paragraph"]]
-                    hashes = word_hashes(line)
-                    seen = np.cumsum([0, *np.isin(long_runs(hashes, MARK).view(np.int64), place["marks"])])
-                    at = np.flatnonzero(seen[PASSAGE - MARK + 1:] > seen[:-(PASSAGE - MARK + 1)])
-                    words = np.array([m.span() for m in _WORD.finditer(line)]) + starts[place["paragraph"]]
-                    yield pd.DataFrame({"doc_id": doc, "paragraph": place["paragraph"], "at": at, "run": long_runs(hashes, PASSAGE)[at].view(np.int64),
-                                        "start": words[at, 0], "end": words[at + PASSAGE - 1, 1]})
-
-    runs = stored(texts.join(places, F.col("doc_id") == F.col("id")).select("doc_id", "text", "places")
-                  .mapInPandas(unfold, "doc_id bigint, paragraph int, at int, run bigint, start bigint, end bigint"), "runs")
-    line = F.struct("doc_id", "paragraph")
-    first = (runs.groupBy("run").agg(F.min(F.struct("doc_id", "paragraph", "at")).alias("first"), F.min(line).alias("low"), F.max(line).alias("high"))
-             .where("low < high").select("run", "first", "low"))
-    stretch = Window.partitionBy("doc_id", "paragraph", "low").orderBy("at")
-    parts = stored(runs.join(first, "run").withColumn("stretch", F.col("at") - F.row_number().over(stretch))
-                   .groupBy("doc_id", "paragraph", "low", "stretch")
-                   .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("at").alias("at"), F.max("at").alias("last"),
-                        F.min_by("first.at", "at").alias("source")), "parts")
-    kept = parts.where(line == F.col("low")).select(F.col("low").alias("origin"), F.col("at").alias("from"), F.col("last").alias("to"))
-    grouped = stored(parts.join(kept, (F.col("low") == F.col("origin")) & F.col("source").between(F.col("from"), F.col("to")))
-                     .withColumn("group_id", F.xxhash64("origin", "from")), "grouped")
-    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return (grouped.join(sizes, "group_id").withColumns({"n_words": F.col("last") - F.col("at") + PASSAGE, "kept": line == F.col("low")})
-            .select("doc_id", "paragraph", "start", "end", "n_words", "group_id", "group_size", "kept"))
-
-
-def repeated_paragraphs(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """Every paragraph or part of one that is repeated elsewhere, and whether it stays.
-
-    ``docs`` has a unique doc_id and text; paragraphs are its lines. Returns
-    doc_id, paragraph (from 0), start and end (in code points), n_words,
-    group_id, group_size and kept, true for the first of the group by doc_id and
-    paragraph. Null and empty texts and lines without words have no paragraphs;
-    paragraphs of fewer than ``words`` words are alike only if equal. For
-    paragraphs that stay, or are alike to none, there is also a row for each
-    passage of at least ``PASSAGE`` words that is in another one of them too;
-    start, end and n_words are then those of the passage.
+            parts = [pd.DataFrame({"doc_id": [], "at": [], "run": [], "start": [], "end": []}, dtype=np.int64)]
+            for doc, text, known in zip(batch["doc_id"], batch["text"], batch["marks"]):
+                hashes = word_hashes(text)
+                seen = np.cumsum([0, *np.isin(long_runs(hashes, passage // 2).view(np.int64), known)])
+                at = np.flatnonzero(seen[ahead:] > seen[:-ahead])
+                words = np.array([m.span() for m in _WORD.finditer(text)])
+                parts.append(pd.DataFrame({"doc_id": doc, "at": at, "run": long_runs(hashes, passage)[at].view(np.int64),
+                                           "start": words[at, 0], "end": words[at + passage - 1, 1]}))
+            yield pd.concat(parts)
+
+    runs = stored(texts.join(small(places, F.size("marks")), F.col("doc_id") == F.col("id")).select("doc_id", "text", "marks")
+                  .mapInPandas(unfold, "doc_id bigint, at bigint, run bigint, start bigint, end bigint"), "runs")
+    first = stored(runs.groupBy("run").agg(F.min(F.struct("doc_id", "at", "start")).alias("first"), F.max("doc_id").alias("last_id"), F.count("*").alias("n"))
+                   .where("first.doc_id < last_id").select("run", "n", "first"), "first-runs")
+    stretch = Window.partitionBy("doc_id", "first.doc_id").orderBy("at")
+    return (join_runs(runs, first).withColumn("stretch", F.col("at") - F.row_number().over(stretch))
+            .groupBy("doc_id", F.col("first.doc_id").alias("first_id"), "stretch")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), (F.max("at") - F.min("at") + passage).alias("n_words"),
+                 F.min_by("first.start", "at").alias("first_start"))
+            .select("doc_id", F.lit("passage").alias("kind"), "start", "end", "n_words", "first_id", "first_start"))
+
+
+def similar_paragraphs(texts: DataFrame, lines: DataFrame, words: int, percent: int) -> DataFrame:
+    """Paragraphs that are alike to one in another document, with the first of their group.
+
+    ``lines`` has doc_id, paragraph, start, end, n_words, key and buckets.
+    """
+    def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in few_rows(batches):
+            yield pd.DataFrame({"key": batch["key"], "shingles": [shingle_set(t, words).tobytes() for t in batch["line"]]})
+
+    first = stored(lines.groupBy("key").agg(F.min(F.struct("doc_id", "paragraph", "start")).alias("at"), F.max("doc_id").alias("last_id")), "first")
+
+    def load(wanted: DataFrame) -> DataFrame:
+        """The word runs of each key's first paragraph, cut from its document."""
+        at = F.struct("key", F.col("at.paragraph").alias("paragraph"))
+        places = stored(first.join(wanted, "key").groupBy(F.col("at.doc_id").alias("id")).agg(F.collect_list(at).alias("places")), "places")
+        return (texts.join(small(places, F.size("places")), F.col("doc_id") == F.col("id"))
+                .select(F.split("text", "\n").alias("lines"), F.explode_outer("places").alias("x"))
+                .select("x.key", F.get("lines", F.col("x.paragraph")).alias("line")).mapInPandas(hashes, "key bigint, shingles binary"))
+
+    groups = link_buckets(lines.select(F.explode_outer("buckets").alias("bucket"), "key"), load, percent)
+    named = stored(first.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key")), "named")
+    heads = stored(named.groupBy("component").agg(F.min("at").alias("head"), F.max("last_id").alias("last_id")).where("head.doc_id < last_id"), "heads")
+    members = stored(named.join(small(heads.drop("last_id")), "component").select("key", "head"), "members")
+    return lines.join(small(members), "key").select("doc_id", F.lit("paragraph").alias("kind"), "start", "end", "n_words",
+                                                    F.col("head.doc_id").alias("first_id"), F.col("head.start").alias("first_start"))
+
+
+def repeated_text(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, passage: int = PASSAGE) -> DataFrame:
+    """Every part of a document that is repeated in another one, and whether it stays.
+
+    ``docs`` has a unique doc_id and text; further columns are ignored. Returns
+    doc_id, kind, start and end (in code points), n_words, first_id and first_start
+    (where the first copy is) and kept, true if this is the first copy. The kinds are
+
+    - document: all words equal those of another document; of such a document only
+      the first copy is searched for the other kinds,
+    - paragraph: a line whose word runs are alike to those of another line,
+    - passage: a part that is word for word in another document, over line ends too.
+
+    Parts of fewer than ``passage`` words never count, nor do repetitions within one
+    document. Words are compared with A to Z lower-cased. Null and empty texts and
+    empty tables give no rows.
     """
-    schema = "doc_id bigint, paragraph int, start bigint, end bigint, n_words int, key bigint, marks array<bigint>, buckets array<bigint>"
+    schema = "doc_id bigint, paragraph int, start bigint, end bigint, n_words bigint, key bigint, marks array<bigint>, buckets array<bigint>"
 
     def table(rows: list[tuple], sets: list[np.ndarray]) -> pd.DataFrame:
         made = pd.DataFrame(rows, columns=["doc_id", "paragraph", "start", "end", "n_words", "key", "marks"])
-        return made.assign(buckets=list(band_hashes(sets)))
+        buckets = iter(band_hashes(sets) if sets else ())
+        return made.assign(buckets=[next(buckets) if p >= 0 else None for p in made["paragraph"]])
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """A row for each text that is long enough, as paragraph -1, and for each long line."""
         rows, sets, size = [], [], 0
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                start = 0
-                for number, line in enumerate((text or "").split("\n")):
-                    hashes = word_hashes(line)
-                    found = run_set(hashes, words)
-                    if len(found):
-                        sets.append(found)
-                        rows.append((doc, number, start, start + len(line), len(hashes), set_key(found), marks(hashes)))
-                        size += len(found)
+                lines = (text or "").split("\n")
+                hashes, start = [word_hashes(line) for line in lines], 0
+                whole = np.concatenate(hashes)
+                if len(whole) < passage:
+                    continue
+                rows.append((doc, -1, 0, len(text), len(whole), set_key(whole), marks(whole, passage)))
+                for number, (line, own) in enumerate(zip(lines, hashes)):
+                    if len(own) >= passage:
+                        sets.append(run_set(own, words))
+                        rows.append((doc, number, start, start + len(line), len(own), set_key(sets[-1]), None))
+                        size += len(sets[-1])
                     start += len(line) + 1
-                if size >= BLOCK:
+                if size >= BLOCK or len(rows) >= BLOCK_ROWS:
                     yield table(rows, sets)
                     rows, sets, size = [], [], 0
         if rows:
             yield table(rows, sets)
 
-    def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in few_rows(batches):
-            yield pd.DataFrame({"key": batch["key"], "shingles": [shingle_set(t, words).tobytes() for t in batch["line"]]})
-
     texts = docs.select("doc_id", "text")
-    found = stored(texts.mapInPandas(describe, schema), "paragraphs")
-    first = stored(found.groupBy("key").agg(F.min(F.struct("doc_id", "paragraph")).alias("at"), F.count("*").alias("n_copies")), "first")
-
-    def lines(wanted: DataFrame) -> DataFrame:
-        """The text of each key's first paragraph, cut from its document."""
-        places = small(stored(wanted.groupBy(F.col("at.doc_id").alias("id")).agg(F.collect_list(F.struct("key", F.col("at.paragraph").alias("paragraph"))).alias("places")), "places"))
-        return (texts.join(places, F.col("doc_id") == F.col("id")).select(F.split("text", "\n").alias("lines"), F.explode_outer("places").alias("x"))
-                .select("x.key", F.get("lines", F.col("x.paragraph")).alias("line")))
-
-    groups = link_buckets(found.select(F.explode_outer("buckets").alias("bucket"), "key"),
-                          lambda keys: lines(first.join(keys, "key")).mapInPandas(hashes, "key bigint, shingles binary"), percent)
-    named = first.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    group = Window.partitionBy("component")
-    named = stored(named.withColumns({"group_size": F.sum("n_copies").over(group), "first": F.min("at").over(group)})
-                   .where("group_size > 1").select("key", F.col("component").alias("group_id"), "group_size", "first"), "named")
-    judged = found.join(named, "key", "left").withColumn("kept", F.coalesce(F.struct("doc_id", "paragraph") == F.col("first"), F.lit(True)))
-    whole = judged.where("group_id is not null").select("doc_id", "paragraph", "start", "end", "n_words", "group_id", "group_size", "kept")
-    return whole.union(passages(texts, judged.where("kept and size(marks) > 0").select("doc_id", "paragraph", "marks")))
+    found = stored(texts.mapInPandas(describe, schema), "described")
+    whole = found.where("paragraph = -1")
+    firsts = stored(whole.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"), "equal")
+    equal = stored(whole.join(small(firsts), "key").select("doc_id", F.lit("document").alias("kind"), "start", "end", "n_words", "first_id",
+                                                           F.lit(0).cast("bigint").alias("first_start")), "copies")
+    distinct = stored(found.join(small(equal.where("doc_id <> first_id").select("doc_id")), "doc_id", "left_anti"), "distinct")
+    near = similar_paragraphs(texts, distinct.where("paragraph >= 0"), words, percent)
+    shared = passages(texts, distinct.where("paragraph = -1"), passage)
+    return equal.union(near).union(shared).withColumn("kept", (F.col("doc_id") == F.col("first_id")) & (F.col("start") == F.col("first_start")))

@@ -45,8 +45,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paragraphs that repeat across documents, and which copy stays."""
-    return paragraphs.repeated_paragraphs(table(spark, data_dir, "documents"))
+    """Paragraphs and passages that repeat across documents, and which copy stays."""
+    return paragraphs.repeated_text(table(spark, data_dir, "documents"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Only tables of at most so many narrow rows are broadcast; larger ones are joined by shuffle.
+# Only tables of at most so many plain rows or array values are broadcast; larger ones are joined by shuffle.
 BROADCAST_ROWS = 2_000_000
 
 
+@cache
+def local_folder() -> str:
+    """One new temporary folder for all sessions of this process."""
+    return tempfile.mkdtemp(prefix="formline-")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
@@ -20,10 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        if not spark.sparkContext.master.startswith("local["):
+        if not spark.sparkContext.master.startswith("local"):
             raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
-        folder = tempfile.mkdtemp(prefix="formline-")
-        spark.conf.set("spark.checkpoint.dir", folder)
+        folder = local_folder()
     return folder.rstrip("/")
 
 
@@ -43,6 +49,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small(df: DataFrame) -> DataFrame:
-    """Mark a stored table of a few plain columns for broadcast if its counted rows stay under the bound."""
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+def small(df: DataFrame, values: Column | None = None) -> DataFrame:
+    """Mark a stored table for broadcast if its counted rows stay under the bound.
+
+    ``values`` gives how many values a row holds where rows have arrays; the sum is then what counts.
+    """
+    held = df.limit(BROADCAST_ROWS + 1).count() if values is None else df.agg(F.sum(values)).first()[0] or 0
+    return F.broadcast(df) if held <= BROADCAST_ROWS else df

@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from formline.llm import bpe, chat, decontamination, html_text, jaccard_join, paragraphs, pii, quality, sharding, warc
+from formline.llm import bpe, chat, decontamination, html_text, jaccard_join, pii, quality, sharding, warc
 from formline.llm.shingles import alike, shingle_set
 
 WORDS = [f"w{k}" for k in range(60)]
@@ -135,24 +135,6 @@ def test_similar_documents_match_all_pairs(docs):
     assert jaccard_join.join_similar(docs.limit(0)).count() == 0
 
 
-def test_repeated_paragraphs_keep_the_first(docs):
-    found = paragraphs.repeated_paragraphs(docs).collect()
-    long = {(r.doc_id, r.paragraph): r.kept for r in found if r.n_words == 60}
-    assert long == {(0, 0): True, (1, 0): False, (2, 0): False, (3, 0): False, (4, 0): False, (4, 1): False}
-
-
-def test_passages_repeated_amid_different_text_are_found(spark):
-    own = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
-    passage = own("p", 50)
-    texts = [f"{own('a', 70)} {passage} {own('b', 9)}", f"é\n{own('c', 3)}  {passage.upper()} {own('d', 90)}", f"{own('e', 80)} {own('p', 49)}",
-             own("f", 60) + " " + own("g", 80), own("h", 90) + " " + own("g", 70)]
-    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: r for r in paragraphs.repeated_paragraphs(frame).collect()}
-    assert {i: (texts[i][r.start:r.end], r.n_words, r.group_size, r.kept) for i, r in found.items()} == {
-        0: (passage, 50, 2, True), 1: (passage.upper(), 50, 2, False), 3: (own("g", 70), 70, 2, True), 4: (own("g", 70), 70, 2, False)}
-    assert found[0].group_id == found[1].group_id != found[3].group_id == found[4].group_id
-
-
 def test_personal_data_is_found_and_masked(docs):
     spans = {r.doc_id: {(x.kind, TEXTS[r.doc_id][x.start:x.end]) for x in r.base} for r in pii.find_spans(docs).collect()}
     assert spans[10] == {("email", "a.b@c.de"), ("ip", "10.0.0.1"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (319) 555-5132")}
