@@ -17,7 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formline.llm.storage import stored
+from formline.llm.storage import small, stored
+from formline.llm.words import blocks, bound, running
 
 # A match starts at the end of the last one or where no character of the same run stands before it.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -49,16 +50,13 @@ def spans_of(text: Column, pattern: str, kind: str) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     both = F.arrays_zip(F.slice(F.split(text, pattern), 1, F.size(found)).alias("gap"), found.alias("value"))
 
-    def add(seen: Column, x: Column) -> Column:
-        start = seen["at"] + F.length(x["gap"])
-        end = start + F.length(x["value"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), x["value"].alias("value"),
-                        F.right(x["gap"], F.lit(48)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(span)).alias("spans"))
+    def placed(matches: Column) -> Column:
+        ends = running(F.transform(matches, lambda x: F.length(x["gap"]) + F.length(x["value"])), lambda a, b: a + b)
+        return F.zip_with(matches, ends, lambda x, end: F.struct(
+            F.lit(kind).alias("kind"), (end - F.length(x["value"])).alias("start"), end.alias("end"), x["value"].alias("value"),
+            F.right(x["gap"], F.lit(48)).alias("before")))
 
-    none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string,before:string>>")
-    zero = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.aggregate(both, zero, add, lambda seen: seen["spans"])
+    return bound(both, placed)
 
 
 def digits(value: Column) -> Column:
@@ -98,59 +96,94 @@ def trusted_patterns(uses: DataFrame) -> DataFrame:
     edges = stored(uses.select("value", "seed", F.explode_outer("patterns").alias("pattern")).distinct(), "edges")
     trust = edges.select("value", F.col("seed").cast("double").alias("trust")).distinct()
     for _ in range(ROUNDS):
-        scored = (edges.join(trust, "value").groupBy("pattern")
-                  .agg((F.sum("trust") / (F.count("*") + 1)).alias("pattern_trust")))
+        # Patterns are far fewer than their uses; broadcast, a frequent one costs no task more than others.
+        scored = small(stored(edges.join(trust, "value").groupBy("pattern")
+                              .agg((F.sum("trust") / (F.count("*") + 1)).alias("pattern_trust")), "patterns"))
         best = edges.join(scored, "pattern").groupBy("value", "seed").agg(F.max("pattern_trust").alias("best"))
         trust = best.select("value", F.when(F.col("seed"), 1.0).otherwise(F.col("best")).alias("trust"))
     return scored.where(F.col("pattern_trust") >= TRUST).select("pattern")
 
 
+def apart_from(found: Column, known: Column) -> Column:
+    """The spans of ``found`` that overlap none of ``known``.
+
+    In order of their starts, a span is free if no known one before it ends later
+    than it starts, and none after it starts before it ends.
+    """
+    far = F.lit(1 << 30)
+    listed = lambda spans, is_open: F.transform(spans, lambda x, i: F.struct(
+        x["start"].alias("start"), x["end"].alias("end"), F.lit(is_open).alias("open"), i.alias("at")))
+
+    def free(spans: Column) -> Column:
+        most = lambda a, b: F.greatest(a, b)
+        ends = running(F.transform(spans, lambda x: F.when(x["open"], F.lit(0)).otherwise(x["end"])), most)
+        starts = running(F.transform(F.reverse(spans), lambda x: F.when(x["open"], F.lit(0)).otherwise(far - x["start"])), most)
+        both = F.arrays_zip(spans.alias("x"), ends.alias("ends"), F.reverse(starts).alias("starts"))
+        return F.transform(F.filter(both, lambda b: b["x"]["open"] & (b["ends"] <= b["x"]["start"]) & (far - b["starts"] >= b["x"]["end"])), lambda b: b["x"]["at"])
+
+    places = bound(F.array_sort(F.concat(listed(known, False), listed(found, True))), free)
+    return F.when(F.size(known) == 0, found).otherwise(F.transform(places, lambda i: F.get(found, i)))
+
+
 def numbers_by_kind(found: DataFrame, label: Column) -> DataFrame:
     """Each number once for every kind it may be, with known identifiers of all these kinds as seeds.
 
-    ``found`` has doc_id, base, other and numbers. Values and patterns name the
+    ``found`` has row, base, other and numbers. Values and patterns name the
     kind, so each kind is scored by itself.
     """
-    free = F.filter("numbers", lambda x: ~x["value"].rlike(DATE) & ~F.exists(
-        F.concat("base", F.coalesce("other", F.slice("base", 1, 0))), lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
+    free = apart_from(F.filter("numbers", lambda x: ~x["value"].rlike(DATE)), F.concat("base", F.coalesce("other", F.slice("base", 1, 0))))
     known = F.concat(F.filter("base", lambda x: x["kind"].isin(*NUMBERS)), F.filter("other", lambda x: x["value"].rlike(SEED)))
     n = F.length(digits(F.col("x.value")))
     kinds = F.when(F.col("x.kind") == "number", F.array_compact(F.array(*[F.when(n.between(*size), F.lit(k)) for k, size in NUMBERS.items()]))).otherwise(
         F.array(*map(F.lit, NUMBERS)))
-    return (found.where("numbers is not null").select("doc_id", F.explode_outer(F.concat(free, known)).alias("x")).where("x is not null")
-            .select("doc_id", "x", F.explode_outer(kinds).alias("kind")).where("kind is not null")
-            .select("doc_id", "kind", "x.start", "x.end", F.concat_ws(" ", "kind", "x.value").alias("value"), (F.col("x.kind") == F.col("kind")).alias("seed"),
+    return (found.where("numbers is not null").select("row", F.explode_outer(F.concat(free, known)).alias("x")).where("x is not null")
+            .select("row", "x", F.explode_outer(kinds).alias("kind")).where("kind is not null")
+            .select("row", "kind", "x.start", "x.end", F.concat_ws(" ", "kind", "x.value").alias("value"), (F.col("x.kind") == F.col("kind")).alias("seed"),
                     (F.col("x.kind") == "number").alias("open"), F.array(F.concat(F.lit("number "), "kind", F.lit(" before "), label)).alias("patterns")))
 
 
+def row_key() -> Column:
+    """What tells a row of documents from others with the same doc_id; only equal rows share it."""
+    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text"))
+
+
+def by_kind(spans: Column) -> Column:
+    """Spans in order of their kind as listed, then start and end."""
+    order = F.array(*map(F.lit, KINDS))
+    keyed = F.transform(spans, lambda x: F.struct(F.array_position(order, x["kind"]).alias("at"), x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind")))
+    return F.transform(F.array_sort(keyed), lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
+
+
 def find_spans(docs: DataFrame) -> DataFrame:
-    """Personal data in every whole text: doc_id, base and spans (arrays of kind, start, end).
+    """Personal data in every whole text: doc_id, row, base and spans (arrays of kind, start, end).
 
-    ``docs`` has a unique doc_id and text; further columns are ignored. A null or
+    ``docs`` has doc_id and text; further columns are ignored. A null or
     empty text has no spans. ``spans`` are the base spans and the identifiers
-    found by context, by kind and start; offsets count code points.
+    found by context, by kind and start; offsets count code points. ``row`` is
+    the doc_id with a hash of the text, so rows that share a doc_id are told apart.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     other = F.when(text.rlike("[0-9]"), spans_of(text, IDENTIFIER, "secret"))
     numbers = F.when(text.rlike("[0-9]"), spans_of(text, NUMBER, "number"))
-    found = stored(docs.select("doc_id", base_spans(text).alias("base"), other.alias("other"), numbers.alias("numbers")), "spans")
-    apart = F.filter("other", lambda x: ~F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
+    found = stored(docs.select(row_key().alias("row"), base_spans(text).alias("base"), other.alias("other"), numbers.alias("numbers")), "spans")
+    apart = apart_from(F.col("other"), F.col("base"))
     label = F.lower(F.regexp_replace(F.regexp_extract("x.before", LABEL, 1), "[0-9]", "0"))
     form = (F.when(F.col("x.value").rlike("^[0-9a-f]+$"), "hexadecimal").when(F.col("x.value").rlike("^[0-9A-Z]+$"), "capitals")
             .otherwise("mixed"))
     patterns = F.array(F.concat(F.lit("before "), label), F.concat(F.lit("form "), form))
-    uses = stored(found.select("doc_id", F.explode_outer(apart).alias("x")).where("x is not null")
-                  .select("doc_id", "x.kind", "x.start", "x.end", "x.value", F.col("x.value").rlike(SEED).alias("seed"), F.lit(True).alias("open"),
+    uses = stored(found.select("row", F.explode_outer(apart).alias("x")).where("x is not null")
+                  .select("row", "x.kind", "x.start", "x.end", "x.value", F.col("x.value").rlike(SEED).alias("seed"), F.lit(True).alias("open"),
                           patterns.alias("patterns")).union(numbers_by_kind(found, label)), "uses")
     trusted = trusted_patterns(uses)
-    accepted = (uses.where("open").select("doc_id", "kind", "start", "end", "seed", F.explode_outer("patterns").alias("pattern"))
-                .join(trusted.withColumn("trusted", F.lit(True)), "pattern", "left")
+    accepted = (uses.where("open").select("row", "kind", "start", "end", "seed", F.explode_outer("patterns").alias("pattern"))
+                .join(small(stored(trusted.withColumn("trusted", F.lit(True)), "trusted")), "pattern", "left")
                 .where(F.col("trusted") | F.col("seed"))
-                .groupBy(F.col("doc_id").alias("id")).agg(F.array_sort(F.collect_set(F.struct("kind", "start", "end"))).alias("more")))
+                .groupBy(F.col("row").alias("found_in")).agg(F.array_sort(F.collect_set(F.struct("kind", "start", "end"))).alias("more")))
     plain = F.transform("base", lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
-    return (found.select("doc_id", plain.alias("base")).join(accepted, F.col("doc_id").eqNullSafe(F.col("id")), "left")
-            .select("doc_id", "base", F.concat("base", F.coalesce("more", F.array().cast(
-                "array<struct<kind:string,start:int,end:int>>"))).alias("spans")))
+    none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
+    return (found.select("row", plain.alias("base")).join(accepted, F.col("row") == F.col("found_in"), "left")
+            .select("row.doc_id", "row", "base", F.when(F.col("more").isNull(), F.col("base")).otherwise(
+                by_kind(F.concat("base", F.coalesce("more", none)))).alias("spans")))
 
 
 def span_list(spans: Column) -> Column:
@@ -166,18 +199,26 @@ def redacted(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind in brackets; of overlapping spans the first names both."""
     ordered = F.array_sort(F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))
 
-    def put(seen: Column, x: Column) -> Column:
-        gap = F.substring(text, seen["at"] + 1, F.greatest(x["start"] - seen["at"], F.lit(0)))
-        mark = F.when(x["start"] >= seen["at"], F.concat(gap, F.lit("["), F.upper(x["kind"]), F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(seen["at"], x["end"]).alias("at"), F.concat(seen["out"], mark).alias("out"))
+    def masked(found: Column) -> Column:
+        ends = running(F.transform(found, lambda x: x["end"]), lambda a, b: F.greatest(a, b))
+        return bound(ends, lambda end: bound(F.transform(found, lambda x, i: F.struct(
+            F.coalesce(F.get(end, i - 1), F.lit(0)).alias("from"), x["start"].alias("to"), F.upper(x["kind"]).alias("kind"))),
+            lambda pieces: F.concat(F.array_join(F.flatten(F.transform(blocks(pieces), cut)), ""),
+                                    F.substring(text, F.element_at(end, -1) + 1, F.length(text)))))
+
+    def cut(pieces: Column) -> Column:
+        """The text before each span and its mark; the part that holds them all is looked up once."""
+        first = F.element_at(pieces, 1)["from"]
+        return bound(F.substring(text, first + 1, F.element_at(pieces, -1)["to"] - first), lambda part: F.transform(
+            pieces, lambda x: F.when(x["to"] >= x["from"], F.concat(F.substring(part, x["from"] - first + 1, x["to"] - x["from"]),
+                                                                    F.lit("["), x["kind"], F.lit("]"))).otherwise("")))
 
-    zero = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(ordered, zero, put, lambda seen: F.concat(seen["out"], F.substring(text, seen["at"] + 1, F.length(text))))
+    return bound(ordered, masked)
 
 
 def redact(docs: DataFrame) -> DataFrame:
     """The documents with all personal data masked; null texts stay null and other columns as they are."""
-    spans = find_spans(docs).select(F.col("doc_id").alias("span_id"), "spans").where(F.size("spans") > 0)
-    joined = docs.join(spans, docs["doc_id"].eqNullSafe(spans["span_id"]), "left")
-    text = F.when(spans["spans"].isNotNull(), redacted(docs["text"], spans["spans"])).otherwise(docs["text"])
+    spans = find_spans(docs).where(F.size("spans") > 0).select(F.col("row").alias("found_in"), F.col("spans").alias("found_spans")).dropDuplicates(["found_in"])
+    joined = docs.join(spans, row_key() == F.col("found_in"), "left")
+    text = F.when(F.col("found_spans").isNotNull(), redacted(docs["text"], F.col("found_spans"))).otherwise(docs["text"])
     return joined.select(*[text.alias("text") if c == "text" else docs[c] for c in docs.columns])

@@ -49,3 +49,36 @@ def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and leave every other character as it is."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is named."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def blocks(items: Column) -> Column:
+    """An array cut into about as many parts as each part has items; an empty one gives one empty part."""
+    def cut(all_items: Column) -> Column:
+        step = F.greatest(F.ceil(F.sqrt(F.size(all_items))), F.lit(1)).cast("int")
+        last = F.floor(F.greatest(F.size(all_items) - 1, F.lit(0)) / step).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(all_items, i * step + 1, step))
+
+    return bound(items, cut)
+
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each number combined with all before it, starting from 0.
+
+    An array that grows in a fold is copied at each step. So parts are folded apart,
+    each from what the parts before it come to, and long arrays stay cheap.
+    """
+    def along(items: Column, start: Column, value: Callable[[Column], Column]) -> Column:
+        none = F.struct(start.alias("now"), F.array().cast("array<int>").alias("seen"))
+        return F.aggregate(items, none, lambda s, x: bound(combine(s["now"], value(x)), lambda now: F.struct(
+            now.alias("now"), F.concat(s["seen"], F.array(now)).alias("seen"))), lambda s: s["seen"])
+
+    def parts_joined(parts: Column) -> Column:
+        ends = along(parts, F.lit(0), lambda part: F.aggregate(part, F.lit(0), combine))
+        return F.flatten(F.transform(parts, lambda part, i: along(part, F.coalesce(F.get(ends, i - 1), F.lit(0)), lambda x: x)))
+
+    return bound(blocks(numbers), parts_joined)
