@@ -12,10 +12,22 @@ from pyspark.sql import functions as F
 from formline.columns import MATCH_COLUMNS, MATCH_KEY, STAT_COLUMNS
 from formline.functions import dates, text
 from formline.operators.sequence import sequence_number
+from formline.sources.csv_files import read_csv_files
 from formline.sources.tables import read_table, require_columns
 
+# Columns of the stored match files with their types.
+FILE_COLUMNS = {"Season": "string", "Week": "int", "Date": "string", "Time": "string", "Home": "string", "Away": "string", "Venue": "string",
+                "Score": "string", "HomeGoals": "double", "AwayGoals": "double", "HomexG": "double", "AwayxG": "double", "MatchReport": "string",
+                **dict.fromkeys(STAT_COLUMNS, "double")}
+
 REQUIRED = ("Season", "Date", "Time", "Home", "Away", "HomeGoals", "AwayGoals")
 
+
+def load_match_files(spark: SparkSession, root: str, files=None, pattern: str | None = None) -> DataFrame:
+    """All data lines of stored match files as one table, with file and line numbers; see ``read_csv_files``."""
+    return read_csv_files(spark, root, FILE_COLUMNS, files, pattern, required=["Season"])
+
+
 def clean_match_rows(rows: DataFrame) -> DataFrame:
     """Typed, trimmed rows of the stored match files that have a usable key.
 
