@@ -247,18 +247,26 @@ def text_pieces(fragment: str) -> list[str]:
     return out
 
 
-def leaf_div_texts(fragment: str) -> list[str]:
-    """Texts of leaf ``div`` elements (no ``div`` inside) without class ``th``, in order."""
+def leaf_div_texts(fragment: str) -> list[tuple[int, int, str]]:
+    """(grid, position, text) of leaf ``div`` elements (no ``div`` inside) without class ``th``, in order.
+
+    Positions count within each ``div`` of class ``grid``; divs outside them are
+    left out.  A fragment without such a ``div`` is one grid.
+    """
     pg = Page(fragment)
     divs = pg.elements("div")
+    grids = [(s, e) for s, e, attrs, _, _ in divs if "grid" in _classes(attrs)] or [(0, len(fragment))]
     out = []
-    for j, (s, e, attrs, i0, i1) in enumerate(divs):
-        nested = j + 1 < len(divs) and divs[j + 1][0] < e
-        if nested or "th" in _classes(attrs):
-            continue
-        text = pg.text_of(i0, i1, sep=" ")
-        if text:
-            out.append(text)
+    for number, (first, last) in enumerate(grids):
+        position = 0
+        for j, (s, e, attrs, i0, i1) in enumerate(divs):
+            nested = j + 1 < len(divs) and divs[j + 1][0] < e
+            if s < first or e > last or nested or "th" in _classes(attrs):
+                continue
+            text = pg.text_of(i0, i1, sep=" ")
+            if text:
+                out.append((number, position, text))
+                position += 1
     return out
 
 
@@ -308,24 +316,26 @@ schedule_cell_rows = _cell_rows_for("schedule")
 squad_cell_rows = _cell_rows_for("squad")
 
 
-PART_SCHEMA = "page_id long, part string, pos int, token string, home_name string, away_name string"
+PART_SCHEMA = "page_id long, part string, section int, pos int, token string, home_name string, away_name string"
 
 
 def report_parts(doc: str) -> list[tuple]:
-    """(part, pos, token, home, away) of one report page, tokenized once.
+    """(part, section, pos, token, home, away) of one report page, tokenized once.
 
-    Part 'bar' holds the text pieces of the first visible div#team_stats,
-    part 'grid' the leaf-div texts of the statistics grid (visible before
-    commented).  Position -1 marks that the part exists on the page.
+    Part 'bar' holds the text pieces of the first visible div#team_stats, part
+    'cell' the texts of its table cells (section is the row, pos the cell, both from
+    1), part 'grid' the leaf-div texts of the statistics grid (visible before
+    commented; section is the grid).  Position -1 marks that the part exists on the page.
     """
     pg = Page(doc)
     out = []
     divs = pg.elements("div")
     for s, e, attrs, i0, i1 in divs:
         if attrs.get("id") == "team_stats":
-            out.append(("bar", -1, None))
+            out.append(("bar", 0, -1, None))
             pieces = (_html.unescape(t).strip() for k, *_, t in pg.toks[i0:i1] if k == "text")
-            out.extend(("bar", i, t) for i, t in enumerate(p for p in pieces if p))
+            out.extend(("bar", 0, i, t) for i, t in enumerate(p for p in pieces if p))
+            out.extend(("cell", c[0], c[4], c[6]) for c in table_cells(doc[s:e]))
             break
     grid = None
     for s, e, attrs, i0, i1 in divs:
@@ -341,9 +351,9 @@ def report_parts(doc: str) -> list[tuple]:
     home = away = None
     if grid is not None:
         home, away = _names(pg)
-        out.append(("grid", -1, None))
-        out.extend(("grid", i, t) for i, t in enumerate(leaf_div_texts(grid)))
-    return [(part, pos, tok, home, away) for part, pos, tok in out]
+        out.append(("grid", 0, -1, None))
+        out.extend(("grid", *t) for t in leaf_div_texts(grid))
+    return [(*piece, home, away) for piece in out]
 
 
 def _names(pg: Page):
@@ -364,4 +374,4 @@ def report_part_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
         rows = [(pid, *r) for pid, doc in zip(b["page_id"], b["html"]) if isinstance(doc, str)
                 for r in report_parts(doc)]
-        yield pd.DataFrame(rows, columns=["page_id", "part", "pos", "token", "home_name", "away_name"])
+        yield pd.DataFrame(rows, columns=["page_id", "part", "section", "pos", "token", "home_name", "away_name"])

@@ -43,8 +43,11 @@ def decision_groups(rows: DataFrame, grids, truth: str = "target") -> DataFrame:
     return keyed.groupBy("k0", "k1", "k2", "order", "truth").agg(F.count("*").alias("n"))
 
 
-def candidate_scores(groups: DataFrame, grids) -> DataFrame:
-    """Macro precision of every candidate (cid 0..728, ordered by t0, t1, t2)."""
+def candidate_scores(groups: DataFrame, grids, default: int | None = None) -> DataFrame:
+    """Macro precision of every candidate (cid 0..728, ordered by t0, t1, t2).
+
+    A row that reaches no threshold is decided as ``default``, or without one as its most probable class.
+    """
     g = groups.select("*", F.explode(F.sequence(F.lit(0), F.lit(728))).alias("cid"))
     i0 = (F.col("cid") / 81).cast("int")
     i1 = ((F.col("cid") / 9).cast("int") % 9)
@@ -53,16 +56,16 @@ def candidate_scores(groups: DataFrame, grids) -> DataFrame:
     g = g.withColumn("ok", ok)
     chosen = F.coalesce(
         F.try_element_at(F.filter(F.col("order"), lambda c: F.element_at(F.col("ok"), c + 1)), F.lit(1)),
-        F.element_at(F.col("order"), 1))
+        F.element_at(F.col("order"), 1) if default is None else F.lit(default))
     decided = g.groupBy("cid", F.col("truth"), chosen.alias("pred")).agg(F.sum("n").alias("n"))
     scores = per_class(decided, groups=("cid",)).groupBy("cid").agg(F.avg("precision").alias("score"))
     t = [F.element_at(F.array(*[F.lit(float(v)) for v in grid]), idx + 1) for grid, idx in zip(grids, (i0, i1, i2))]
     return scores.select("cid", t[0].alias("t0"), t[1].alias("t1"), t[2].alias("t2"), "score")
 
 
-def grid_scores(rows: DataFrame, grids=(COARSE, COARSE, COARSE), truth: str = "target") -> DataFrame:
+def grid_scores(rows: DataFrame, grids=(COARSE, COARSE, COARSE), truth: str = "target", default: int | None = None) -> DataFrame:
     """Score of every threshold triple of ``grids`` over rows with p0, p1, p2 and ``truth``."""
-    return candidate_scores(decision_groups(rows, grids, truth), grids)
+    return candidate_scores(decision_groups(rows, grids, truth), grids, default)
 
 
 def best(scores: DataFrame) -> DataFrame:
@@ -70,17 +73,17 @@ def best(scores: DataFrame) -> DataFrame:
     return scores.orderBy(F.round(F.col("score"), 12).desc_nulls_last(), F.col("cid")).limit(1)
 
 
-def tune(rows: DataFrame, truth: str = "target") -> DataFrame:
+def tune(rows: DataFrame, truth: str = "target", default: int | None = None) -> DataFrame:
     """Coarse then fine search; a fine candidate replaces the coarse best only when strictly better.
 
     The coarse winner (three numbers) is read back to lay out the fine grid.
     """
-    coarse = best(grid_scores(rows, (COARSE, COARSE, COARSE), truth)).first()
+    coarse = best(grid_scores(rows, (COARSE, COARSE, COARSE), truth, default)).first()
     spark = rows.sparkSession
     if coarse is None:
         return spark.createDataFrame([], "t0 double, t1 double, t2 double, score double")
     grids = [fine_grid(coarse["t0"]), fine_grid(coarse["t1"]), fine_grid(coarse["t2"])]
-    fine = best(grid_scores(rows, grids, truth)).first()
+    fine = best(grid_scores(rows, grids, truth, default)).first()
     win = coarse
     if fine is not None and fine["score"] is not None and (
             coarse["score"] is None or round(fine["score"], 12) > round(coarse["score"], 12)):

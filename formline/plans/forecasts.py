@@ -62,6 +62,17 @@ def threshold_decision(spark: SparkSession, data_dir: str, t0=None, t1=None, t2=
     return f.select("run_at", "Home", "Away", pr.threshold_decision(*_p(), (t0, t1, t2), default).alias("decided"))
 
 
+def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often outcomes forecast with a probability of each tenth came true, for every class."""
+    classes = F.array(*[F.struct(F.lit(c).alias("class"), F.col(p).alias("p")) for c, p in enumerate(PROBS)])
+    each = forecast_outcomes(spark, data_dir).select("target", F.inline(classes))
+    # Counted edges keep 0.3 and the like in the bin that they begin.
+    edges = F.array(*[F.lit(b / 10) for b in range(1, 10)])
+    return (each.groupBy("class", F.size(F.filter(edges, lambda e: e <= F.col("p"))).alias("bin"))
+            .agg(F.count("*").alias("forecasts"), F.avg("p").alias("mean_probability"),
+                 F.avg((F.col("target") == F.col("class")).cast("double")).alias("observed_share")))
+
+
 def _with_p(df: DataFrame) -> DataFrame:
     return df.withColumns({"p0": F.col("p_home_loss"), "p1": F.col("p_draw"), "p2": F.col("p_home_win")})
 
@@ -438,3 +449,11 @@ PREDICTION_COUNTS_SQL = """WITH f AS (SELECT DISTINCT * FROM forecasts),
 l AS (SELECT * FROM f WHERE run_at = (SELECT max(run_at) FROM f))
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, pred_label) AS INTEGER) AS rank, pred_label, count(*) AS count
 FROM l GROUP BY pred_label"""
+
+
+FORECAST_CALIBRATION_SQL = f"""SELECT class, bin, count(*) AS forecasts, avg(p) AS mean_probability, avg(CAST(target = class AS DOUBLE)) AS observed_share
+FROM (SELECT target, class, p, CAST((SELECT count(*) FROM range(1, 10) t(b) WHERE b / 10 <= p) AS INTEGER) AS bin FROM (
+  SELECT target, 0 AS class, p_home_loss AS p FROM ({FORECAST_OUTCOMES_SQL})
+  UNION ALL SELECT target, 1, p_draw FROM ({FORECAST_OUTCOMES_SQL})
+  UNION ALL SELECT target, 2, p_home_win FROM ({FORECAST_OUTCOMES_SQL})))
+GROUP BY class, bin"""

@@ -193,6 +193,21 @@ def calendar_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_calendar_bands(matches(spark, data_dir)).select(*MATCH_KEY, "DayOfWeek", "WeekendMatch", "TimeCategory")
 
 
+def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's season record over its played fixtures; a team without one has zeros."""
+    def side(team: str, own: str, other: str):
+        return F.struct(F.col(team).alias("Team"), F.col(own).alias("own"), F.col(other).alias("other"))
+
+    rows = matches(spark, data_dir).select("Season", F.inline(F.array(
+        side("Home", "HomeGoals", "AwayGoals"), side("Away", "AwayGoals", "HomeGoals"))))
+    played = F.col("own").isNotNull() & F.col("other").isNotNull()
+    table = rows.groupBy("Season", "Team").agg(
+        F.count_if(played).alias("played"), F.count_if(F.col("own") > F.col("other")).alias("won"),
+        F.count_if(F.col("own") == F.col("other")).alias("drawn"), F.count_if(F.col("own") < F.col("other")).alias("lost"),
+        *[F.coalesce(F.sum(F.when(played, F.col(c))), F.lit(0)).alias(name) for c, name in (("own", "goals_for"), ("other", "goals_against"))])
+    return table.withColumn("points", 3 * F.col("won") + F.col("drawn"))
+
+
 # ---------------------------------------------------------- category codes
 
 CODED_COLUMNS = (("Away", "OppCode"), ("Home", "HomeCode"), ("Venue", "VenueCode"))
@@ -390,3 +405,14 @@ c AS (SELECT * FROM matches WHERE {COMPLETED_SQL_CONDITION} AND MatchReport NOT
 SELECT MatchReport, Season, Date, Home, Away FROM (
   SELECT *, row_number() OVER (PARTITION BY MatchReport ORDER BY Date, Home, Away) AS rn FROM c
 ) WHERE rn = 1"""
+
+
+LEAGUE_TABLE_SQL = f"""WITH {MATCHES_CTE_SQL},
+sides AS (SELECT Season, Home AS Team, HomeGoals AS own, AwayGoals AS other FROM matches
+          UNION ALL SELECT Season, Away, AwayGoals, HomeGoals FROM matches),
+record AS (SELECT Season, Team, count(own + other) AS played, count(*) FILTER (WHERE own > other) AS won,
+                  count(*) FILTER (WHERE own = other) AS drawn, count(*) FILTER (WHERE own < other) AS lost,
+                  coalesce(sum(own) FILTER (WHERE other IS NOT NULL), 0) AS goals_for,
+                  coalesce(sum(other) FILTER (WHERE own IS NOT NULL), 0) AS goals_against
+           FROM sides GROUP BY Season, Team)
+SELECT *, 3 * won + drawn AS points FROM record"""

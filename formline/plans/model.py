@@ -8,6 +8,7 @@ the final model scores the earliest upcoming fixtures.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from formline.columns import MATCH_KEY, PREDICTORS
 from formline.functions import probabilities as pr
 from formline.operators import metrics
+from formline.operators.thresholds import tune
 from formline.plans import features as ft
+from formline.plans.matches import league_table
 from formline.functions import dates
 from formline.operators.ranking import top_k
 from formline.session import cut_lineage, spread
@@ -89,9 +92,28 @@ def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) ->
     return MatchForest(fill, pipe.fit(rows))
 
 
-def _splits(spark: SparkSession, data_dir: str):
-    wide = spread(cut_lineage(ft.features(spark, data_dir, drop_unknown=False)))
-    s = ft.split_features(wide)
+@dataclass(frozen=True)
+class SeasonSplit:
+    """Seasons to train on, to validate on and to test on."""
+    train: tuple[str, ...] = ft.TRAIN_SEASONS
+    val: str = ft.VAL_SEASON
+    test: str = ft.TEST_SEASON
+
+    def warn_overlap(self) -> None:
+        """Fixtures in two parts make scores look better than they are."""
+        named = [*dict.fromkeys(self.train), self.val, self.test]
+        twice = sorted({s for s in named if named.count(s) > 1})
+        if twice:
+            warnings.warn(f"season(s) in more than one of the training, validation and test parts: {', '.join(twice)}", stacklevel=3)
+
+
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(cut_lineage(ft.features(spark, data_dir, drop_unknown=False)))
+
+
+def _splits(spark: SparkSession, data_dir: str, seasons: SeasonSplit = SeasonSplit()):
+    wide = _features(spark, data_dir)
+    s = ft.split_features(wide, seasons.train, seasons.val, seasons.test)
     return wide, s.where("split = 'train'").drop("split"), s.where("split = 'val'").drop("split"), \
         s.where("split = 'test'").drop("split")
 
@@ -142,24 +164,41 @@ class RunResult:
     validation: DataFrame
     test: DataFrame
     model: MatchForest
+    # One row of t0, t1, t2 and their validation macro precision, if thresholds were learned.
+    thresholds: DataFrame | None = None
 
 
 def run(spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings(), k: int = 10,
-        thresholds=None, default=None) -> RunResult:
-    """Features on all history, fit, validate, refit twice and predict the k earliest upcoming fixtures."""
-    wide, train, val, test = _splits(spark, data_dir)
-    first = fit_forest(train, settings)
-    validation = metrics.report_with_accuracy(first.score(val, thresholds, default))
+        thresholds=None, default=None, seasons: SeasonSplit = SeasonSplit(), learn_thresholds: bool = False) -> RunResult:
+    """Features on all history, fit, validate, refit twice and predict the k earliest upcoming fixtures.
+
+    With ``learn_thresholds`` the thresholds that score best on the validation
+    season decide the test and upcoming fixtures too; the refits keep them.
+    """
+    seasons.warn_overlap()
+    wide, train, val, test = _splits(spark, data_dir, seasons)
+    scored_val = cut_lineage(fit_forest(train, settings).score(val))
+    p = {"p0": F.col("p_home_loss"), "p1": F.col("p_draw"), "p2": F.col("p_home_win")}
+    learned = None
+    if learn_thresholds:
+        learned = tune(scored_val.withColumns(p), default=default)
+        best = learned.first()
+        if best is None:
+            raise ValueError(f"season {seasons.val} has no played fixture to learn thresholds from")
+        thresholds = best["t0"], best["t1"], best["t2"]
+    if thresholds is not None or default is not None:
+        scored_val = scored_val.withColumn("pred_class", pr.threshold_decision(*p.values(), tuple(thresholds or (None, None, None)), default))
     second = fit_forest(train.unionByName(val), settings)
     test_report = metrics.report_with_accuracy(second.score(test, thresholds, default))
     final = fit_forest(train.unionByName(val).unionByName(test), settings)
-    nxt = ft.earliest(ft.upcoming(wide), k).drop("rank")
+    nxt = ft.earliest(ft.upcoming(wide, seasons.test), k).drop("rank")
     scored = final.score(nxt, thresholds, default)
     preds = scored.select(
         "Season", "Home", "Away", F.col("KickoffUtc").alias("Date"), "pred_class",
-        pr.class_label(F.col("pred_class")).alias("pred_label"), "p_home_loss", "p_draw", "p_home_win")
+        pr.class_label(F.col("pred_class")).alias("pred_label"), "p_home_loss", "p_draw", "p_home_win",
+        *[F.lit(t).alias(f"t{i}") for i, t in enumerate(thresholds if learn_thresholds else ())])
     feats = ft.long_predictors(nxt, extra=())
-    return RunResult(preds, feats, validation, test_report, final)
+    return RunResult(preds, feats, metrics.report_with_accuracy(scored_val), test_report, final, learned)
 
 
 def train_and_predict(spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings(),
@@ -168,13 +207,21 @@ def train_and_predict(spark: SparkSession, data_dir: str, settings: ForestSettin
     return run(spark, data_dir, settings, k).predictions
 
 
+def train_tune_predict(spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings(), k: int = 10,
+                       seasons: SeasonSplit = SeasonSplit(), fallback: int = 2) -> DataFrame:
+    """Predictions decided with thresholds learned on the validation season; ``fallback`` is the class of rows that reach none."""
+    return run(spark, data_dir, settings, k, default=fallback, seasons=seasons, learn_thresholds=True).predictions
+
+
 def write_run(result: RunResult, out_dir: str) -> None:
-    """Write predictions, predicted fixtures' feature rows and both reports as CSV."""
+    """Write predictions, predicted fixtures' feature rows, both reports and learned thresholds as CSV."""
     result.predictions.withColumn("Date", dates.iso_utc(F.col("Date"))).coalesce(1).write.mode("overwrite") \
         .csv(f"{out_dir}/predictions", header=True)
     ft.write_prediction_features(result.prediction_features, f"{out_dir}/prediction_features")
     result.validation.coalesce(1).write.mode("overwrite").csv(f"{out_dir}/validation_report", header=True)
     result.test.coalesce(1).write.mode("overwrite").csv(f"{out_dir}/test_report", header=True)
+    if result.thresholds is not None:
+        result.thresholds.coalesce(1).write.mode("overwrite").csv(f"{out_dir}/thresholds", header=True)
 
 
 def top_features(spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings(), k: int = 10) -> DataFrame:
@@ -187,3 +234,41 @@ def top_features(spark: SparkSession, data_dir: str, settings: ForestSettings =
     final = fit_forest(train.unionByName(val).unionByName(test), settings)
     imp = spark.createDataFrame(final.importances(), "feature string, importance double")
     return top_k(imp, [F.col("importance").desc(), F.col("feature")], k).select("rank", "feature", "importance")
+
+
+def backtest_seasons(spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """Every season but the first scored by a forest fitted on all earlier ones, beside a naive guess.
+
+    The naive guess is the most frequent result so far.  Features are built once;
+    there is one fit for each season, and only the numbers of fixtures by season
+    and result are read back.
+    """
+    played = cut_lineage(_features(spark, data_dir).where(F.col("target").isNotNull()))
+    counts = {(r["Season"], r["target"]): r["count"] for r in played.groupBy("Season", "target").count().collect()}
+    seasons = sorted({season for season, _ in counts})
+    scored, rows = None, []
+    for season in seasons[1:]:
+        earlier = {c: sum(n for (s, t), n in counts.items() if s < season and t == c) for c in range(3)}
+        guess = max(earlier, key=lambda c: (earlier[c], -c))
+        of_season = {t: n for (s, t), n in counts.items() if s == season}
+        rows.append((season, sum(earlier.values()), sum(of_season.values()), of_season.get(guess, 0) / sum(of_season.values())))
+        part = fit_forest(played.where(F.col("Season") < season), settings).score(played.where(F.col("Season") == season)).select("Season", "target", "pred_class")
+        scored = part if scored is None else scored.unionByName(part)
+    known = spark.createDataFrame(rows, "Season string, trained bigint, scored bigint, naive_accuracy double")
+    if scored is None:
+        return known.select("Season", "trained", "scored", F.lit(0.0).alias("accuracy"), F.lit(0.0).alias("macro_precision"), "naive_accuracy")
+    scored = cut_lineage(scored)
+    return (known.join(metrics.accuracy(scored, groups=("Season",)).drop("n"), "Season").join(metrics.macro_precision(scored, groups=("Season",)), "Season")
+            .select("Season", "trained", "scored", "accuracy", "macro_precision", "naive_accuracy"))
+
+
+def projected_table(spark: SparkSession, data_dir: str, season: str = ft.TEST_SEASON, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """Expected final points of every team: points so far and those that the last refitted model expects from all remaining fixtures."""
+    wide, train, val, test = _splits(spark, data_dir)
+    final = fit_forest(train.unionByName(val).unionByName(test), settings)
+    side = lambda team, win: F.struct(F.col(team).alias("Team"), (3 * F.col(win) + F.col("p_draw")).alias("expected"))
+    ahead = (final.score(ft.upcoming(wide, season)).select(F.inline(F.array(side("Home", "p_home_win"), side("Away", "p_home_loss"))))
+             .groupBy("Team").agg(F.count("*").alias("remaining"), F.sum("expected").alias("expected")))
+    return (league_table(spark, data_dir).where(F.col("Season") == season).join(ahead, "Team", "left")
+            .select("Season", "Team", "played", "points", F.coalesce("remaining", F.lit(0)).cast("bigint").alias("remaining"),
+                    (F.col("points") + F.coalesce("expected", F.lit(0.0))).alias("expected_points")))

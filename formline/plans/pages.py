@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from formline.columns import BAR_COLUMNS, BAR_LABELS, GRID_COLUMNS, MATCH_KEY, STAT_COLUMNS
+from formline.columns import BAR_COLUMNS, BAR_LABELS, GRID_COLUMNS, MATCH_COLUMNS, MATCH_KEY, STAT_COLUMNS
 from formline.functions import dates
 from formline.functions import html as H
 from formline.functions import text
+from formline.operators.sequence import sequence_number
 from formline.plans import matches as mt
 from formline.plans import squads as sq
-from formline.session import spread
+from formline.session import cut_lineage, spread
 from formline.sources.tables import read_table
 
 # Lower-cased page text that marks a challenge or block page.
@@ -69,8 +70,17 @@ def latest_per_url(p: DataFrame) -> DataFrame:
     return p.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+def latest_pages(p: DataFrame) -> DataFrame:
+    """The pages themselves of the latest fetch per url; only ids and times are shuffled to rank them."""
+    latest = latest_per_url(p.select("page_id", "url", "fetched_at")).select(F.col("page_id").alias("_latest"))
+    return p.join(latest, F.col("page_id") == F.col("_latest"), "left_semi")
+
+
 def _map(p: DataFrame, body, schema: str) -> DataFrame:
-    return spread(p.select("page_id", "html")).mapInPandas(body, schema)
+    """Pages cut by ``body``.  Pages in fewer files than there are tasks are dealt out first; else the scan spreads them."""
+    rows = p.select("page_id", "html")
+    tasks = int(p.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (rows if len(rows.inputFiles()) >= tasks else spread(rows)).mapInPandas(body, schema)
 
 
 # -------------------------------------------------------------- fragments
@@ -158,7 +168,7 @@ def schedule_table(p: DataFrame) -> DataFrame:
 
 
 def schedule_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_per_url(good(pages(spark, data_dir), SCHEDULE))
+    return latest_pages(good(pages(spark, data_dir), SCHEDULE))
 
 
 def ingest_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,35 +287,33 @@ def split_made_attempted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_tokens(parts: DataFrame) -> DataFrame:
-    """Leaf-div tokens of the grid, header tokens dropped when they name the teams."""
-    t = parts.where(F.col("part") == "grid").select("page_id", "pos", "token", "home_name", "away_name")
-    page = Window.partitionBy("page_id")
-    t0 = F.max(F.when(F.col("pos") == 0, F.lower("token"))).over(page)
-    t2 = F.max(F.when(F.col("pos") == 2, F.lower("token"))).over(page)
-    n = F.max("pos").over(page) + 1
-    drop = (n >= 3) & F.coalesce(t0.contains(F.lower("home_name")), F.lit(False)) | \
-        (n >= 3) & F.coalesce(t2.contains(F.lower("away_name")), F.lit(False))
+    """Leaf-div tokens of each grid, header tokens dropped when they name the teams."""
+    t = parts.where(F.col("part") == "grid").select("page_id", "section", "pos", "token", "home_name", "away_name")
+    grid = Window.partitionBy("page_id", "section")
+    t0 = F.max(F.when(F.col("pos") == 0, F.lower("token"))).over(grid)
+    t2 = F.max(F.when(F.col("pos") == 2, F.lower("token"))).over(grid)
+    drop = F.coalesce(t0.contains(F.lower("home_name")), F.lit(False)) | F.coalesce(t2.contains(F.lower("away_name")), F.lit(False))
     return t.withColumn("_drop", drop).where((F.col("pos") < 0) | ~(F.col("_drop") & (F.col("pos") < 3))).drop("_drop")
 
 
-def grid_labels(tokens: DataFrame) -> DataFrame:
-    """(page_id, pos, raw label, canonical, home value, away value) for each label token."""
+def grid_labels(tokens: DataFrame, number=text.page_number) -> DataFrame:
+    """(page_id, section, pos, raw label, canonical, home value, away value) for each label token."""
     t = tokens.where(F.col("pos") >= 0)
-    t = t.withColumn("num", text.page_number(F.col("token")))
-    before = Window.partitionBy("page_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy("page_id").orderBy("pos").rowsBetween(1, Window.unboundedFollowing)
-    t = t.select("page_id", "pos", "token", "num",
-                 F.last("num", ignorenulls=True).over(before).alias("home"),
-                 F.first("num", ignorenulls=True).over(after).alias("away"))
+    t = t.withColumn("num", number(F.col("token")))
+    grid = Window.partitionBy("page_id", "section").orderBy("pos")
+    t = t.select("page_id", "section", "pos", "token", "num",
+                 F.last("num", ignorenulls=True).over(grid.rowsBetween(Window.unboundedPreceding, -1)).alias("home"),
+                 F.first("num", ignorenulls=True).over(grid.rowsBetween(1, Window.unboundedFollowing)).alias("away"))
     labels = t.where(F.col("token").rlike("[A-Za-z]")).withColumn("canonical", text.canonical_label(F.col("token")))
     return labels.where(F.col("canonical") != "")
 
 
 def grid_long(labels: DataFrame) -> DataFrame:
-    first = labels.groupBy("page_id", "canonical").agg(F.min_by(F.struct("home", "away"), "pos").alias("v"))
-    return first.select("page_id", F.inline(F.array(
-        F.struct(F.concat(F.lit("Home"), F.col("canonical"), F.lit("Made")).alias("name"), F.col("v.home").alias("value")),
-        F.struct(F.concat(F.lit("Away"), F.col("canonical"), F.lit("Made")).alias("name"), F.col("v.away").alias("value")),
+    """(page_id, stat column, value): of equal labels each side takes the first value that is not NULL."""
+    first = [F.min(F.when(F.col(side).isNotNull(), F.struct("section", "pos", F.col(side).alias("value"))))["value"].alias(side) for side in ("home", "away")]
+    return labels.groupBy("page_id", "canonical").agg(*first).select("page_id", F.inline(F.array(
+        F.struct(F.concat(F.lit("Home"), F.col("canonical"), F.lit("Made")).alias("name"), F.col("home").alias("value")),
+        F.struct(F.concat(F.lit("Away"), F.col("canonical"), F.lit("Made")).alias("name"), F.col("away").alias("value")),
     ))).where(F.col("value").isNotNull())
 
 
@@ -346,14 +354,14 @@ def assemble_report_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- match reports
 
-def pending_stats(m: DataFrame, done: DataFrame, p: DataFrame) -> DataFrame:
-    """Statistics of pending report urls that have a good fetch (the latest one)."""
+def pending_stats(m: DataFrame, done: DataFrame, p: DataFrame, keep=()) -> DataFrame:
+    """Statistics of pending report urls that have a good fetch (the latest one), after the page columns ``keep``."""
     pend = mt.pending(m, done).select(*MATCH_KEY, "MatchReport")
     rp = good(p, REPORT).join(pend.select(F.col("MatchReport").alias("url")), "url", "left_semi")
-    latest = latest_per_url(rp)
-    stats = report_stats(latest)
+    latest = latest_pages(rp)
+    stats = report_stats(latest, keep=("url", "page_id", "fetched_at"))
     return pend.join(stats, pend["MatchReport"] == stats["url"]).select(
-        *MATCH_KEY, F.col("MatchReport").alias("MatchReportUrl"), *STAT_COLUMNS)
+        *keep, *MATCH_KEY, F.col("MatchReport").alias("MatchReportUrl"), *STAT_COLUMNS)
 
 
 def ingest_match_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,7 +381,7 @@ def refresh(schedule_rows: DataFrame, p: DataFrame) -> DataFrame:
     sched = schedule_rows.select(*SCHEDULE_COLUMNS)
     links = sched.where(F.col("MatchReport").isNotNull()).select(
         *[F.col(c).alias(f"_{c}") for c in MATCH_KEY], F.col("MatchReport").alias("_link")).distinct()
-    rp = latest_per_url(good(p, REPORT).join(links.select(F.col("_link").alias("url")), "url", "left_semi"))
+    rp = latest_pages(good(p, REPORT).join(links.select(F.col("_link").alias("url")), "url", "left_semi"))
     stats = report_stats(rp, keep=("page_id", "url", "fetched_at"))
     keyed = stats.join(links, stats["url"] == links["_link"])
     w = Window.partitionBy(*[f"_{c}" for c in MATCH_KEY]).orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
@@ -389,13 +397,77 @@ def refresh(schedule_rows: DataFrame, p: DataFrame) -> DataFrame:
 def refresh_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches table rebuilt from schedule pages and the statistics of their report pages."""
     p = pages(spark, data_dir)
-    return refresh(schedule_table(latest_per_url(good(p, SCHEDULE))), p)
+    return refresh(schedule_table(latest_pages(good(p, SCHEDULE))), p)
+
+
+def cell_long(parts: DataFrame) -> DataFrame:
+    """(page_id, stat column, value) of the headline statistics, read from the two cells below each label."""
+    cells = parts.where(F.col("part") == "cell").select("page_id", "section", "pos", "token")
+    label = {exact: stat for _, exact, _, stat in _LABELS}
+    names = F.create_map(*[F.lit(x) for pair in label.items() for x in pair])
+    labels = cells.select("page_id", (F.col("section") + 1).alias("section"), F.try_element_at(names, F.lower("token")).alias("stat")).where("stat is not null")
+    sides = cells.where("pos <= 2").join(labels, ["page_id", "section"])
+    m = text.made_attempted(F.col("token"))
+    poss, side = F.col("stat") == "Possession", F.when(F.col("pos") == 1, "Home").otherwise("Away")
+    values = F.array(*[F.struct(F.concat(side, "stat", F.lit(name)).alias("name"), value.alias("value")) for name, value in (
+        ("Made", F.when(poss, m["pct"]).when(m["att"].isNotNull(), m["made"])), ("Att", m["att"]), ("Pct", m["pct"]))])
+    long = sides.select("page_id", "section", F.inline(values)).where(F.col("value").isNotNull())
+    return long.groupBy("page_id", "name").agg(F.min_by("value", "section").alias("value"))
+
+
+# Statistics that hold a percentage of the other side where they were read from the next texts after a label.
+MISREAD = [c for c in BAR_COLUMNS if c.startswith("Away") and not c.startswith("AwayPossession")]
+
+
+def repaired_stats(m: DataFrame, p: DataFrame) -> DataFrame:
+    """The matches with both sides' statistics from the latest good report page that has any.
+
+    A value that the page lacks stays as stored, except those that were misread.
+    """
+    linked = good(p, REPORT).where(F.col("html").contains("team_stats")).join(m.select(F.col("MatchReport").alias("url")), "url", "left_semi")
+    parts = report_parts(linked)
+    usable = linked.select("page_id", "url", "fetched_at").join(parts.where("pos = -1").select("page_id").distinct(), "page_id", "left_semi")
+    latest = latest_per_url(usable).select("page_id", F.col("url").alias("_url"))
+    whole = lambda c: F.coalesce(text.page_number(c), F.when(c.rlike("^[0-9]+$"), c.try_cast("double")))
+    long = cell_long(parts).withColumn("prio", F.lit(0)).unionByName(grid_long(grid_labels(grid_tokens(parts), whole)).withColumn("prio", F.lit(1)))
+    best = long.where(F.col("name").isin(*STAT_COLUMNS)).groupBy("page_id", "name").agg(F.min_by("value", "prio").alias("value"))
+    read = latest.join(_wide(best, STAT_COLUMNS), "page_id").select("_url", *[F.col(c).alias(f"_{c}") for c in STAT_COLUMNS])
+    stored = lambda c: F.lit(None).cast("double") if c in MISREAD else F.col(c)
+    return m.join(read, m["MatchReport"] == read["_url"], "left").select(
+        *[F.coalesce(f"_{c}", stored(c)).alias(c) if c in STAT_COLUMNS else F.col(c) for c in MATCH_COLUMNS])
+
+
+def repair_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches table with misread statistics replaced by both sides' true figures from the stored report pages."""
+    return repaired_stats(mt.build_matches_table(spark, data_dir), pages(spark, data_dir))
+
+
+def changed_stats(p: DataFrame) -> DataFrame:
+    """Statistics that differ between a good report fetch and the good one of the same url just before it.
+
+    Only urls fetched more than once are parsed.  Fetches are numbered per url and
+    each is joined to the next, so a url fetched very often stays spread out.
+    """
+    fetched = good(p, REPORT)
+    again = fetched.groupBy("url").count().where("count > 1").select("url")
+    stats = report_stats(fetched.join(again, "url", "left_semi"), keep=("page_id", "url", "fetched_at"))
+    numbered = sequence_number(stats.select("page_id", "url", "fetched_at", F.array(*STAT_COLUMNS).alias("now")), ["url"], ["fetched_at", "page_id"], "_seq")
+    before = numbered.select(F.col("url").alias("_url"), (F.col("_seq") + 1).alias("_next"), F.col("page_id").alias("previous_page_id"), F.col("now").alias("old"))
+    pairs = numbered.join(before, (F.col("url") == F.col("_url")) & (F.col("_seq") == F.col("_next")))
+    values = F.arrays_zip(F.array(*map(F.lit, STAT_COLUMNS)).alias("statistic"), F.col("old").alias("old_value"), F.col("now").alias("new_value"))
+    return (pairs.select("url", "previous_page_id", "page_id", "fetched_at", F.inline(values))
+            .where(~F.col("old_value").eqNullSafe(F.col("new_value"))))
+
+
+def report_refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics that changed between good fetches of the same match report."""
+    return changed_stats(pages(spark, data_dir).unionByName(read_table(spark, data_dir, "report_refetches")))
 
 
 # ------------------------------------------------------------------ squads
 
 def squad_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_per_url(good(pages(spark, data_dir), SQUAD))
+    return latest_pages(good(pages(spark, data_dir), SQUAD))
 
 
 def _thousands(c: F.Column) -> F.Column:
@@ -498,22 +570,28 @@ FROM counted"""
 
 # ------------------------------------------------------------------ sinks
 
+def latest_reports(reports: DataFrame) -> DataFrame:
+    """One row per report url, the last recorded; a run that was repeated after a crash has recorded some twice."""
+    w = Window.partitionBy("MatchReportUrl").orderBy(F.col("recorded_at").desc())
+    return reports.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "recorded_at")
+
+
 def record_match_reports(spark: SparkSession, data_dir: str, reports_path: str, done_path: str,
                          matches_path: str | None = None) -> DataFrame:
     """One ingest run: append extracted reports, record their urls, rebuild the affected seasons.
 
     Urls whose pages all failed are not recorded, so the next run retries them.
-    Returns the rows appended.
+    ``latest_reports`` reads the stored reports.  Returns the rows appended.
     """
-    m = mt.matches(spark, data_dir).persist()
-    stats = ingest_match_reports(spark, data_dir).persist()
-    stats.write.mode("append").parquet(reports_path)
+    m = mt.matches(spark, data_dir)
+    stats = cut_lineage(ingest_match_reports(spark, data_dir))
+    stats.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(reports_path)
     stats.select(F.col("MatchReportUrl").alias("url"), F.date_format("Date", "yyyy-MM-dd 00:00:00+00:00").alias("Date"),
                  "Home", "Away", F.current_timestamp().alias("processed_at")) \
         .write.mode("append").parquet(done_path)
     if matches_path is not None:
         seasons = stats.join(m.select(*MATCH_KEY, "Season"), MATCH_KEY).select("Season").distinct()
-        mt.rebuild_seasons(m, spark.read.parquet(reports_path), seasons, matches_path)
+        mt.rebuild_seasons(m, latest_reports(spark.read.parquet(reports_path)), seasons, matches_path)
     return stats
 
 

@@ -59,3 +59,44 @@ def test_forest_beats_the_majority_class_on_held_out_rows(spark, sf01):
     scored = model.train_forest(spark, sf01).toPandas()
     majority = scored.target.value_counts(normalize=True).max()
     assert (scored.pred_class == scored.target).mean() > majority
+
+
+def test_thresholds_are_learned_on_validation_rows_and_kept(spark, sf01, tmp_path):
+    result = model.run(spark, sf01, SMALL, default=2, learn_thresholds=True)
+    t = result.thresholds.first()
+    rows = result.predictions.collect()
+    assert len(rows) == 10 and all(0.25 <= x <= 0.83 for x in (t.t0, t.t1, t.t2)) and 0 <= t.score <= 1
+    for r in rows:
+        p = (r.p_home_loss, r.p_draw, r.p_home_win)
+        reached = [c for c in range(3) if p[c] >= (r.t0, r.t1, r.t2)[c]]
+        assert (r.t0, r.t1, r.t2) == (t.t0, t.t1, t.t2)
+        assert r.pred_class == max(reached, key=lambda c: (p[c], -c), default=2)
+    macro = {r.label: r.precision for r in result.validation.collect()}["macro avg"]
+    assert macro == pytest.approx(t.score)
+    model.write_run(result, str(tmp_path))
+    assert spark.read.csv(f"{tmp_path}/thresholds", header=True).count() == 1
+
+
+def test_overlapping_seasons_give_a_warning():
+    with pytest.warns(UserWarning, match="2023-2024"):
+        model.SeasonSplit(val="2023-2024").warn_overlap()
+
+
+def test_backtest_trains_on_earlier_seasons_only(spark, sf01):
+    rows = sorted(model.backtest_seasons(spark, sf01, SMALL).collect(), key=lambda r: r.Season)
+    played = features.features(spark, sf01).select("Season", "target").toPandas()
+    seasons = sorted(played.Season.unique())
+    assert [r.Season for r in rows] == seasons[1:]
+    for r in rows:
+        earlier, own = played[played.Season < r.Season].target, played[played.Season == r.Season].target
+        guess = earlier.value_counts().sort_index().idxmax()
+        assert (r.trained, r.scored, r.naive_accuracy) == (len(earlier), len(own), pytest.approx((own == guess).mean()))
+        assert r.accuracy * r.scored == pytest.approx(round(r.accuracy * r.scored)) and 0 <= r.macro_precision <= 1
+
+
+def test_projected_points(spark, sf01):
+    rows = model.projected_table(spark, sf01, settings=SMALL).collect()
+    left = sum(r.remaining for r in rows) / 2
+    assert left > 0 and 2 * left - 1e-6 <= sum(r.expected_points - r.points for r in rows) <= 3 * left + 1e-6
+    for r in rows:
+        assert r.points <= r.expected_points <= r.points + 3 * r.remaining
