@@ -54,31 +54,32 @@ def cut_long_texts(docs: DataFrame, chunk: int = CHUNK, overlap: int = OVERLAP)
     """Texts as pieces that can be encoded apart: doc_id, piece, n_pieces and text.
 
     A text of up to ``chunk`` characters is one piece. Neighbouring chunks whose
-    boundaries never meet in their overlap stay one piece.
+    boundaries never meet in their overlap stay one piece. Longer texts are told
+    apart by a hash of id and text, so those without an id are kept.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), F.length(text).alias("length"))
     short = rows.where(F.col("length") <= chunk).select("doc_id", F.lit(0).alias("piece"), F.lit(1).alias("n_pieces"), "text")
-    long = rows.where(F.col("length") > chunk)
+    long = rows.where(F.col("length") > chunk).withColumn("key", F.xxhash64("doc_id", "text"))
 
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [boundaries(t, 0, len(t)) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "start": batch["start"],
+            yield pd.DataFrame({"key": batch["key"], "start": batch["start"],
                                 "head": [[b + s for b in x if b < overlap] for x, s in zip(found, batch["start"])],
                                 "tail": [[b + s for b in x if b >= chunk] for x, s in zip(found, batch["start"])]})
 
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(chunk))
-    chunks = (long.select("doc_id", "text", F.explode_outer(starts).alias("start"))
-              .select("doc_id", "start", F.substring("text", F.col("start") + 1, F.lit(chunk + overlap)).alias("text")))
-    marks = (chunks.repartition("doc_id", "start").mapInPandas(mark, "doc_id bigint, start int, head array<int>, tail array<int>"))
-    following = F.lead("head").over(Window.partitionBy("doc_id").orderBy("start"))
+    chunks = (long.select("key", "text", F.explode_outer(starts).alias("start"))
+              .select("key", "start", F.substring("text", F.col("start") + 1, F.lit(chunk + overlap)).alias("text")))
+    marks = (chunks.repartition("key", "start").dropDuplicates(["key", "start"]).mapInPandas(mark, "key bigint, start int, head array<int>, tail array<int>"))
+    following = F.lead("head").over(Window.partitionBy("key").orderBy("start"))
     cuts = (marks.withColumn("cut", F.array_min(F.array_intersect("tail", following)))
-            .groupBy("doc_id").agg(F.array_sort(F.collect_set("cut")).alias("cuts")))
+            .groupBy("key").agg(F.array_sort(F.collect_set("cut")).alias("cuts")))
     edges = F.concat(F.array(F.lit(0)), "cuts", F.array("length"))
     pieces = F.transform(F.sequence(F.lit(1), F.size("cuts") + 1), lambda i: F.struct(
         (i - 1).alias("piece"), F.substring("text", F.get(edges, i - 1) + 1, F.get(edges, i) - F.get(edges, i - 1)).alias("text")))
-    cut = (long.join(cuts, "doc_id").select("doc_id", (F.size("cuts") + 1).alias("n_pieces"), F.explode_outer(pieces).alias("x"))
+    cut = (long.join(cuts, "key").select("doc_id", (F.size("cuts") + 1).alias("n_pieces"), F.explode_outer(pieces).alias("x"))
            .select("doc_id", "x.piece", "n_pieces", "x.text"))
     return short.union(cut)
 

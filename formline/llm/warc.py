@@ -26,27 +26,34 @@ def header_text(fields: dict[str, Column]) -> Column:
     return F.concat(F.lit(f"WARC/1.1{END}"), F.concat_ws("", *lines), F.lit(END))
 
 
-def write_archive(pages: DataFrame, folder: str) -> None:
+def write_archive(pages: DataFrame, folder: str, fetched_at: Column | None = None) -> None:
     """Write ``payloads`` and ``headers`` below a new folder.
 
     ``pages`` has a unique page_id, url and html; further columns are ignored. A
     null html is an empty payload, a null url leaves out the target. Of pages
     with equal payloads the one with the largest page_id is the response, the
-    others revisit it.
+    others revisit it. ``fetched_at`` gives the records' dates; without it they are
+    dated by the time of writing. Of repeated rows each gives a record, and the
+    payload is stored once.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("address"), F.col("html").isNull().alias("missing"))
-    described = rows.select("page_id", "url", "address", "missing", F.octet_length("payload").cast("bigint").alias("length"),
+    date = F.date_format(F.to_utc_timestamp(F.current_timestamp() if fetched_at is None else fetched_at, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    rows = pages.select("page_id", "url", date.alias("date"), payload.alias("payload"), F.sha2(payload, 256).alias("address"), F.col("html").isNull().alias("missing"))
+    described = rows.select("page_id", "url", "date", "address", "missing", F.octet_length("payload").cast("bigint").alias("length"),
                             base32_sha1(F.col("payload")).alias("digest"))
     holders = rows.groupBy("address").agg(F.max("page_id").alias("holder"))
+    repeated = rows.groupBy(F.col("page_id").alias("again")).count().where("count > 1").select("again")
     # One small row per distinct payload decides; the bytes stay where they are read.
     bytes_once = rows.join(holders.select("holder"), rows["page_id"] == F.col("holder"), "left_semi")
+    again = F.col("page_id") == F.col("again")
+    bytes_once = bytes_once.join(repeated, again, "left_anti").union(bytes_once.join(repeated, again, "left_semi").dropDuplicates(["address"]))
     bytes_once.select("address", "payload").write.option("compression", "zstd").parquet(f"{folder}/payloads")
     revisit = F.col("page_id") != F.col("holder")
     record = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
     head = header_text({
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": record(F.col("page_id")),
+        "WARC-Date": F.col("date"),
         "WARC-Target-URI": F.regexp_replace("url", r"[\r\n]", ""),
         "WARC-Refers-To": F.when(revisit, record(F.col("holder"))),
         "WARC-Profile": F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
@@ -99,12 +106,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     Sizes and digests of responses are computed from the bytes read; revisits
     take them from the response they refer to.
     """
-    records = read_archive(spark, folder)
-    held = records.where("payload is not null").select(
-        F.col("page_id").alias("holder"), F.octet_length("payload").cast("bigint").alias("payload_bytes"),
-        base32_sha1(F.col("payload")).alias("payload_digest"))
+    held = spark.read.parquet(f"{folder}/payloads").select("address", checked_payload().alias("payload")).select(
+        "address", F.octet_length("payload").cast("bigint").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest"))
     headers = spark.read.parquet(f"{folder}/headers")
     refers = F.regexp_extract(F.coalesce(field(F.col("header"), "WARC-Refers-To"), F.lit("")), r"<urn:page:(-?\d+)>", 1)
-    return (headers.select("page_id", "holder", field(F.col("header"), "WARC-Type").alias("record_type"),
+    return (headers.select("page_id", "address", field(F.col("header"), "WARC-Type").alias("record_type"),
                            F.when(refers != "", refers).cast("bigint").alias("refers_to"))
-            .join(held, "holder").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+            .join(held, "address").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
