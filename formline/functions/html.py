@@ -31,13 +31,15 @@ _ATTR = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?"
 def tokens(doc: str):
     """(kind, start, end, name, attrs, text) for 'start', 'end', 'comment' and 'text' pieces."""
     for m in _TOKEN.finditer(doc):
-        if m.group(1) is not None:
-            yield ("comment", m.start(), m.end(), None, None, m.group(1))
-        elif m.group(3) is not None:
-            kind = "end" if m.group(2) else "start"
-            yield (kind, m.start(), m.end(), m.group(3).lower(), m.group(4), None)
-        elif m.group(5) is not None:
-            yield ("text", m.start(), m.end(), None, None, m.group(5))
+        # The last group that took part tells the kind of piece; declarations have none.
+        last, (start, end) = m.lastindex, m.span()
+        if last == 5:
+            yield ("text", start, end, None, None, m[5])
+        elif last == 4:
+            slash, name, attrs = m.group(2, 3, 4)
+            yield ("end" if slash else "start", start, end, name.lower(), attrs, None)
+        elif last == 1:
+            yield ("comment", start, end, None, None, m[1])
 
 
 def attributes(raw: str | None) -> dict:

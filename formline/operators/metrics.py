@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formline.session import cut_lineage
+
 
 def confusion_counts(df: DataFrame, truth: str, pred: str, groups=()) -> DataFrame:
     return df.groupBy(*groups, F.col(truth).alias("truth"), F.col(pred).alias("pred")).agg(F.count("*").alias("n"))
@@ -49,7 +51,7 @@ def accuracy(df: DataFrame, truth: str = "target", pred: str = "pred_class", gro
 
 def class_report(df: DataFrame, truth: str = "target", pred: str = "pred_class") -> DataFrame:
     """Precision, recall, F1 and support per class, plus macro and weighted means."""
-    pc = per_class(confusion_counts(df, truth, pred)).persist()
+    pc = cut_lineage(per_class(confusion_counts(df, truth, pred)))
     classes = pc.select(F.col("cls").cast("string").alias("label"), "precision", "recall", "f1", "support")
     total = F.sum("support")
     macro = pc.agg(F.lit("macro avg").alias("label"), F.avg("precision").alias("precision"),

@@ -8,7 +8,6 @@ team however many fixtures it has; the result is regrouped by fixture.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from formline.columns import (
 from formline.operators.ranking import top_k
 from formline.operators.sequence import sequence_number
 from formline.plans import matches as mt
+from formline.session import cut_lineage
 
 TRAIN_SEASONS = ("2021-2022", "2022-2023", "2023-2024")
 VAL_SEASON = "2024-2025"
@@ -141,10 +141,10 @@ def features(spark: SparkSession, data_dir: str, drop_unknown: bool = True) -> D
     """The wide feature table over the matches table.
 
     The deduplicated matches feed the codes, the calendar columns and the form
-    windows, so they are kept (memory, then disk) instead of being rebuilt
-    from the stored rows for each.
+    windows, so they are stored once instead of being rebuilt from the stored
+    rows for each.
     """
-    f = feature_table(mt.matches(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK))
+    f = feature_table(cut_lineage(mt.matches(spark, data_dir)))
     return f.where(F.col("target").isNotNull()) if drop_unknown else f
 
 

@@ -140,7 +140,7 @@ _SCHEDULE_FIELDS = ["Week", "Day", "Date", "Time", "Home", "HomexG", "Score", "A
 
 def schedule_table(p: DataFrame) -> DataFrame:
     """Fixture rows of the schedule table of each page (pages: page_id, url, html)."""
-    cells = _map(p, H.schedule_cell_rows, H.CELL_SCHEMA).persist()
+    cells = cut_lineage(_map(p, H.schedule_cell_rows, H.CELL_SCHEMA))
     head = cells.where(F.col("in_head") & ~F.coalesce(F.col("row_class"), F.lit("")).contains("over_header"))
     head = head.groupBy("page_id", "cell_no").agg(F.max_by("text", "row_no").alias("header"))
     xg = Window.partitionBy("page_id").orderBy("cell_no")
@@ -201,7 +201,7 @@ def write_schedules(df: DataFrame, path: str) -> None:
 
 def attach_report_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schedule rows with the report link rows of the same page; repeated link rows repeat the fixture."""
-    p = schedule_pages(spark, data_dir).persist()
+    p = schedule_pages(spark, data_dir)
     sched = schedule_table(p).select("page_id", "url", "Season", *MATCH_KEY)
     links = link_rows(p).select("page_id", *[F.col(c).alias(f"_{c}") for c in MATCH_KEY], F.col("url").alias("MatchReport"))
     cond = [sched["page_id"] == links["page_id"]] + [sched[c] == links[f"_{c}"] for c in MATCH_KEY]
@@ -216,7 +216,7 @@ _LABELS = [(lab, lab.lower(), lab.split()[0].lower(), "".join(w.capitalize() for
 def report_parts(p: DataFrame) -> DataFrame:
     """Bar and grid tokens of report pages from one pass over each page (kept for reuse)."""
     parts = _map(p, H.report_part_rows, H.PART_SCHEMA)
-    return parts.withColumn("token", F.when(F.col("pos") >= 0, text.normalize_text(F.col("token")))).persist()
+    return cut_lineage(parts.withColumn("token", F.when(F.col("pos") >= 0, text.normalize_text(F.col("token")))))
 
 
 def bar_tokens(parts: DataFrame) -> DataFrame:
@@ -500,7 +500,7 @@ def squad_page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season: fixtures, links, completed and future fixtures, processed urls, fetch outcomes, duplicates."""
     rows = mt.clean_match_rows(read_table(spark, data_dir, "match_rows"))
-    m = mt.keep_last(rows).persist()
+    m = cut_lineage(mt.keep_last(rows))
     done = read_table(spark, data_dir, "done_reports")
     p = pages(spark, data_dir)
     base = m.groupBy("Season").agg(
@@ -598,7 +598,7 @@ def record_match_reports(spark: SparkSession, data_dir: str, reports_path: str,
 def write_raw_squad_sheets(spark: SparkSession, data_dir: str, path: str) -> None:
     """Store each season's Squad Standard Stats table as its two-header-row sheet lines (c00..c31)."""
     p = squad_pages(spark, data_dir)
-    cells = _map(p, H.squad_cell_rows, H.CELL_SCHEMA).persist()
+    cells = cut_lineage(_map(p, H.squad_cell_rows, H.CELL_SCHEMA))
     season = dates.url_season(F.col("url"))
     head = cells.where(F.col("in_head")).withColumn(
         "_cells", F.sequence(F.lit(0), F.col("colspan") - 1)).select("*", F.explode("_cells").alias("_k"))
@@ -613,4 +613,3 @@ def write_raw_squad_sheets(spark: SparkSession, data_dir: str, path: str) -> Non
     out = wide.join(p.select("page_id", season.alias("Season")), "page_id").drop("page_id")
     (out.repartitionByRange("Season", "line_no").sortWithinPartitions("line_no")
         .write.mode("overwrite").partitionBy("Season").parquet(path))
-    cells.unpersist()
