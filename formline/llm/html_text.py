@@ -59,6 +59,8 @@ class LineReader(HTMLParser):
         super().__init__(convert_charrefs=False)
         self.open: list[tuple[str, bool]] = []
         self.lines: list[tuple[str, int]] = []
+        # For each line, whether it is inside an article or main element.
+        self.within: list[bool] = []
         # Lines outside furniture, with whether each is a heading; they count on pages without an article or main element.
         self.plain: list[tuple[str, int, bool]] = []
         self.article = False
@@ -75,6 +77,7 @@ class LineReader(HTMLParser):
         line = " ".join("".join(self.text).split())
         if line and not (self.framed() and self.inside("article", "main")):
             self.lines.append((line, 0 if self.framed() else max(len(line) - self.linked, 0)))
+            self.within.append(self.inside("article", "main"))
             if not self.framed():
                 self.plain.append((*self.lines[-1], self.inside(*HEADINGS)))
         self.text, self.linked = [], 0
@@ -123,6 +126,14 @@ def with_linked(lines: list[tuple[str, int, bool]], window: int) -> list[tuple[s
     return out
 
 
+def weighed_by_place(lines: list[tuple[str, int]], within: list[bool]) -> list[tuple[str, int]]:
+    """The lines without the weight of those outside the article, if most of the page's text is in it."""
+    inside = sum(w for (_, w), inner in zip(lines, within) if inner)
+    if 2 * inside < sum(w for _, w in lines):
+        return lines
+    return [(line, w if inner else 0) for (line, w), inner in zip(lines, within)]
+
+
 def main_text(html: str | None, window: int = WINDOW) -> str:
     """The blocks between surge and dive, joined by blank lines; empty where no line has weight.
 
@@ -136,6 +147,8 @@ def main_text(html: str | None, window: int = WINDOW) -> str:
     reader.close()
     reader.end_line()
     lines = reader.lines if reader.article else with_linked(reader.plain, window)
+    if reader.article:
+        lines = weighed_by_place(lines, reader.within)
     weights = [w for _, w in lines]
     sums = [sum(weights[max(0, i - window):i + window + 1]) for i in range(len(weights))]
     stretches, start = [], None

@@ -213,3 +213,11 @@ def test_main_text_without_an_article_element_is_whole(between):
     page = (f"{links}<div><h1><a href='/1'>A title</a></h1><p>The first part.</p><p><a href='/2'>A linked paragraph.</a></p><p>More.</p>{between}"
             f"<p>The last part.</p></div>{links}<p>&copy; Example</p>")
     assert html_text.main_text(page) == "A title\n\nThe first part.\n\nA linked paragraph.\n\nMore.\n\nThe last part."
+
+
+def test_main_text_leaves_out_headers_and_notices_that_are_plain_blocks():
+    # Made-up page: what frames the article is neither an element nor a class of page furniture.
+    page = ("<div class='header'><p>Daily news for all.</p></div><article><h1>A title</h1><p>All of the text stands here, and it is long.</p></article>"
+            "<div><p>Legal notice.</p></div><div class='last'>Privacy</div>")
+    assert html_text.main_text(page) == "A title\n\nAll of the text stands here, and it is long."
+    assert html_text.main_text("<article><p>Teaser.</p></article><div><p>The text itself is outside the only article element.</p></div>").endswith("element.")
