@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formline.llm.storage import stored
+
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 END = "\r\n"
 
@@ -42,11 +44,13 @@ def write_archive(pages: DataFrame, folder: str, fetched_at: Column | None = Non
     described = rows.select("page_id", "url", "date", "address", "missing", F.octet_length("payload").cast("bigint").alias("length"),
                             base32_sha1(F.col("payload")).alias("digest"))
     holders = rows.groupBy("address").agg(F.max("page_id").alias("holder"))
-    repeated = rows.groupBy(F.col("page_id").alias("again")).count().where("count > 1").select("again")
+    repeated = stored(rows.groupBy(F.col("page_id").alias("again")).count().where("count > 1").select("again"), "repeated")
     # One small row per distinct payload decides; the bytes stay where they are read.
     bytes_once = rows.join(holders.select("holder"), rows["page_id"] == F.col("holder"), "left_semi")
     again = F.col("page_id") == F.col("again")
-    bytes_once = bytes_once.join(repeated, again, "left_anti").union(bytes_once.join(repeated, again, "left_semi").dropDuplicates(["address"]))
+    # Without repeated rows the pages need no second reading.
+    if not repeated.isEmpty():
+        bytes_once = bytes_once.join(repeated, again, "left_anti").union(bytes_once.join(repeated, again, "left_semi").dropDuplicates(["address"]))
     bytes_once.select("address", "payload").write.option("compression", "zstd").parquet(f"{folder}/payloads")
     revisit = F.col("page_id") != F.col("holder")
     record = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
