@@ -114,12 +114,13 @@ def link_buckets(buckets: DataFrame, load_sets: Callable[[DataFrame], DataFrame]
     """
     by_bucket = Window.partitionBy("bucket")
 
-    def apart(members: DataFrame) -> DataFrame:
+    def apart(members: DataFrame, component: str = "component") -> DataFrame:
         """Buckets with members of different components."""
-        return (members.withColumns({"low": F.min("component").over(by_bucket), "high": F.max("component").over(by_bucket)})
-                .where("low < high").select("bucket", "key", "component").distinct())
+        return (members.withColumns({"low": F.min(component).over(by_bucket), "high": F.max(component).over(by_bucket)})
+                .where("low < high").select("bucket", "key", F.col(component).alias("component")).distinct())
 
-    members = stored(apart(buckets.select("bucket", "key", F.col("key").alias("component"))), "buckets")
+    # Every key is its own component at first; named only after the shuffle, it is not sent twice.
+    members = stored(apart(buckets.select("bucket", "key"), "key"), "buckets")
     sets = stored(load_sets(members.select("key").distinct()), "sets")
     links = groups = None
     for step in range(STAR_ROUNDS + 1):
