@@ -2,9 +2,9 @@
 
 Every document gets a few word and line counts. Their transformed vectors are
 compared with robust estimates of the usual vector of the same language and
-source, found by minimum covariance determinant: start from medians, keep the
-closest share of the documents, take their mean and covariance, and repeat.
-Documents at a large Mahalanobis distance are rejected.
+source, found by minimum covariance determinant: from several starts, keep the
+closest share of the documents, take their mean and covariance, and repeat; the
+tightest result counts. Documents at a large Mahalanobis distance are rejected.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ WINDOW = 8
 # The smallest spread that counts for each feature, so that a constant one does not make every difference large.
 SPREADS = {"word_length": 0.1, "symbol_share": 0.6, "repeated_lines": 0.05, "echoed_words": 0.02}
 FEATURES = tuple(SPREADS)
+PAIRS = [(x, y) for x in FEATURES for y in FEATURES if x <= y]
 GROUP = ("lang", "source")
 CLOSEST = 0.75
 ROUNDS = 3
@@ -70,7 +71,7 @@ def vectors(counts: DataFrame) -> DataFrame:
 
 
 def inverted(estimates: DataFrame) -> DataFrame:
-    """Means and the inverse of the covariance matrix, by cofactors."""
+    """Means, the determinant of the covariance matrix as ``size``, and the inverse of the matrix, by cofactors."""
     def determinant(rows: tuple[str, ...], columns: tuple[str, ...]) -> Column:
         if not rows:
             return F.lit(1.0)
@@ -82,8 +83,8 @@ def inverted(estimates: DataFrame) -> DataFrame:
         return sign * determinant(tuple(f for f in FEATURES if f != x), tuple(f for f in FEATURES if f != y))
 
     whole = estimates.withColumn("size", determinant(FEATURES, FEATURES))
-    return whole.select(*[f"{g}_key" for g in GROUP], *[f"mean_{f}" for f in FEATURES],
-                        *[(cofactor(x, y) / F.col("size")).alias(f"i_{x}_{y}") for x in FEATURES for y in FEATURES if x <= y])
+    return whole.select(*[f"{g}_key" for g in GROUP], "start", "size", *[f"mean_{f}" for f in FEATURES],
+                        *[(cofactor(x, y) / F.col("size")).alias(f"i_{x}_{y}") for x, y in PAIRS])
 
 
 def distance() -> Column:
@@ -92,27 +93,44 @@ def distance() -> Column:
     return sum(off[x] * off[y] * F.col(f"i_{min(x, y)}_{max(x, y)}") for x in FEATURES for y in FEATURES)
 
 
+def closest(rows: DataFrame, estimates: DataFrame, share: float) -> DataFrame:
+    """For each estimate the share of its group's rows that lies closest to it."""
+    keys = [f"{g}_key" for g in GROUP]
+    far = rows.select(*keys, *FEATURES).join(estimates, keys).select(*keys, "start", *FEATURES, distance().alias("distance"))
+    most = far.groupBy(*keys, "start").agg(F.percentile_approx("distance", share).alias("most"))
+    return far.join(small(stored(most, "closest")), [*keys, "start"]).where("distance <= most")
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Means and steadied covariances of the rows of every group and start."""
+    return rows.groupBy(*[f"{g}_key" for g in GROUP], "start").agg(*[F.avg(f).alias(f"mean_{f}") for f in FEATURES], *[
+        (F.covar_pop(x, y) * CORRECTION + (SPREADS[x] ** 2 if x == y else 0.0)).alias(f"v_{x}_{y}") for x, y in PAIRS])
+
+
 def usual_vectors(rows: DataFrame) -> DataFrame:
     """Robust means and inverse covariances of every language and source.
 
-    A small group is held by the smallest spreads; one of a single document has
-    that document as its mean. Estimates are broadcast while they are few, so the
-    documents of a large group stay spread over the tasks that read them.
+    The search starts from the medians and quartiles, from the half of the rows
+    closest to them, and from all rows; of the three results the one with the
+    least determinant counts. A small group is held by the smallest spreads; one
+    of a single document has that document as its mean. Estimates are broadcast
+    while they are few, so the documents of a large group stay spread over the
+    tasks that read them.
     """
     keys = [f"{g}_key" for g in GROUP]
     quartiles = rows.groupBy(keys).agg(*[F.percentile_approx(f, [0.25, 0.5, 0.75]).alias(f) for f in FEATURES])
-    pairs = [(x, y) for x in FEATURES for y in FEATURES if x <= y]
-    start = quartiles.select(*keys, *[F.get(f, F.lit(1)).alias(f"mean_{f}") for f in FEATURES], *[
+    medians = quartiles.select(*keys, F.lit("medians").alias("start"), *[F.get(f, F.lit(1)).alias(f"mean_{f}") for f in FEATURES], *[
         (F.greatest(F.lit(SPREADS[x] ** 2), ((F.get(x, F.lit(2)) - F.get(x, F.lit(0))) / 1.349) ** 2) if x == y else F.lit(0.0))
-        .alias(f"v_{x}_{y}") for x, y in pairs])
-    now = small(stored(inverted(start), "vectors"))
+        .alias(f"v_{x}_{y}") for x, y in PAIRS])
+    first = small(stored(inverted(medians), "vectors"))
+    half = spread(closest(rows, first, 0.5).withColumn("start", F.lit("half")))
+    whole = spread(rows.withColumn("start", F.lit("all")))
+    now = small(stored(first.union(inverted(half.union(whole))), "vectors"))
     for _ in range(ROUNDS):
-        far = rows.join(now, keys).withColumn("distance", distance())
-        closest = small(stored(far.groupBy(keys).agg(F.percentile_approx("distance", CLOSEST).alias("most")), "closest"))
-        near = far.select(*keys, *FEATURES, "distance").join(closest, keys).where("distance <= most")
-        now = small(stored(inverted(near.groupBy(keys).agg(*[F.avg(f).alias(f"mean_{f}") for f in FEATURES], *[
-            (F.covar_pop(x, y) * CORRECTION + (SPREADS[x] ** 2 if x == y else 0.0)).alias(f"v_{x}_{y}") for x, y in pairs])), "vectors"))
-    return now
+        now = small(stored(inverted(spread(closest(rows, now, CLOSEST))), "vectors"))
+    found = F.struct(*[c for c in now.columns if c not in keys])
+    best = now.groupBy(keys).agg(F.min_by(found, F.struct("size", "start")).alias("best"))
+    return small(stored(best.select(*keys, "best.*"), "vectors"))
 
 
 def judge(docs: DataFrame) -> DataFrame:
