@@ -94,6 +94,30 @@ def form_table(m: DataFrame, venue_rows: int = 3, overall_rows: int = 5) -> Data
     return rolled.groupBy(*MATCH_KEY).agg(*aggs)
 
 
+def form_before(m: DataFrame, fixtures: DataFrame, venue_rows: int = 3, overall_rows: int = 5) -> DataFrame:
+    """The columns of ``form_table`` for a few fixtures only.
+
+    Each side of a fixture meets the earlier rows of its own team, of which only
+    the last ones that count are kept before anything is shuffled.
+    """
+    order = ["Date", "opponent", "side"]
+    asked = team_rows(fixtures).select(*MATCH_KEY, "side", "team", F.struct(*order).alias("_at"))
+    past = team_rows(m).select(F.col("team").alias("_team"), F.struct(*order).alias("_past"), *MEASURES)
+    both = asked.join(past, (F.col("team") == F.col("_team")) & (F.col("_past") < F.col("_at")))
+    grouped = both.select("*", F.explode(F.when(F.col("_past.side") == F.col("side"), F.array(F.lit("overall"), F.lit("venue")))
+                                         .otherwise(F.array(F.lit("overall")))).alias("_g"))
+    latest = Window.partitionBy(*MATCH_KEY, "side", "_g").orderBy(F.col("_past").desc())
+    last = grouped.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") <= max(venue_rows, overall_rows))
+
+    def means(side: str, group: str, rows: int, names) -> list[F.Column]:
+        counts = (F.col("side") == side) & (F.col("_g") == group) & (F.col("_rn") <= rows)
+        return [F.avg(F.when(counts, F.col(x))).alias(n) for x, n in zip(MEASURES, names)]
+
+    return last.groupBy(*MATCH_KEY).agg(
+        *means("Home", "venue", venue_rows, HOME_FORM), *means("Home", "overall", overall_rows, OVERALL_FORM),
+        *means("Away", "overall", overall_rows, OVERALL_FORM[len(MEASURES):]), *means("Away", "venue", venue_rows, AWAY_FORM))
+
+
 def home_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home team's means over its previous three home fixtures."""
     t = team_rows(mt.matches(spark, data_dir)).where("side = 'Home'")
@@ -117,14 +141,16 @@ def overall_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return over.groupBy(*MATCH_KEY).agg(*aggs).select(*MATCH_KEY, *OVERALL_FORM)
 
 
-def feature_table(m: DataFrame) -> DataFrame:
+def feature_table(m: DataFrame, fixtures: DataFrame | None = None) -> DataFrame:
     """Wide table: Season, key, the 66 predictors in model order, target and goals.
 
     Form is computed over all rows, so upcoming fixtures see every past result.
+    With ``fixtures``, a few rows of ``m``, only theirs are built.
     """
-    base = mt.with_target(mt.with_category_codes(mt.with_time_features(m)))
+    base = mt.with_target(mt.with_time_features(mt.with_category_codes(m, fixtures)))
     base = base.select("Season", *MATCH_KEY, "Time", "HomeGoals", "AwayGoals", "target", *CALENDAR_PREDICTORS)
-    return base.join(form_table(m), MATCH_KEY, "left").select(
+    form = form_table(m) if fixtures is None else form_before(m, fixtures)
+    return base.join(form, MATCH_KEY, "left").select(
         "Season", *MATCH_KEY, "Time", "HomeGoals", "AwayGoals", "target", *PREDICTORS)
 
 
@@ -204,10 +230,9 @@ def next_fixtures(spark: SparkSession, data_dir: str, k: int = 10, test=TEST_SEA
 
 def prediction_features(spark: SparkSession, data_dir: str, k: int = 10, test=TEST_SEASON) -> DataFrame:
     """Predictor rows of the fixtures being predicted, in model column order."""
-    wide = features(spark, data_dir, drop_unknown=False)
-    nxt = earliest(upcoming(mt.matches(spark, data_dir), test), k).select(*MATCH_KEY)
-    rows = wide.join(nxt, MATCH_KEY, "left_semi")
-    return long_predictors(rows, extra=()).orderBy(*MATCH_KEY, "position")
+    m = cut_lineage(mt.matches(spark, data_dir))
+    nxt = cut_lineage(earliest(upcoming(m, test), k).select(*m.columns))
+    return long_predictors(feature_table(m, nxt), extra=()).orderBy(*MATCH_KEY, "position")
 
 
 def write_prediction_features(df: DataFrame, path: str) -> None:
@@ -233,13 +258,15 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------ dashboard strength
 
-def _mean_present(cols) -> F.Column:
+def mean_present(cols) -> F.Column:
+    """Mean of the columns that are not NULL; NULL if none is."""
     vals = F.filter(F.array(*[F.col(c) for c in cols]), lambda x: x.isNotNull())
     total = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + x)
     return F.when(F.size(vals) > 0, total / F.size(vals))
 
 
-def _r2(x: F.Column) -> F.Column:
+def rounded(x: F.Column) -> F.Column:
+    """Rounded to two places, halves to the even neighbour."""
     return F.rint(x * F.lit(100.0)) / F.lit(100.0)
 
 
@@ -250,16 +277,16 @@ DEFENSE = ("xGA", "GA")
 def with_strength(wide: DataFrame) -> DataFrame:
     """Attack and defence strength of both sides from their form columns, and advantages."""
     out = wide.withColumns({
-        "HomeAttackStrength": _r2(_mean_present([f"HomeOverall_{m}_L5" for m in ATTACK])),
-        "HomeDefenseStrength": _r2(_mean_present([f"HomeOverall_{m}_L5" for m in DEFENSE])),
-        "AwayAttackStrength": _r2(_mean_present([f"AwayOverall_{m}_L5" for m in ATTACK] + [f"Away_{m}_L3" for m in ATTACK])),
-        "AwayDefenseStrength": _r2(_mean_present([f"AwayOverall_{m}_L5" for m in DEFENSE] + [f"Away_{m}_L3" for m in DEFENSE])),
+        "HomeAttackStrength": rounded(mean_present([f"HomeOverall_{m}_L5" for m in ATTACK])),
+        "HomeDefenseStrength": rounded(mean_present([f"HomeOverall_{m}_L5" for m in DEFENSE])),
+        "AwayAttackStrength": rounded(mean_present([f"AwayOverall_{m}_L5" for m in ATTACK] + [f"Away_{m}_L3" for m in ATTACK])),
+        "AwayDefenseStrength": rounded(mean_present([f"AwayOverall_{m}_L5" for m in DEFENSE] + [f"Away_{m}_L3" for m in DEFENSE])),
     })
     out = out.withColumns({
-        "HomeAdvantage": _r2(F.col("HomeAttackStrength") - F.col("AwayDefenseStrength")),
-        "AwayAdvantage": _r2(F.col("AwayAttackStrength") - F.col("HomeDefenseStrength")),
+        "HomeAdvantage": rounded(F.col("HomeAttackStrength") - F.col("AwayDefenseStrength")),
+        "AwayAdvantage": rounded(F.col("AwayAttackStrength") - F.col("HomeDefenseStrength")),
     })
-    return out.withColumn("NetAdvantage", _r2(F.col("HomeAdvantage") - F.col("AwayAdvantage")))
+    return out.withColumn("NetAdvantage", rounded(F.col("HomeAdvantage") - F.col("AwayAdvantage")))
 
 
 def team_strength(spark: SparkSession, data_dir: str) -> DataFrame:

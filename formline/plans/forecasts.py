@@ -42,13 +42,13 @@ def _p():
     return F.col("p_home_loss"), F.col("p_draw"), F.col("p_home_win")
 
 
-def outcomes(f: DataFrame, m: DataFrame) -> DataFrame:
-    """Forecasts paired with the played fixture of the same season and teams."""
+def outcomes(f: DataFrame, m: DataFrame, also=()) -> DataFrame:
+    """Forecasts paired with the played fixture of the same season and teams; ``also`` names further columns of ``m``."""
     played = mt.with_target(m).where(F.col("target").isNotNull()).select(
-        F.col("Season").alias("_s"), F.col("Home").alias("_h"), F.col("Away").alias("_a"), "target")
+        F.col("Season").alias("_s"), F.col("Home").alias("_h"), F.col("Away").alias("_a"), "target", *also)
     j = f.join(played, (f["Season"] == played["_s"]) & (strip_space(f["Home"]) == played["_h"])
                & (strip_space(f["Away"]) == played["_a"]), "inner")
-    return j.select("run_at", "Season", "Home", "Away", "pred_class", *PROBS, "target")
+    return j.select("run_at", "Season", "Home", "Away", "pred_class", *PROBS, "target", *also)
 
 
 def forecast_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -230,14 +230,14 @@ def code_dictionary(m: DataFrame, column: str) -> DataFrame:
     return code_dictionaries(m, (column,)).drop("column")
 
 
-def with_category_codes(m: DataFrame) -> DataFrame:
-    """OppCode, HomeCode, VenueCode from dictionaries of all rows; NULL is -1.
+def with_category_codes(m: DataFrame, fixtures: DataFrame | None = None) -> DataFrame:
+    """OppCode, HomeCode, VenueCode of ``fixtures`` (default: all rows) from dictionaries of all rows; NULL is -1.
 
     Plain joins: adaptive execution broadcasts a dictionary only when its
     runtime size is under the broadcast threshold, else sort-merges.
     """
     dicts = code_dictionaries(m)
-    out = m
+    out = m if fixtures is None else fixtures
     for column, name in CODED_COLUMNS:
         d = dicts.where(F.col("column") == column).select(F.col("value").alias(f"_{name}_v"), F.col("code").alias(f"_{name}"))
         out = out.join(d, out[column] == d[f"_{name}_v"], "left").drop(f"_{name}_v")

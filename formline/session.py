@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +32,11 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return d or None
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path that no other run uses, in the shared checkpoint folder if there is one."""
+    return f"{(checkpoint_dir(spark) or tempfile.mkdtemp(prefix='formline-')).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a frame that later stages reuse many times.
 
