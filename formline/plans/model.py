@@ -8,11 +8,13 @@ the final model scores the earliest upcoming fixtures.
 
 from __future__ import annotations
 
+import math
 import warnings
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark import inheritable_thread_target
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,13 @@ from formline.plans import features as ft
 from formline.plans.matches import league_table
 from formline.functions import dates
 from formline.operators.ranking import top_k
-from formline.session import cut_lineage, spread
+from formline.session import cut_lineage
+
+# MLlib keeps statistics of every open node of every tree for each partition, so
+# few, well-filled partitions and groups of trees cost least. These bound both:
+# the rows of a partition, and the trees whose statistics a task holds at once.
+PARTITION_ROWS = 100_000
+GROUP_TREES = 50
 
 
 @dataclass(frozen=True)
@@ -46,21 +54,25 @@ class ForestSettings:
 
 @dataclass
 class MatchForest:
-    """A fitted forest with the fill values learned from its training rows."""
+    """A fitted forest, as groups of trees, with the fill values learned from its training rows."""
     fill: dict
-    model: PipelineModel
+    groups: list[RandomForestClassificationModel]
 
     def score(self, rows: DataFrame, thresholds=None, default=None) -> DataFrame:
         """Rows with p_home_loss, p_draw, p_home_win and pred_class added.
 
-        A class absent from training has probability 0.  Without thresholds the
-        class is the most probable, ties to the lowest.
+        Every tree has one vote, which it divides among the classes.  A class
+        absent from training has probability 0.  Without thresholds the class
+        is the most probable, ties to the lowest.
         """
-        scored = self.model.transform(rows.fillna(self.fill, subset=PREDICTORS))
-        arr = vector_to_array(F.col("probability"))
-        probs = {n: F.coalesce(F.try_element_at(arr, F.lit(i + 1)), F.lit(0.0))
-                 for i, n in enumerate(("p_home_loss", "p_draw", "p_home_win"))}
-        out = scored.withColumns(probs).drop("features", "rawPrediction", "probability", "prediction")
+        out = _assemble(rows.fillna(self.fill, subset=PREDICTORS))
+        votes = [f"_votes{i}" for i in range(len(self.groups))]
+        for name, group in zip(votes, self.groups):
+            out = group.copy({group.rawPredictionCol: name, group.probabilityCol: "", group.predictionCol: ""}).transform(out)
+        out = out.withColumns({v: vector_to_array(F.col(v)) for v in votes})
+        trees = sum(g.getNumTrees for g in self.groups)
+        out = out.withColumns({n: sum(F.coalesce(F.try_element_at(v, F.lit(i + 1)), F.lit(0.0)) for v in map(F.col, votes)) / trees
+                               for i, n in enumerate(("p_home_loss", "p_draw", "p_home_win"))}).drop("features", *votes)
         p = (F.col("p_home_loss"), F.col("p_draw"), F.col("p_home_win"))
         if thresholds is None and default is None:
             decision = pr.argmax_class(*p)
@@ -69,27 +81,42 @@ class MatchForest:
         return out.withColumn("pred_class", decision)
 
     def importances(self) -> list[tuple[str, float]]:
-        forest = self.model.stages[-1]
-        values = forest.featureImportances.toArray()
-        return list(zip(PREDICTORS, (float(v) for v in values)))
+        """Mean impurity importance of each predictor over all trees."""
+        total = sum(g.getNumTrees * g.featureImportances.toArray() for g in self.groups)
+        return [(name, float(v)) for name, v in zip(PREDICTORS, total / (total.sum() or 1.0))]
+
+
+def _assemble(rows: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=PREDICTORS, outputCol="features").transform(rows)
 
 
 def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) -> MatchForest:
-    """Fit the weighted forest on training fixtures (wide rows with ``target``)."""
-    means = train.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in PREDICTORS]).first()
+    """Fit the weighted forest on training fixtures (wide rows with ``target``).
+
+    Trees do not depend on each other, so they are fitted in groups, each with
+    its own seed; as many groups run side by side as keep the cores busy.
+    """
+    spark = train.sparkSession
+    means = train.agg(F.count("*").alias("_rows"), *[F.avg(F.col(c).cast("double")).alias(c) for c in PREDICTORS]).first()
     fill = {c: (float(means[c]) if means[c] is not None else 0.0) for c in PREDICTORS}
     weights = ft.class_weight_table(train).select("target", "weight")
     rows = train.join(F.broadcast(weights), "target").fillna(fill, subset=PREDICTORS)
-    rows = rows.withColumn("label", F.col("target").cast("double"))
+    partitions = max(1, math.ceil(means["_rows"] / PARTITION_ROWS))
+    # Sorted rows make the bootstrap samples the same on every run.
+    rows = _assemble(rows.repartition(partitions).sortWithinPartitions(*MATCH_KEY)).select(
+        F.col("target").cast("double").alias("label"), "weight", "features").persist()
     forest = RandomForestClassifier(
-        featuresCol="features", labelCol="label", weightCol="weight",
-        numTrees=settings.num_trees, maxDepth=settings.max_depth,
+        featuresCol="features", labelCol="label", weightCol="weight", maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_rows_per_leaf, maxBins=settings.max_bins,
-        impurity="gini", featureSubsetStrategy="sqrt", bootstrap=True, seed=settings.seed,
-        maxMemoryInMB=1024, cacheNodeIds=settings.cache_node_ids, checkpointInterval=settings.checkpoint_every,
+        impurity="gini", featureSubsetStrategy="sqrt", bootstrap=True,
+        maxMemoryInMB=256, cacheNodeIds=settings.cache_node_ids, checkpointInterval=settings.checkpoint_every,
     )
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=PREDICTORS, outputCol="features"), forest])
-    return MatchForest(fill, pipe.fit(rows))
+    groups = [{forest.numTrees: min(GROUP_TREES, settings.num_trees - first), forest.seed: settings.seed + i}
+              for i, first in enumerate(range(0, settings.num_trees, GROUP_TREES))]
+    with ThreadPool(min(len(groups), math.ceil(spark.sparkContext.defaultParallelism / partitions))) as pool:
+        fitted = pool.map(inheritable_thread_target(spark)(lambda group: forest.fit(rows, group)), groups)
+    rows.unpersist()
+    return MatchForest(fill, fitted)
 
 
 @dataclass(frozen=True)
@@ -108,7 +135,7 @@ class SeasonSplit:
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(cut_lineage(ft.features(spark, data_dir, drop_unknown=False)))
+    return cut_lineage(ft.features(spark, data_dir, drop_unknown=False))
 
 
 def _splits(spark: SparkSession, data_dir: str, seasons: SeasonSplit = SeasonSplit()):

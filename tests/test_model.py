@@ -19,6 +19,17 @@ def test_validation_scores(spark, sf01):
         assert r.pred_class == max(range(3), key=lambda c: (p[c], -c))
 
 
+def test_a_forest_does_not_depend_on_how_its_rows_are_dealt(spark, sf01):
+    played = features.features(spark, sf01).where("Season < '2023'").persist()
+    settings = model.ForestSettings(num_trees=60, max_depth=4)
+    one, many = (model.fit_forest(played.repartition(n), settings) for n in (1, 40))
+    assert sum(g.getNumTrees for g in many.groups) == 60 and one.importances() == many.importances()
+    assert sum(v for _, v in one.importances()) == pytest.approx(1)
+    p = ["p_home_loss", "p_draw", "p_home_win"]
+    for a, b in zip(*(f.score(played).orderBy("Date", "Home", "Away").select(p).collect() for f in (one, many))):
+        assert a == pytest.approx(b, abs=1e-12) and sum(a) == pytest.approx(1, abs=1e-9)
+
+
 def test_holdout_report(spark, sf01):
     rep = {r.label: r for r in model.evaluate_holdout(spark, sf01, SMALL).collect()}
     test_rows = features.season_split(spark, sf01).where("split = 'test' AND position = 1").count()
