@@ -1,10 +1,20 @@
 """The page cutter: what it holds at once, and odd markup. All pages are made up for the tests."""
 
+import pandas as pd
+
 from formline.functions import html as H
 
 REPORT = '<div class="scorebox"><strong>A</strong><strong>B</strong></div><div id="team_stats"><table><tr><th>Saves</th></tr></table></div>'
 
 
+def test_rows_of_a_few_pages_are_held_at_once():
+    batch = pd.DataFrame({"page_id": range(1000), "html": [REPORT] * 1000})
+    for cut in (H.report_part_rows, H.fragment_rows, H.schedule_cell_rows):
+        frames = list(cut(iter([batch])))
+        assert len(frames) >= 5 and all(f.page_id.nunique() <= 200 for f in frames)
+    assert pd.concat(H.report_part_rows(iter([batch]))).page_id.nunique() == 1000
+
+
 def test_divs_are_found_as_by_the_full_scan():
     for page in (REPORT, '<DIV a="<div>" b=\'>\'><p title="</div>">x</p><div/></div></div><divx><div id=y>',
                  '<!-- <div> --><! x><? y><div><a "><div id="z">1 < 2</div><!-- open <div>', "a<b<div class=c\n>t</div\n>"):
