@@ -3,6 +3,7 @@
 import pandas as pd
 
 from formline.functions import html as H
+from formline.session import BATCH_BYTES, prepare
 
 REPORT = '<div class="scorebox"><strong>A</strong><strong>B</strong></div><div id="team_stats"><table><tr><th>Saves</th></tr></table></div>'
 
@@ -20,3 +21,15 @@ def test_divs_are_found_as_by_the_full_scan():
                  '<!-- <div> --><! x><? y><div><a "><div id="z">1 < 2</div><!-- open <div>', "a<b<div class=c\n>t</div\n>"):
         whole = H.Page(page)
         assert H.divs_and_comments(page) == ([d[:3] for d in whole.elements("div")], whole.comments())
+
+
+def test_long_pages_reach_python_in_small_batches(spark):
+    prepare(spark)
+
+    def sizes(batches):
+        for b in batches:
+            yield pd.DataFrame({"characters": [int(b["html"].str.len().sum())]})
+
+    pages = spark.range(0, 60, 1, 1).selectExpr("repeat('x', 1000000) html")
+    read = [r.characters for r in pages.mapInPandas(sizes, "characters long").collect()]
+    assert sum(read) == 60_000_000 and max(read) <= 2 * BATCH_BYTES
