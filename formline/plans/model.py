@@ -28,13 +28,15 @@ from formline.plans import features as ft
 from formline.plans.matches import league_table
 from formline.functions import dates
 from formline.operators.ranking import top_k
-from formline.session import cut_lineage
+from formline.session import cut_lineage, spread
 
 # MLlib keeps statistics of every open node of every tree for each partition, so
 # few, well-filled partitions and groups of trees cost least. These bound both:
 # the rows of a partition, and the trees whose statistics a task holds at once.
+# Every group also passes over the rows once more before its first tree, and its
+# fit takes memory of the driver, so groups are not smaller than they need to be.
 PARTITION_ROWS = 100_000
-GROUP_TREES = 50
+GROUP_TREES = 100
 
 
 @dataclass(frozen=True)
@@ -135,7 +137,8 @@ class SeasonSplit:
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cut_lineage(ft.features(spark, data_dir, drop_unknown=False))
+    """The feature table, dealt out evenly: every tree votes on every row that is scored, which few tasks would do slowly."""
+    return cut_lineage(spread(ft.features(spark, data_dir, drop_unknown=False)))
 
 
 def _splits(spark: SparkSession, data_dir: str, seasons: SeasonSplit = SeasonSplit()):

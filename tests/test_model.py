@@ -30,6 +30,11 @@ def test_a_forest_does_not_depend_on_how_its_rows_are_dealt(spark, sf01):
         assert a == pytest.approx(b, abs=1e-12) and sum(a) == pytest.approx(1, abs=1e-9)
 
 
+def test_feature_rows_are_dealt_evenly_to_the_tasks_that_score_them(spark, sf01):
+    sizes = model._features(spark, sf01).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions")) and sizes.max() <= 2 * sizes.min()
+
+
 def test_holdout_report(spark, sf01):
     rep = {r.label: r for r in model.evaluate_holdout(spark, sf01, SMALL).collect()}
     test_rows = features.season_split(spark, sf01).where("split = 'test' AND position = 1").count()
