@@ -19,7 +19,8 @@ def test_validation_scores(spark, sf01):
         assert r.pred_class == max(range(3), key=lambda c: (p[c], -c))
 
 
-def test_a_forest_does_not_depend_on_how_its_rows_are_dealt(spark, sf01):
+def test_a_forest_does_not_depend_on_how_its_rows_are_dealt(spark, sf01, monkeypatch):
+    monkeypatch.setattr(model, "GROUP_TREES", 50)
     played = features.features(spark, sf01).where("Season < '2023'").persist()
     settings = model.ForestSettings(num_trees=60, max_depth=4)
     one, many = (model.fit_forest(played.repartition(n), settings) for n in (1, 40))
