@@ -1,4 +1,4 @@
-"""Outcome model: a class-weighted MLlib random forest over the 66 predictors.
+"""Outcome model: a class-weighted random forest over the 66 predictors.
 
 Training rows come from the season split; missing predictors are filled
 with training means; each class is weighted n / (k x count).  The forest is
@@ -11,18 +11,14 @@ from __future__ import annotations
 import math
 import warnings
 from dataclasses import dataclass
-from multiprocessing.pool import ThreadPool
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.columns import MATCH_KEY, PREDICTORS
 from formline.functions import probabilities as pr
-from formline.operators import metrics
+from formline.operators import forest, metrics
 from formline.operators.thresholds import tune
 from formline.plans import features as ft
 from formline.plans.matches import league_table
@@ -30,13 +26,8 @@ from formline.functions import dates
 from formline.operators.ranking import top_k
 from formline.session import cut_lineage, spread
 
-# MLlib keeps statistics of every open node of every tree for each partition, so
-# few, well-filled partitions and groups of trees cost least. These bound both:
-# the rows of a partition, and the trees whose statistics a task holds at once.
-# Every group also passes over the rows once more before its first tree, and its
-# fit takes memory of the driver, so groups are not smaller than they need to be.
-PARTITION_ROWS = 100_000
-GROUP_TREES = 100
+# Trees that a task counts rows for at least; each task unpacks its block of rows once for all of them.
+GROUP_TREES = 25
 
 
 @dataclass(frozen=True)
@@ -46,19 +37,26 @@ class ForestSettings:
     min_rows_per_leaf: int = 3
     max_bins: int = 32
     seed: int = 42
-    # Each row keeps the id of the node it reached in every tree, so a level
-    # needs no walk down the trees; with a shared checkpoint folder those ids
-    # are checkpointed every ``checkpoint_every`` levels, so a lost executor
-    # replays a few levels, not the whole fit.
-    cache_node_ids: bool = True
-    checkpoint_every: int = 10
+
+
+@dataclass
+class TreeGroup:
+    """Some trees of a forest."""
+    trees: list[forest.Tree]
+
+    @property
+    def getNumTrees(self) -> int:
+        return len(self.trees)
 
 
 @dataclass
 class MatchForest:
-    """A fitted forest, as groups of trees, with the fill values learned from its training rows."""
-    fill: dict
-    groups: list[RandomForestClassificationModel]
+    """A fitted forest, as groups of trees, with the fill values, bin edges and class weights learned from its training rows."""
+    fill: np.ndarray
+    edges: list[np.ndarray]
+    weights: np.ndarray
+    depth: int
+    groups: list[TreeGroup]
 
     def score(self, rows: DataFrame, thresholds=None, default=None) -> DataFrame:
         """Rows with p_home_loss, p_draw, p_home_win and pred_class added.
@@ -67,14 +65,9 @@ class MatchForest:
         absent from training has probability 0.  Without thresholds the class
         is the most probable, ties to the lowest.
         """
-        out = _assemble(rows.fillna(self.fill, subset=PREDICTORS))
-        votes = [f"_votes{i}" for i in range(len(self.groups))]
-        for name, group in zip(votes, self.groups):
-            out = group.copy({group.rawPredictionCol: name, group.probabilityCol: "", group.predictionCol: ""}).transform(out)
-        out = out.withColumns({v: vector_to_array(F.col(v)) for v in votes})
-        trees = sum(g.getNumTrees for g in self.groups)
-        out = out.withColumns({n: sum(F.coalesce(F.try_element_at(v, F.lit(i + 1)), F.lit(0.0)) for v in map(F.col, votes)) / trees
-                               for i, n in enumerate(("p_home_loss", "p_draw", "p_home_win"))}).drop("features", *votes)
+        trees = [t for g in self.groups for t in g.trees]
+        out = rows.withColumn("_votes", forest.votes(rows, PREDICTORS, self.fill, self.edges, self.weights, trees, self.depth))
+        out = out.withColumns({n: F.col("_votes")[i] for i, n in enumerate(("p_home_loss", "p_draw", "p_home_win"))}).drop("_votes")
         p = (F.col("p_home_loss"), F.col("p_draw"), F.col("p_home_win"))
         if thresholds is None and default is None:
             decision = pr.argmax_class(*p)
@@ -84,41 +77,23 @@ class MatchForest:
 
     def importances(self) -> list[tuple[str, float]]:
         """Mean impurity importance of each predictor over all trees."""
-        total = sum(g.getNumTrees * g.featureImportances.toArray() for g in self.groups)
+        total = np.zeros(len(PREDICTORS))
+        for tree in (t for g in self.groups for t in g.trees):
+            total += np.bincount(tree.feature, tree.gain, len(PREDICTORS)) / (tree.gain.sum() or 1.0)
         return [(name, float(v)) for name, v in zip(PREDICTORS, total / (total.sum() or 1.0))]
 
 
-def _assemble(rows: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=PREDICTORS, outputCol="features").transform(rows)
-
-
 def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) -> MatchForest:
-    """Fit the weighted forest on training fixtures (wide rows with ``target``).
-
-    Trees do not depend on each other, so they are fitted in groups, each with
-    its own seed; as many groups run side by side as keep the cores busy.
-    """
-    spark = train.sparkSession
-    means = train.agg(F.count("*").alias("_rows"), *[F.avg(F.col(c).cast("double")).alias(c) for c in PREDICTORS]).first()
-    fill = {c: (float(means[c]) if means[c] is not None else 0.0) for c in PREDICTORS}
-    weights = ft.class_weight_table(train).select("target", "weight")
-    rows = train.join(F.broadcast(weights), "target").fillna(fill, subset=PREDICTORS)
-    partitions = max(1, math.ceil(means["_rows"] / PARTITION_ROWS))
-    # Sorted rows make the bootstrap samples the same on every run.
-    rows = _assemble(rows.repartition(partitions).sortWithinPartitions(*MATCH_KEY)).select(
-        F.col("target").cast("double").alias("label"), "weight", "features").persist()
-    forest = RandomForestClassifier(
-        featuresCol="features", labelCol="label", weightCol="weight", maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_rows_per_leaf, maxBins=settings.max_bins,
-        impurity="gini", featureSubsetStrategy="sqrt", bootstrap=True,
-        maxMemoryInMB=256, cacheNodeIds=settings.cache_node_ids, checkpointInterval=settings.checkpoint_every,
-    )
-    groups = [{forest.numTrees: min(GROUP_TREES, settings.num_trees - first), forest.seed: settings.seed + i}
-              for i, first in enumerate(range(0, settings.num_trees, GROUP_TREES))]
-    with ThreadPool(min(len(groups), math.ceil(spark.sparkContext.defaultParallelism / partitions))) as pool:
-        fitted = pool.map(inheritable_thread_target(spark)(lambda group: forest.fit(rows, group)), groups)
-    rows.unpersist()
-    return MatchForest(fill, fitted)
+    """Fit the weighted forest on training fixtures (wide rows with ``target``)."""
+    classes = {r["target"]: r for r in ft.class_weight_table(train).collect()}
+    if not classes:
+        raise ValueError("no played fixture to fit a forest on")
+    weights = np.array([classes[c]["weight"] if c in classes else 0.0 for c in range(3)])
+    blocks = math.ceil(sum(r["count"] for r in classes.values()) / forest.BLOCK_ROWS)
+    fill, edges, trees = forest.fit(train, PREDICTORS, weights, blocks, settings.num_trees, settings.max_depth,
+                                    settings.min_rows_per_leaf, settings.max_bins, settings.seed, MATCH_KEY, GROUP_TREES)
+    return MatchForest(fill, edges, weights, settings.max_depth,
+                       [TreeGroup(trees[i:i + GROUP_TREES]) for i in range(0, len(trees), GROUP_TREES)])
 
 
 @dataclass(frozen=True)
