@@ -71,7 +71,7 @@ def vectors(counts: DataFrame) -> DataFrame:
 
 
 def inverted(estimates: DataFrame) -> DataFrame:
-    """Means, the determinant of the covariance matrix as ``size``, and the inverse of the matrix, by cofactors."""
+    """The estimates with the inverse of the covariance matrix, by cofactors, in place of the matrix, and its determinant as ``size``."""
     def determinant(rows: tuple[str, ...], columns: tuple[str, ...]) -> Column:
         if not rows:
             return F.lit(1.0)
@@ -83,7 +83,7 @@ def inverted(estimates: DataFrame) -> DataFrame:
         return sign * determinant(tuple(f for f in FEATURES if f != x), tuple(f for f in FEATURES if f != y))
 
     whole = estimates.withColumn("size", determinant(FEATURES, FEATURES))
-    return whole.select(*[f"{g}_key" for g in GROUP], "start", "size", *[f"mean_{f}" for f in FEATURES],
+    return whole.select(*[c for c in whole.columns if not c.startswith("v_")],
                         *[(cofactor(x, y) / F.col("size")).alias(f"i_{x}_{y}") for x, y in PAIRS])
 
 
