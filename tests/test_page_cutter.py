@@ -16,6 +16,17 @@ def test_rows_of_a_few_pages_are_held_at_once():
     assert pd.concat(H.report_part_rows(iter([batch]))).page_id.nunique() == 1000
 
 
+def test_only_the_wanted_parts_of_a_report_are_cut():
+    page = REPORT + '<div id="team_stats_extra"><div>7</div><div>Fouls</div><div>9</div></div>'
+    whole = H.report_parts(page)
+    assert {p[0] for p in whole} == {"bar", "cell", "grid"}
+    for wanted in (("grid",), ("bar",), ("bar", "grid"), ("cell", "grid")):
+        # The first bar row tells that the page has statistics, also where only their cells are wanted.
+        marks = {"bar"} if "cell" in wanted else set()
+        assert [p[:4] for p in H.report_parts(page, wanted)] == [p[:4] for p in whole if p[0] in wanted or p[0] in marks and p[2] == -1]
+    assert H.report_parts(page, ("grid",)) == [p for p in whole if p[0] == "grid"]
+
+
 def test_divs_are_found_as_by_the_full_scan():
     for page in (REPORT, '<DIV a="<div>" b=\'>\'><p title="</div>">x</p><div/></div></div><divx><div id=y>',
                  '<!-- <div> --><! x><? y><div><a "><div id="z">1 < 2</div><!-- open <div>', "a<b<div class=c\n>t</div\n>"):
