refresh_matches: list the good pages once and reuse the list

Symptom: The job scanned the page table, bodies included, ten times, as every later join worked out the good and latest pages anew.
Evidence: On 100,371 stored pages it read 1,003,710 rows, and its plans had 66 exchanges; on 10,142 pages it read 101,420 rows.
Fix: The ids, urls and times of the good pages, the chosen fetches and the schedule rows are stored once. Bodies are read again only to cut the schedules and the linked reports.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4428 -> 2946 s, shuffle 8.96 -> 6.85 GB, spill 0.00 -> 0.00 GB, read 9.52 -> 2.85 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 19175 -> 13991 s, shuffle 44.28 -> 31.66 GB, spill 5.85 -> 2.96 GB, read 57.13 -> 17.11 GB, longest task 172 -> 148 s, peak JVM execution memory of a task 1544 -> 1544 MB; with hot keys, at 1 GB of input CPU 2851 -> 3179 s, shuffle 8.96 -> 6.85 GB, spill 0.00 -> 0.00 GB, read 9.52 -> 2.85 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -76,6 +76,16 @@ def latest_pages(p: DataFrame) -> DataFrame:
     return p.join(latest, F.col("page_id") == F.col("_latest"), "left_semi")
 
 
+def fetch_list(p: DataFrame) -> DataFrame:
+    """Id, url and time of each page of ``p``, stored: telling good pages from bad ones reads every page body."""
+    return cut_lineage(p.select("page_id", "url", "fetched_at"))
+
+
+def listed_pages(p: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The pages of ``p`` that are in the list ``fetches``."""
+    return p.join(fetches.select("page_id", "url"), ["page_id", "url"], "left_semi")
+
+
 def _map(p: DataFrame, body, schema: str) -> DataFrame:
     """Pages cut by ``body``.  Pages in fewer files than there are tasks are dealt out first; else the scan spreads them."""
     rows = p.select("page_id", "html")
@@ -138,8 +148,11 @@ def extract_report_links(spark: SparkSession, data_dir: str) -> DataFrame:
 _SCHEDULE_FIELDS = ["Week", "Day", "Date", "Time", "Home", "HomexG", "Score", "AwayxG", "Away", "Venue", "Notes"]
 
 
-def schedule_table(p: DataFrame) -> DataFrame:
-    """Fixture rows of the schedule table of each page (pages: page_id, url, html)."""
+def schedule_table(p: DataFrame, fetches: DataFrame | None = None) -> DataFrame:
+    """Fixture rows of the schedule table of each page (pages: page_id, url, html).
+
+    With ``fetches``, the stored list of the same pages, the urls are taken from there.
+    """
     cells = cut_lineage(_map(p, H.schedule_cell_rows, H.CELL_SCHEMA))
     head = cells.where(F.col("in_head") & ~F.coalesce(F.col("row_class"), F.lit("")).contains("over_header"))
     head = head.groupBy("page_id", "cell_no").agg(F.max_by("text", "row_no").alias("header"))
@@ -156,7 +169,7 @@ def schedule_table(p: DataFrame) -> DataFrame:
     aggs.append(F.max(F.when(F.col("data_stat") == "match_report", F.coalesce(F.col("href"), F.lit("")))).alias("href"))
     rows = body.groupBy("page_id", "body_no").agg(*aggs)
     rows = rows.where(F.col("Home").isNotNull() & F.col("Away").isNotNull())
-    rows = rows.join(p.select("page_id", "url"), "page_id")
+    rows = rows.join((p if fetches is None else fetches).select("page_id", "url"), "page_id")
     hg, ag = text.split_score(F.col("Score"))
     return rows.select(
         "page_id", "body_no", "url", dates.url_season(F.col("url")).alias("Season"),
@@ -334,17 +347,18 @@ def canonical_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         "raw", text.canonical_label(F.col("raw")).alias("canonical"))
 
 
-def report_stats(p: DataFrame, keep=("page_id", "url")) -> DataFrame:
+def report_stats(p: DataFrame, keep=("page_id", "url"), fetches: DataFrame | None = None) -> DataFrame:
     """One 40-statistic row per report page of ``p``; a bar value beats a grid value of the same name.
 
-    ``keep`` names the page columns carried onto each row.
+    ``keep`` names the page columns carried onto each row.  With ``fetches``, the stored
+    list of the same pages, they are taken from there.
     """
     parts = report_parts(p, "bar", "grid")
     bars = bar_long(bar_texts(bar_tokens(parts))).withColumn("prio", F.lit(0))
     grid = grid_long(grid_labels(grid_tokens(parts))).withColumn("prio", F.lit(1))
     long = bars.unionByName(grid).where(F.col("name").isin(*STAT_COLUMNS))
     best = long.groupBy("page_id", "name").agg(F.min_by("value", "prio").alias("value"))
-    return p.select(*keep).join(_wide(best, STAT_COLUMNS), "page_id", "left")
+    return (p if fetches is None else fetches).select(*keep).join(_wide(best, STAT_COLUMNS), "page_id", "left")
 
 
 def assemble_report_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -379,19 +393,21 @@ def ingest_match_reports(spark: SparkSession, data_dir: str) -> DataFrame:
                          pages(spark, data_dir))
 
 
-def refresh(schedule_rows: DataFrame, p: DataFrame) -> DataFrame:
+def refresh(schedule_rows: DataFrame, p: DataFrame, fetches: DataFrame) -> DataFrame:
     """Schedule rows left-joined to report statistics keyed by the schedule row linking to each report.
 
+    ``fetches`` is the stored list of the good report pages in ``p``.
+
     A fixture takes the latest good fetch among the reports it links to.  The
     latest good fetch per url is chosen before any page is cut, so a report
     fetched many times is parsed once; when a fixture links to several urls
     the latest of those per-url picks is the latest overall.
     """
-    sched = schedule_rows.select(*SCHEDULE_COLUMNS)
+    sched = cut_lineage(schedule_rows.select(*SCHEDULE_COLUMNS))
     links = sched.where(F.col("MatchReport").isNotNull()).select(
         *[F.col(c).alias(f"_{c}") for c in MATCH_KEY], F.col("MatchReport").alias("_link")).distinct()
-    rp = latest_pages(good(p, REPORT).join(links.select(F.col("_link").alias("url")), "url", "left_semi"))
-    stats = report_stats(rp, keep=("page_id", "url", "fetched_at"))
+    latest = fetch_list(latest_pages(fetches.join(links.select(F.col("_link").alias("url")), "url", "left_semi")))
+    stats = report_stats(listed_pages(good(p, REPORT), latest), keep=("page_id", "url", "fetched_at"), fetches=latest)
     keyed = stats.join(links, stats["url"] == links["_link"])
     w = Window.partitionBy(*[f"_{c}" for c in MATCH_KEY]).orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
     keyed = keyed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
@@ -406,7 +422,10 @@ def refresh(schedule_rows: DataFrame, p: DataFrame) -> DataFrame:
 def refresh_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches table rebuilt from schedule pages and the statistics of their report pages."""
     p = pages(spark, data_dir)
-    return refresh(schedule_table(latest_pages(good(p, SCHEDULE))), p)
+    is_schedule, is_report = F.col("url").contains(SCHEDULE), F.col("url").contains(REPORT)
+    fetches = fetch_list(good(p.where(is_schedule | is_report)))
+    latest = fetch_list(latest_pages(fetches.where(is_schedule)))
+    return refresh(schedule_table(listed_pages(good(p, SCHEDULE), latest), latest), p, fetches.where(is_report))
 
 
 def cell_long(parts: DataFrame) -> DataFrame:

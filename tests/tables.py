@@ -2,6 +2,9 @@
 
 import tempfile
 
+from formline import session
+from formline.plans import pages
+
 
 def write_tables(spark, tables: dict) -> str:
     d = tempfile.mkdtemp(prefix="formline-tables-")
@@ -10,6 +13,13 @@ def write_tables(spark, tables: dict) -> str:
     return d
 
 
+def count_scans(monkeypatch, job) -> int:
+    """How often the frame that ``job`` returns and the tables stored for it read parquet files."""
+    frames, store = [], session.cut_lineage
+    monkeypatch.setattr(pages, "cut_lineage", lambda df: frames.append(df) or store(df))
+    return sum(df._jdf.queryExecution().optimizedPlan().toString().count("] parquet") for df in [job(), *frames])
+
+
 MATCH_ROW_SCHEMA = ("file_name string, line_no int, Season string, Week int, Date string, Time string, "
                     "Home string, Away string, Venue string, Score string, HomeGoals double, AwayGoals double, "
                     "HomexG double, AwayxG double, MatchReport string")

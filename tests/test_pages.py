@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from formline.plans import pages
-from tests.tables import write_tables
+from tests.tables import count_scans, write_tables
 
 HOST = "https://stats.example"
 T0 = dt.datetime(2025, 9, 1, 12, 0)
@@ -159,6 +159,20 @@ def test_refresh_takes_latest_good_fetch(spark, refetch_dir):
     assert g.HomePossessionPct is None and g.MatchReport == "https://stats.example/en/matches/bb/Gamma-Delta"
 
 
+def test_refresh_reads_the_pages_three_times(spark, refetch_dir, monkeypatch):
+    # Once to find the good pages, once for the schedules and once for the reports they link to.
+    assert count_scans(monkeypatch, lambda: pages.refresh_matches(spark, refetch_dir)) == 3
+
+
+def test_refresh_keeps_repeated_pages_and_schedules_without_reports(spark, refetch_dir):
+    stored = spark.read.parquet(f"{refetch_dir}/page_fetches.parquet")
+    twice = write_tables(spark, {"page_fetches": stored.unionByName(stored.where("page_id in (1, 3)"))})
+    rows = sorted((r.Home, r.HomePossessionPct) for r in pages.refresh_matches(spark, twice).collect() if r.Home == "Alpha")
+    assert rows == [("Alpha", 60)] * 2  # a schedule page stored twice gives its fixtures twice
+    alone = write_tables(spark, {"page_fetches": stored.where("page_id = 1")})
+    assert {(r.Home, r.HomePossessionPct) for r in pages.refresh_matches(spark, alone).collect()} == {("Alpha", None), ("Gamma", None)}
+
+
 def test_schedules_written_whole_and_by_season(spark, page_dir, tmp_path):
     out = str(tmp_path / "schedules")
     pages.write_schedules(pages.ingest_schedules(spark, page_dir), out)
