report_refetch_changes: list the good report pages once

Symptom: Both tables of fetches were scanned four times each, and every page was searched for challenge texts each time.
Evidence: For 112,808 stored fetches the job read 451,232 rows. Beside the page cutting, its longest stages were scans that differed only in the columns they passed on.
Fix: The ids, urls and times of the good report pages are stored once. Urls fetched again are counted in that list, which also gives the page columns of the result; bodies are read again only for cutting.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1614 -> 1523 s, shuffle 3.37 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 2.15 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 312 -> 312 MB; at 6 GB of input CPU 7326 -> 5965 s, shuffle 17.26 -> 17.26 GB, spill 0.05 -> 0.04 GB, read 25.64 -> 12.90 GB, longest task 30 -> 37 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1701 -> 1222 s, shuffle 3.37 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 2.15 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 312 -> 312 MB.

@@ -477,8 +477,10 @@ def changed_stats(p: DataFrame) -> DataFrame:
     each is joined to the next, so a url fetched very often stays spread out.
     """
     fetched = good(p, REPORT)
-    again = fetched.groupBy("url").count().where("count > 1").select("url")
-    stats = report_stats(fetched.join(again, "url", "left_semi"), keep=("page_id", "url", "fetched_at"))
+    fetches = fetch_list(fetched)
+    again = fetches.groupBy("url").count().where("count > 1").select("url")
+    stats = report_stats(fetched.join(again, "url", "left_semi"), keep=("page_id", "url", "fetched_at"),
+                         fetches=fetches.join(again, "url", "left_semi"))
     numbered = sequence_number(stats.select("page_id", "url", "fetched_at", F.array(*STAT_COLUMNS).alias("now")), ["url"], ["fetched_at", "page_id"], "_seq")
     before = numbered.select(F.col("url").alias("_url"), (F.col("_seq") + 1).alias("_next"), F.col("page_id").alias("previous_page_id"), F.col("now").alias("old"))
     pairs = numbered.join(before, (F.col("url") == F.col("_url")) & (F.col("_seq") == F.col("_next")))

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from formline.plans import pages
-from tests.tables import match_rows, write_tables
+from tests.tables import count_scans, match_rows, write_tables
 from tests.test_pages import REPORT
 
 URL = "https://stats.example/en/matches/aa/Alpha-Beta"
@@ -47,6 +47,12 @@ def test_repair_reads_each_side_from_its_own_cell(spark, stored):
     assert (g.AwaySavesMade, g.AwaySavesPct, g.HomeOffsidesMade, g.AwayPossessionPct, g.HomeTouchesMade) == (None, None, 30, 44, 1)
 
 
+def test_changes_read_each_table_twice(spark, monkeypatch):
+    # Once to find the good pages and once to cut those of urls fetched again.
+    d = write_tables(spark, {"page_fetches": fetches(spark, REPORT), "report_refetches": fetches(spark, REPORT, REPORT).where("page_id > 1")})
+    assert count_scans(monkeypatch, lambda: pages.report_refetch_changes(spark, d)) == 4
+
+
 def test_changes_between_fetches(spark):
     other = REPORT.replace("<div>7</div>", "<div>8</div>")
     bodies = [REPORT, other, "<html><title>Just a moment...</title></html>", REPORT, REPORT + "<footer>new</footer>", "<html>No statistics</html>"]
