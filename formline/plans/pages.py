ingest_match_reports: list the good pages of pending reports once

Symptom: The job scanned the page table, bodies included, four times, as each join worked out the good and the latest pages anew.
Evidence: With 100,371 stored pages it read 557,085 rows, and its four longest stages were scans of that table.
Fix: The ids, urls and times of the good pages of pending reports, and the latest of them, are stored once. Bodies are read again only to cut those latest pages.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1896 -> 1735 s, shuffle 1.48 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 1.95 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 305 -> 305 MB; at 6 GB of input CPU 8055 -> 6635 s, shuffle 18.30 -> 18.05 GB, spill 0.04 -> 0.04 GB, read 23.12 -> 11.70 GB, longest task 53 -> 51 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 2167 -> 1026 s, shuffle 1.48 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 1.95 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 305 -> 305 MB.

@@ -376,8 +376,8 @@ def pending_links(m: DataFrame, done: DataFrame) -> DataFrame:
 def linked_stats(pend: DataFrame, p: DataFrame, keep=()) -> DataFrame:
     """Statistics of the report urls of ``pend`` that have a good fetch (the latest one), after the page columns ``keep``."""
     rp = good(p, REPORT).join(pend.select(F.col("MatchReport").alias("url")), "url", "left_semi")
-    latest = latest_pages(rp)
-    stats = report_stats(latest, keep=("url", "page_id", "fetched_at"))
+    latest = fetch_list(latest_pages(fetch_list(rp)))
+    stats = report_stats(listed_pages(rp, latest), keep=("url", "page_id", "fetched_at"), fetches=latest)
     return pend.join(stats, pend["MatchReport"] == stats["url"]).select(
         *keep, *MATCH_KEY, F.col("MatchReport").alias("MatchReportUrl"), *STAT_COLUMNS)
 

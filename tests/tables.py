@@ -3,6 +3,7 @@
 import tempfile
 
 from formline import session
+from formline.operators import sequence
 from formline.plans import pages
 
 
@@ -16,7 +17,8 @@ def write_tables(spark, tables: dict) -> str:
 def count_scans(monkeypatch, job) -> int:
     """How often the frame that ``job`` returns and the tables stored for it read parquet files."""
     frames, store = [], session.cut_lineage
-    monkeypatch.setattr(pages, "cut_lineage", lambda df: frames.append(df) or store(df))
+    for module in (pages, sequence):
+        monkeypatch.setattr(module, "cut_lineage", lambda df: frames.append(df) or store(df))
     return sum(df._jdf.queryExecution().optimizedPlan().toString().count("] parquet") for df in [job(), *frames])
 
 

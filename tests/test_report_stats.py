@@ -47,6 +47,13 @@ def test_repair_reads_each_side_from_its_own_cell(spark, stored):
     assert (g.AwaySavesMade, g.AwaySavesPct, g.HomeOffsidesMade, g.AwayPossessionPct, g.HomeTouchesMade) == (None, None, 30, 44, 1)
 
 
+def test_ingest_reads_the_pages_twice(spark, stored, monkeypatch):
+    # Once to find the good pages and once to cut the latest ones; the matches and the processed urls are read once.
+    done = spark.createDataFrame([], "url string")
+    d = write_tables(spark, {"match_rows": stored, "done_reports": done, "page_fetches": fetches(spark, REPORT, REPORT)})
+    assert count_scans(monkeypatch, lambda: pages.ingest_match_reports(spark, d)) == 4
+
+
 def test_changes_read_each_table_twice(spark, monkeypatch):
     # Once to find the good pages and once to cut those of urls fetched again.
     d = write_tables(spark, {"page_fetches": fetches(spark, REPORT), "report_refetches": fetches(spark, REPORT, REPORT).where("page_id > 1")})
